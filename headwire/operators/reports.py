@@ -56,12 +56,14 @@ def keyword_counts_by_source(events: DataFrame) -> DataFrame:
             .groupBy("source", "keyword").agg(F.count(F.lit(1)).alias("count")))
 
 
-KEYWORD_ORDER = [F.col("count").desc(), F.col("keyword").asc()]
+def keyword_order() -> list:
+    """Count descending, then keyword ascending in code-point order."""
+    return [F.col("count").desc(), F.col("keyword").asc()]
 
 
 def top_keywords(events: DataFrame, k: int = 10) -> DataFrame:
     """``keyword, count, rank``: the k most frequent tokens, ties by keyword."""
-    return top_k(keyword_counts(events), KEYWORD_ORDER, k).select("keyword", "count", "rank")
+    return top_k(keyword_counts(events), keyword_order, k).select("keyword", "count", "rank")
 
 
 def top_keywords_per(events: DataFrame, group: str, k: int = 10) -> DataFrame:
@@ -73,7 +75,7 @@ def top_keywords_per(events: DataFrame, group: str, k: int = 10) -> DataFrame:
     counts = (events.filter(F.col("headline").isNotNull())
               .select(group, F.explode(tokenize(F.col("headline"))).alias("keyword"))
               .groupBy(group, "keyword").agg(F.count(F.lit(1)).alias("count")))
-    w = Window.partitionBy(group).orderBy(*KEYWORD_ORDER)
+    w = Window.partitionBy(group).orderBy(*keyword_order())
     return (counts.withColumn("rank", F.row_number().over(w).cast("int"))
             .filter(F.col("rank") <= k).select(group, "rank", "keyword", "count"))
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from headwire.functions import is_blank, utc_date
-from headwire.operators.reports import KEYWORD_ORDER, keyword_counts
+from headwire.operators.reports import keyword_order, keyword_counts
 from headwire.operators.ranking import top_k
 
 ARRIVAL_ORDER = ["broker_time", "partition", "offset"]
@@ -85,7 +85,7 @@ def approx_top_keywords(decoded: DataFrame, k: int = 20) -> DataFrame:
     carries one row per distinct token per task; the top k is taken per task
     before the final merge.  The counts are exact, which meets any error bound.
     """
-    return (top_k(keyword_counts(decoded), KEYWORD_ORDER, k)
+    return (top_k(keyword_counts(decoded), keyword_order, k)
             .select("keyword", F.col("count").cast("double").alias("count_estimate")))
 
 
