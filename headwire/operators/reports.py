@@ -63,7 +63,7 @@ def keyword_order() -> list:
 
 def top_keywords(events: DataFrame, k: int = 10) -> DataFrame:
     """``keyword, count, rank``: the k most frequent tokens, ties by keyword."""
-    return top_k(keyword_counts(events), keyword_order, k).select("keyword", "count", "rank")
+    return top_k(keyword_counts(events), keyword_order(), k).select("keyword", "count", "rank")
 
 
 def top_keywords_per(events: DataFrame, group: str, k: int = 10) -> DataFrame:
