@@ -10,9 +10,11 @@ Three ways to label a headline ``positive``, ``negative`` or ``neutral``:
   row by row and only the rows that raise fall back to ``neutral``.
 """
 
+import sys
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, IDF, NGram, RegexTokenizer, SQLTransformer, StringIndexer, IndexToString
@@ -129,6 +131,7 @@ def score_with(events: DataFrame, scorer_factory: Callable[[], Scorer], *, text:
     all become ``default``.  A factory that raises fails the job.
     """
     allowed = {"positive", "negative", "neutral"}
+    _ship_by_value(scorer_factory)
 
     @F.pandas_udf(T.StringType())
     def _label(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -155,6 +158,13 @@ def score_with(events: DataFrame, scorer_factory: Callable[[], Scorer], *, text:
     return events.withColumn(out, _label(F.col(text)))
 
 
+def _ship_by_value(fn: Callable) -> None:
+    """Pickle ``fn``'s module with the task, so Python workers need not have it installed."""
+    module = sys.modules.get(getattr(fn, "__module__", ""), None)
+    if module is not None and module.__name__ not in ("__main__", "builtins"):
+        cloudpickle.register_pickle_by_value(module)
+
+
 def wordlist_scorer() -> Scorer:
     """The word-list rule as a Python scorer (for ``score_with``)."""
     pos, neg = set(POSITIVE_WORDS), set(NEGATIVE_WORDS)
