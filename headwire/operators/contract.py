@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from headwire.functions import (canonical_uuid, is_blank, is_object, is_uuid, json_type, parse_event_time,
                                 typed_members, variant_text)
 from headwire.functions.times import DECIMAL_NUMBER, ISO_DATETIME, iso_instant
+from headwire.operators.fence import fence
 
 MEMBERS = ("id", "headline", "source", "timestamp")
 
@@ -42,7 +43,7 @@ def inspect_requests(requests: DataFrame, body: str = "body") -> DataFrame:
         member = F.col("_m")[m]
         cols += [F.when(obj, json_type(member)).alias(f"{m}_type"),
                  F.when(obj, variant_text(member)).alias(f"{m}_text")]
-    return parsed.select(*cols)
+    return fence(parsed.select(*cols))
 
 
 def _field_codes() -> dict:
@@ -76,7 +77,7 @@ def with_contract_check(inspected: DataFrame) -> DataFrame:
         for m in MEMBERS]))
     malformed = F.array(F.struct(F.lit("body").alias("field"), F.lit("malformed").alias("code")))
     errors = F.when(~F.col("_unique"), malformed).otherwise(per_field)
-    return inspected.withColumn("_errors", errors).withColumn("valid", F.size("_errors") == 0)
+    return fence(inspected.withColumn("_errors", errors).withColumn("valid", F.size("_errors") == 0))
 
 
 def check_requests(requests: DataFrame, body: str = "body") -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headwire.functions import event_from_members, is_blank, is_object, lenient_members
+from headwire.operators.fence import fence
 
 DECODED_COLUMNS = ["partition", "offset", "broker_time", "id", "headline", "source", "timestamp"]
 
@@ -20,7 +21,7 @@ def decode_topic(messages: DataFrame, *, object_flag: bool = False) -> DataFrame
         F.col("partition"), F.col("offset"), F.col("timestamp").alias("broker_time"),
         lenient_members(F.col("value").cast("string")).alias("_m"))
     extra = [is_object(F.col("_m")).alias("is_object")] if object_flag else []
-    return parsed.select("partition", "offset", "broker_time", *event_from_members(F.col("_m")), *extra)
+    return fence(parsed.select("partition", "offset", "broker_time", *event_from_members(F.col("_m")), *extra))
 
 
 def decode_archive(lines: DataFrame) -> DataFrame:
@@ -31,4 +32,4 @@ def decode_archive(lines: DataFrame) -> DataFrame:
     """
     parsed = (lines.filter(~is_blank(F.col("line")))
               .select(F.col("line_no"), lenient_members(F.col("line")).alias("_m")))
-    return parsed.select("line_no", *event_from_members(F.col("_m")))
+    return fence(parsed.select("line_no", *event_from_members(F.col("_m"))))

@@ -3,8 +3,8 @@
 Three ways to label a headline ``positive``, ``negative`` or ``neutral``:
 
 * ``wordlist_sentiment`` - the fixed offline rule, a pure Column expression;
-* ``fit_classifier`` / ``classify`` - a Spark ML text classifier fit on rated
-  headlines; it runs inside the JVM on tables and streams alike;
+* ``fit_classifier`` / ``classify`` - a Spark ML naive Bayes text classifier fit
+  on rated headlines; it runs inside the JVM on tables and streams alike;
 * ``score_with`` - any Python scorer (a function from a list of texts to a
   list of labels) applied in Arrow batches; a batch that raises is retried
   row by row and only the rows that raise fall back to ``neutral``.
@@ -16,8 +16,8 @@ from collections.abc import Callable, Iterator
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, IDF, NGram, RegexTokenizer, SQLTransformer, StringIndexer, IndexToString
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import HashingTF, IndexToString, NGram, RegexTokenizer, SQLTransformer, StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -80,23 +80,21 @@ def label_agreement(rated: DataFrame, predicted: Column) -> DataFrame:
 # ---------------------------------------------------------------- classifier
 
 def fit_classifier(rated: DataFrame, *, text: str = "headline", label: str = "sentiment") -> PipelineModel:
-    """Fit a bag-of-words logistic-regression classifier on rated headlines.
+    """Fit a multinomial naive Bayes classifier on words and word pairs of rated headlines.
 
-    Words and word pairs are hashed (fixed feature width, so the model does
-    not grow with the vocabulary) and IDF-weighted.  Training is distributed
-    by Spark ML.  Rows with a NULL label are ignored.
+    Terms are hashed into a fixed number of features, so the model does not
+    grow with the vocabulary, and fitting is one distributed aggregation of
+    term counts per label.  Rows with a NULL label are ignored.
     """
     stages = [
         SQLTransformer(statement=f"SELECT *, coalesce({text}, '') AS _text FROM __THIS__"),
         RegexTokenizer(inputCol="_text", outputCol="_words", pattern=r"[^\p{L}\p{N}]+", toLowercase=True),
         NGram(n=2, inputCol="_words", outputCol="_pairs"),
         SQLTransformer(statement="SELECT *, concat(_words, _pairs) AS _terms FROM __THIS__"),
-        HashingTF(inputCol="_terms", outputCol="_tf", numFeatures=1 << 18),
-        IDF(inputCol="_tf", outputCol="_features"),
+        HashingTF(inputCol="_terms", outputCol="_features", numFeatures=1 << 16),
         StringIndexer(inputCol=label, outputCol="_label", handleInvalid="skip"),
-        LogisticRegression(featuresCol="_features", labelCol="_label", predictionCol="_prediction",
-                           probabilityCol="_probability", rawPredictionCol="_raw",
-                           family="multinomial", regParam=0.01, maxIter=100),
+        NaiveBayes(featuresCol="_features", labelCol="_label", predictionCol="_prediction",
+                   probabilityCol="_probability", rawPredictionCol="_raw", modelType="multinomial", smoothing=1.0),
     ]
     model = Pipeline(stages=stages).fit(rated.filter(F.col(label).isNotNull()))
     labels = model.stages[-2].labels

@@ -10,7 +10,7 @@ from headwire.sources.tables import fresh_dir, load
 
 def archive_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The archive read under the fixed event schema: ``line_no, id, headline, source, timestamp``."""
-    return decode_archive(load(spark, tables_dir, "archive_lines"))
+    return decode_archive(load(spark, tables_dir, "archive_lines", spread=True))
 
 
 def jsonl_archive_scan(spark: SparkSession, tables_dir: str) -> DataFrame:

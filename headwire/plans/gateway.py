@@ -12,7 +12,7 @@ from headwire.sources.topic import read_topic_stream
 
 
 def requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return load(spark, tables_dir, "ingest_requests")
+    return load(spark, tables_dir, "ingest_requests", spread=True)
 
 
 def seen(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -168,6 +168,37 @@ def silver_job(bronze: DataFrame, silver_path: str, quarantine_path: str, *, ord
     lake.write_silver(silver_rows(bronze, order), silver_path, mode=mode)
 
 
+def merge_into_silver(new_events: DataFrame, silver_path: str, quarantine_path: str, order: list[str]) -> None:
+    """Upsert newly landed events into an existing silver table, in place.
+
+    Per exact id (NULL one group) the first valid new row in ``order`` is a
+    candidate; it is appended only when silver has no row with that id, so
+    existing rows never change and a rerun appends nothing.  Invalid new rows
+    are appended to quarantine unless a row with the same message
+    coordinates (``partition, offset``) is already there.
+    """
+    spark = new_events.sparkSession
+    existing = spark.read.parquet(silver_path).select(F.col("id").alias("_id"))
+    candidates = silver_rows(new_events, order)
+    inserts = candidates.join(existing, candidates["id"].eqNullSafe(existing["_id"]), "left_anti")
+    staged = f"{silver_path.rstrip('/')}_staged_insert"
+    inserts.withColumn("origin", F.lit("topic")).write.mode("overwrite").parquet(staged)
+    current = spark.read.parquet(silver_path)
+    staged_rows = spark.read.parquet(staged)
+    staged_rows.select(*[F.col(c) if c in staged_rows.columns else F.lit(None).cast(current.schema[c].dataType).alias(c)
+                         for c in current.columns if c != "event_date"], "event_date") \
+        .write.mode("append").partitionBy("event_date").parquet(silver_path)
+
+    quarantined = spark.read.parquet(quarantine_path).select(F.col("partition").alias("_p"), F.col("offset").alias("_o"))
+    bad = filter_invalid(new_events)
+    fresh = bad.join(quarantined, bad["partition"].eqNullSafe(quarantined["_p"]) & bad["offset"].eqNullSafe(quarantined["_o"]),
+                     "left_anti")
+    staged_bad = f"{quarantine_path.rstrip('/')}_staged_insert"
+    fresh.write.mode("overwrite").parquet(staged_bad)
+    current_q = spark.read.parquet(quarantine_path)
+    spark.read.parquet(staged_bad).select(*current_q.columns).write.mode("append").parquet(quarantine_path)
+
+
 # ---------------------------------------------------------- live sentiment
 
 def run_live_sentiment(topic_stream: DataFrame, model_path: str, out_dir: str, checkpoint: str) -> None:

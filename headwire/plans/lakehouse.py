@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from headwire.functions import utc_hour
 from headwire.operators import quality, reports, sentiment
+from headwire.operators.events import decode_topic
+from headwire.plans.jobs import merge_into_silver
 from headwire.plans.jobs import silver_job as run_silver_job
 from headwire.sources import lake
 from headwire.sources.tables import fresh_dir, load
@@ -126,3 +128,30 @@ def source_sentiment_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_keywords_by_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten most frequent keywords within each word-list label over silver."""
     return reports.top_keywords_per(labelled_silver(spark, tables_dir), "sentiment", 10)
+
+
+MERGED_COLUMNS = ["id", "seq", "partition", "offset", "broker_time", "headline", "source", "timestamp", "event_date",
+                  "origin"]
+
+
+def silver_incremental_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver built from bronze, then newly landed topic events upserted into it.
+
+    Only valid topic events whose exact id silver does not hold yet are
+    added (first by arrival order per id); ``origin`` tells bronze rows from
+    merged topic rows.
+    """
+    out = fresh_dir(spark, "silver-merge")
+    silver_path, quarantine_path = f"{out}/silver", f"{out}/quarantine"
+    base = silver(spark, tables_dir).select(
+        "id", "seq", F.lit(None).cast("int").alias("partition"), F.lit(None).cast("long").alias("offset"),
+        F.lit(None).cast("timestamp").alias("broker_time"), "headline", "source", "timestamp", "event_date",
+        F.lit("bronze").alias("origin"))
+    lake.write_silver(base, silver_path)
+    quarantined = quality.filter_invalid(bronze(spark, tables_dir)).select(
+        "seq", F.lit(None).cast("int").alias("partition"), F.lit(None).cast("long").alias("offset"),
+        "id", "headline", "source", "timestamp")
+    lake.write_quarantine(quarantined, quarantine_path)
+    new_events = decode_topic(load(spark, tables_dir, "topic_messages")).withColumn("seq", F.lit(None).cast("long"))
+    merge_into_silver(new_events, silver_path, quarantine_path, ["broker_time", "partition", "offset"])
+    return lake.read_table(spark, silver_path).select("id", "headline", "source", "timestamp", "event_date", "origin")

@@ -9,7 +9,7 @@ from headwire.sources.tables import load
 
 
 def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return load(spark, tables_dir, "topic_messages")
+    return load(spark, tables_dir, "topic_messages", spread=True)
 
 
 def decoded(spark: SparkSession, tables_dir: str) -> DataFrame:

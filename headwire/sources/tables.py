@@ -7,9 +7,20 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` (one Parquet dataset) from ``tables_dir``."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+def load(spark: SparkSession, tables_dir: str, name: str, *, spread: bool = False) -> DataFrame:
+    """Read table ``name`` (one Parquet dataset) from ``tables_dir``.
+
+    With ``spread``, a table that arrives in fewer input splits than the
+    cluster has cores (a small table in one file) is dealt round-robin over
+    all cores, so CPU-heavy parsing is not left to one task.  Large tables
+    already come in many splits and are read as they are.
+    """
+    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def work_root(spark: SparkSession) -> str:

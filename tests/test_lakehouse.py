@@ -122,3 +122,17 @@ def test_silver_sentiment_and_keywords(spark, folder):
     shares = lakehouse.source_sentiment_share(spark, folder).collect()
     for s in shares:
         assert abs(s.net_tone - (s.positive_share - s.negative_share)) < 1e-12
+
+
+def test_silver_incremental_merge(spark, sf001):
+    best = model_silver(bronze_rows(sf001))
+    first_new = {}
+    msgs = sorted(table(sf001, "topic_messages"), key=lambda r: (r["timestamp"], r["partition"], r["offset"]))
+    for r in msgs:
+        i, h, s, t = model.decode(r["value"].decode("utf-8", "replace"))
+        if model.silver_valid(h, s, t):
+            first_new.setdefault(i, (h, s, micros(t)))
+    want = {i: "bronze" for i in best}
+    want.update({i: "topic" for i in first_new if i not in best})
+    got = lakehouse.silver_incremental_merge(spark, sf001).collect()
+    assert {r.id: r.origin for r in got} == want and len(got) == len(want)
