@@ -155,3 +155,128 @@ def silver_incremental_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     new_events = decode_topic(load(spark, tables_dir, "topic_messages")).withColumn("seq", F.lit(None).cast("long"))
     merge_into_silver(new_events, silver_path, quarantine_path, ["broker_time", "partition", "offset"])
     return lake.read_table(spark, silver_path).select("id", "headline", "source", "timestamp", "event_date", "origin")
+
+
+# ------------------------------------------------------------------------
+# The same queries in plain SQL over the ``bronze_news`` table, written
+# from the rules above; tests run them on DuckDB and compare.
+
+_SILVER_ROWS_SQL = """
+    SELECT id, seq, headline, source, "timestamp",
+           CAST(timezone('UTC', "timestamp") AS DATE) AS event_date
+    FROM bronze_news
+    WHERE headline IS NOT NULL AND headline <> '' AND "timestamp" IS NOT NULL AND source IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq) = 1
+"""
+
+_WORDLIST_LABEL_SQL = """
+    CASE WHEN score > 0 THEN 'positive' WHEN score < 0 THEN 'negative' ELSE 'neutral' END
+"""
+
+_LABELLED_SILVER_SQL = f"""
+    SELECT *, {_WORDLIST_LABEL_SQL} AS sentiment FROM (
+      SELECT s.*, COALESCE((
+        SELECT sum(CASE WHEN t IN ('rallies', 'wins', 'lifts', 'strong') THEN 1
+                        WHEN t IN ('slumps', 'loses', 'cuts', 'weak') THEN -1 ELSE 0 END)
+        FROM unnest(string_split(lower(s.headline), ' ')) AS u(t)), 0) AS score
+      FROM ({_SILVER_ROWS_SQL}) s)
+"""
+
+FILTER_VALID_SQL = """
+SELECT seq, id, headline, source, "timestamp" FROM bronze_news
+WHERE headline IS NOT NULL AND headline <> '' AND "timestamp" IS NOT NULL AND source IS NOT NULL
+"""
+
+FILTER_INVALID_SQL = """
+SELECT seq, id, headline, source, "timestamp" FROM bronze_news
+WHERE NOT (headline IS NOT NULL AND headline <> '' AND "timestamp" IS NOT NULL AND source IS NOT NULL)
+"""
+
+DEDUP_BY_ID_SQL = f"SELECT id, seq, headline, source, \"timestamp\" FROM ({_SILVER_ROWS_SQL})"
+
+SILVER_JOB_SQL = f"SELECT * FROM ({_SILVER_ROWS_SQL})"
+
+SILVER_PARTITION_COUNTS_SQL = f"""
+SELECT event_date, CAST(count(*) AS BIGINT) AS rows FROM ({_SILVER_ROWS_SQL}) GROUP BY event_date
+"""
+
+SILVER_DATE_SLICE_SQL = f"SELECT * FROM ({_SILVER_ROWS_SQL}) WHERE event_date = DATE '2024-01-15'"
+
+DAILY_SOURCE_VOLUME_SQL = f"""
+SELECT event_date, source, CAST(count(*) AS BIGINT) AS rows FROM ({_SILVER_ROWS_SQL}) GROUP BY event_date, source
+"""
+
+HOURLY_VOLUME_BY_DATE_SQL = f"""
+SELECT event_date, CAST(hour(timezone('UTC', "timestamp")) AS INTEGER) AS hour, CAST(count(*) AS BIGINT) AS rows
+FROM ({_SILVER_ROWS_SQL}) GROUP BY ALL
+"""
+
+QUARANTINE_REASON_COUNTS_SQL = """
+WITH bad AS (
+  SELECT * FROM bronze_news
+  WHERE NOT (headline IS NOT NULL AND headline <> '' AND "timestamp" IS NOT NULL AND source IS NOT NULL)),
+reasons AS (
+  SELECT 'headline_null' AS reason, count_if(headline IS NULL) AS n FROM bad
+  UNION ALL SELECT 'headline_empty', count_if(headline = '') FROM bad
+  UNION ALL SELECT 'timestamp_null', count_if("timestamp" IS NULL) FROM bad
+  UNION ALL SELECT 'source_null', count_if(source IS NULL) FROM bad)
+SELECT reason, CAST(n AS BIGINT) AS rows FROM reasons WHERE n > 0
+"""
+
+RECONCILE_LAYERS_SQL = f"""
+WITH t AS (
+  SELECT count(*) AS bronze_rows,
+         count_if(headline IS NOT NULL AND headline <> '' AND "timestamp" IS NOT NULL AND source IS NOT NULL)
+           AS valid_rows
+  FROM bronze_news),
+s AS (SELECT count(*) AS silver_rows FROM ({_SILVER_ROWS_SQL})),
+d AS (SELECT count(*) AS distinct_rows FROM (SELECT DISTINCT seq, id, headline, source, "timestamp" FROM bronze_news))
+SELECT CAST(bronze_rows AS BIGINT) AS bronze_rows, CAST(valid_rows AS BIGINT) AS valid_rows,
+       CAST(bronze_rows - valid_rows AS BIGINT) AS quarantined_rows, CAST(silver_rows AS BIGINT) AS silver_rows,
+       CAST(valid_rows - silver_rows AS BIGINT) AS dropped_duplicates,
+       CAST(bronze_rows - distinct_rows AS BIGINT) AS repeated_rows
+FROM t, s, d
+"""
+
+ID_CASE_COLLISIONS_SQL = """
+SELECT lower(id) AS lower_id, CAST(count(DISTINCT id) AS BIGINT) AS spellings, CAST(count(*) AS BIGINT) AS rows
+FROM bronze_news WHERE id IS NOT NULL GROUP BY lower(id) HAVING count(DISTINCT id) >= 2
+"""
+
+SOURCE_NAME_VARIANTS_SQL = """
+SELECT lower(trim(source, ' ')) AS norm_source, CAST(count(DISTINCT source) AS BIGINT) AS spellings,
+       CAST(count(*) AS BIGINT) AS rows
+FROM bronze_news WHERE source IS NOT NULL GROUP BY 1 HAVING count(DISTINCT source) >= 2
+"""
+
+SOURCE_DUPLICATE_RATES_SQL = """
+SELECT source, CAST(count(*) AS BIGINT) AS rows, CAST(count(id) AS BIGINT) AS id_rows,
+       CAST(count(DISTINCT id) AS BIGINT) AS distinct_ids, CAST(count(id) - count(DISTINCT id) AS BIGINT) AS surplus_rows
+FROM bronze_news GROUP BY source
+"""
+
+SENTIMENT_BY_SOURCE_SQL = f"""
+SELECT source, sentiment, CAST(count(*) AS BIGINT) AS count FROM ({_LABELLED_SILVER_SQL}) GROUP BY source, sentiment
+"""
+
+DAILY_SENTIMENT_BY_SOURCE_SQL = f"""
+SELECT event_date, source, sentiment, CAST(count(*) AS BIGINT) AS count
+FROM ({_LABELLED_SILVER_SQL}) GROUP BY event_date, source, sentiment
+"""
+
+SOURCE_SENTIMENT_SHARE_SQL = f"""
+SELECT source, CAST(count(*) AS BIGINT) AS rows,
+       count_if(sentiment = 'positive') / count(*) AS positive_share,
+       count_if(sentiment = 'negative') / count(*) AS negative_share,
+       count_if(sentiment = 'positive') / count(*) - count_if(sentiment = 'negative') / count(*) AS net_tone
+FROM ({_LABELLED_SILVER_SQL}) GROUP BY source
+"""
+
+TOP_KEYWORDS_BY_SENTIMENT_SQL = f"""
+WITH tokens AS (
+  SELECT sentiment, unnest(string_split(lower(headline), ' ')) AS keyword FROM ({_LABELLED_SILVER_SQL})),
+counts AS (SELECT sentiment, keyword, count(*) AS count FROM tokens GROUP BY ALL)
+SELECT sentiment, CAST(rank AS INTEGER) AS rank, keyword, CAST(count AS BIGINT) AS count FROM (
+  SELECT *, row_number() OVER (PARTITION BY sentiment ORDER BY count DESC, keyword) AS rank FROM counts)
+WHERE rank <= 10
+"""

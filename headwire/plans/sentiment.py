@@ -19,3 +19,17 @@ def sentiment_label_agreement(spark: SparkSession, tables_dir: str) -> DataFrame
     """Confusion counts of rater labels against the word-list scorer."""
     rated = load(spark, tables_dir, LABELLED)
     return sentiment.label_agreement(rated, sentiment.wordlist_sentiment(F.col("headline")))
+
+
+# The agreement query in plain SQL over ``labelled_headlines``; tests run it on DuckDB.
+SENTIMENT_LABEL_AGREEMENT_SQL = """
+WITH scored AS (
+  SELECT sentiment AS label, COALESCE((
+    SELECT sum(CASE WHEN t IN ('rallies', 'wins', 'lifts', 'strong') THEN 1
+                    WHEN t IN ('slumps', 'loses', 'cuts', 'weak') THEN -1 ELSE 0 END)
+    FROM unnest(string_split(lower(headline), ' ')) AS u(t)), 0) AS score
+  FROM labelled_headlines)
+SELECT label, CASE WHEN score > 0 THEN 'positive' WHEN score < 0 THEN 'negative' ELSE 'neutral' END AS predicted,
+       CAST(count(*) AS BIGINT) AS items
+FROM scored GROUP BY ALL
+"""
