@@ -4,21 +4,26 @@
 task.  Here the rows are range-partitioned and sorted by Spark, each
 partition numbers its own rows, and a table of per-partition sizes (one row
 per partition, so its size is bounded by the partition count) supplies the
-offsets.  The ordering must be total, i.e. end in a unique key.
+offsets.  The numbered rows are checkpointed to the shared checkpoint folder
+first: range bounds come from sampling, so two evaluations of the sort could
+cut partitions differently, and sizes and rows must come from the same cut.
+The ordering must be total, i.e. end in a unique key.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from headwire.sources.tables import materialize
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
 
 def rank_rows(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
     """Add ``name`` = 1, 2, ... following ``order`` (which must be a total order)."""
     mid = F.monotonically_increasing_id()
-    numbered = (df.orderBy(*order)
-                .withColumn("_part", F.shiftright(mid, _LOCAL_BITS))
-                .withColumn("_local", mid - F.shiftleft(F.shiftright(mid, _LOCAL_BITS), _LOCAL_BITS)))
+    numbered = materialize(df.orderBy(*order)
+                           .withColumn("_part", F.shiftright(mid, _LOCAL_BITS))
+                           .withColumn("_local", mid - F.shiftleft(F.shiftright(mid, _LOCAL_BITS), _LOCAL_BITS)))
     sizes = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_part",

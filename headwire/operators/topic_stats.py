@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from headwire.functions import is_blank, utc_date
 from headwire.operators.reports import keyword_order, keyword_counts
 from headwire.operators.ranking import top_k
+from headwire.sources.tables import materialize
 
 ARRIVAL_ORDER = ["broker_time", "partition", "offset"]
 
@@ -31,15 +32,17 @@ def late_rows(decoded: DataFrame, delay_seconds: int = 600, bucket_seconds: int
       of earlier messages in the same bucket.
     """
     micros = bucket_seconds * 1_000_000
-    with_bucket = (decoded.select("partition", "offset", "broker_time", "source", "timestamp")
-                   .withColumn("_bucket", F.floor(F.unix_micros("broker_time") / F.lit(micros))))
-    bucket_max = with_bucket.groupBy("_bucket").agg(F.max("timestamp").alias("_bmax"))
+    # The decoded rows feed both the in-bucket window and the per-bucket
+    # maxima; they are checkpointed so the payloads are decoded once.
+    by_bucket = materialize(decoded.select("partition", "offset", "broker_time", "source", "timestamp")
+                            .filter(F.col("timestamp").isNotNull())
+                            .withColumn("_bucket", F.floor(F.unix_micros("broker_time") / F.lit(micros))))
+    bucket_max = by_bucket.groupBy("_bucket").agg(F.max("timestamp").alias("_bmax"))
     earlier = bucket_max.select(
         "_bucket",
         F.max("_bmax").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)).alias("_before"))
     in_bucket = Window.partitionBy("_bucket").orderBy(*ARRIVAL_ORDER).rowsBetween(Window.unboundedPreceding, -1)
-    scored = (with_bucket.filter(F.col("timestamp").isNotNull())
-              .withColumn("_inside", F.max("timestamp").over(in_bucket))
+    scored = (by_bucket.withColumn("_inside", F.max("timestamp").over(in_bucket))
               .join(earlier, "_bucket", "left")
               .withColumn("prior_max", F.greatest("_inside", "_before")))
     lateness = (F.unix_micros("prior_max") - F.unix_micros("timestamp")) / F.lit(1_000_000.0)
@@ -81,8 +84,8 @@ def approx_distinct_ids_per_source_day(decoded: DataFrame, rsd: float = 0.01, ex
     is bounded by the number of small groups, not by the data volume.
     """
     keys = ["event_date", "source"]
-    rows = (decoded.filter(F.col("id").isNotNull() & F.col("timestamp").isNotNull())
-            .select(utc_date(F.col("timestamp")).alias("event_date"), "source", "id"))
+    rows = materialize(decoded.filter(F.col("id").isNotNull() & F.col("timestamp").isNotNull())
+                       .select(utc_date(F.col("timestamp")).alias("event_date"), "source", "id"))
     sketched = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("messages"),
                                        F.approx_count_distinct("id", rsd).alias("_est"))
     small = sketched.filter(F.col("_est") < exact_below).select(*keys)

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headwire.functions import canonical_uuid, utc_hour_start
-from headwire.operators.contract import canonical_events, check_requests, with_event_columns
+from headwire.operators.contract import check_requests, with_event_columns
+from headwire.sources.tables import materialize
 
 VERDICTS = ("accepted", "duplicate", "rejected")
 
@@ -27,9 +28,14 @@ def accepted_seqs(events: DataFrame, seen_ids: DataFrame) -> DataFrame:
 
 
 def label_requests(checked: DataFrame, seen_ids: DataFrame) -> DataFrame:
-    """Checked requests plus ``id`` (canonical, NULL when rejected) and ``verdict``."""
-    accepted = accepted_seqs(canonical_events(checked).select("id", "request_seq"), seen_ids)
-    labelled = with_event_columns(checked).join(accepted, "request_seq", "left")
+    """Checked requests plus ``id`` (canonical, NULL when rejected) and ``verdict``.
+
+    The parsed requests feed both the per-id minimum and the join back, so
+    they are checkpointed once (without the raw body) instead of parsed twice.
+    """
+    events = materialize(with_event_columns(checked).drop("body"))
+    accepted = accepted_seqs(events.filter(F.col("valid")).select("id", "request_seq"), seen_ids)
+    labelled = events.join(accepted, "request_seq", "left")
     verdict = (F.when(~F.col("valid"), "rejected")
                 .when(F.col("_accepted"), "accepted")
                 .otherwise("duplicate"))

@@ -73,3 +73,14 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, *, max_files_p
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and read it from there.
+
+    Used where one costly row set (decoded payloads) feeds two branches of a
+    plan: both read the checkpoint instead of decoding twice, and the
+    lineage is cut, so a lost executor recomputes from the checkpoint.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
