@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from headwire.functions import encode_event
 from headwire.operators.contract import check_requests
 from headwire.operators.events import DECODED_COLUMNS, decode_topic
-from headwire.operators.quality import filter_invalid, first_per_key, silver_rows
+from headwire.operators.quality import filter_invalid, silver_rows
 from headwire.operators.reports import preview, report_table
 from headwire.operators.sentiment import classify, load_classifier
 from headwire.operators.verdicts import label_requests, metrics_of
 from headwire.sources import lake
 from headwire.sources.archive import archive_lines
 from headwire.sources.topic import publish
+from headwire.streaming.first_seen import first_seen
 from headwire.streaming.operators import running_counts
 from headwire.streaming.runner import batch_folder, keep_batches, run_until_caught_up
 
@@ -113,21 +114,11 @@ def ingest_outputs(spark: SparkSession, state_dir: str) -> dict:
 
 # ------------------------------------------------------------- archiver
 
-def archive_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
-    """Archive the first message of each id not archived by an earlier batch.
-
-    ``batch`` is decoded topic messages with ``is_object``; payloads that are
-    not JSON objects are skipped.  Writes ``index`` (id and its message
-    coordinates) and ``archive`` (one JSON line per event) for this batch.
-    """
-    spark = batch.sparkSession
+def write_archive_batch(firsts: DataFrame, batch_id: int, out_dir: str) -> None:
+    """Write one micro-batch of newly archived events: ``index`` (id and message coordinates)
+    and ``archive`` (one JSON line per event), each in its own replaceable ``batch_id`` folder."""
+    spark = firsts.sparkSession
     tz = spark.conf.get("spark.sql.session.timeZone")
-    firsts = first_per_key(batch.filter(F.col("is_object")).select(*DECODED_COLUMNS), "id",
-                           ["broker_time", "partition", "offset"])
-    earlier = _earlier_batches(spark, f"{out_dir}/index", batch_id)
-    if earlier is not None:
-        firsts = firsts.join(earlier.select(F.col("id").alias("_seen")),
-                             firsts["id"].eqNullSafe(F.col("_seen")), "left_anti")
     index_path = batch_folder(f"{out_dir}/index", batch_id)
     firsts.write.mode("overwrite").parquet(index_path)
     archive_lines(spark.read.parquet(index_path), tz).write.mode("overwrite") \
@@ -135,10 +126,16 @@ def archive_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
 
 
 def run_archive_stream(topic_stream: DataFrame, out_dir: str, checkpoint: str) -> None:
-    """Archive all topic messages present now, first message per id; resumable."""
-    decoded = decode_topic(topic_stream, object_flag=True)
-    run_until_caught_up(decoded.writeStream.option("checkpointLocation", checkpoint)
-                        .foreachBatch(lambda b, i: archive_batch(b, i, out_dir)))
+    """Archive all topic messages present now: the first message of each id, once; resumable.
+
+    Payloads that are not JSON objects are skipped.  Which ids were archived
+    is kept in the stream's state store, so it survives restarts and each
+    batch only looks up its own ids.
+    """
+    decoded = decode_topic(topic_stream, object_flag=True).filter(F.col("is_object")).select(*DECODED_COLUMNS)
+    firsts = first_seen(decoded, "id", ["broker_time", "partition", "offset"])
+    run_until_caught_up(firsts.writeStream.option("checkpointLocation", checkpoint)
+                        .foreachBatch(lambda b, i: write_archive_batch(b, i, out_dir)))
 
 
 # ---------------------------------------------------------------- bronze

@@ -89,3 +89,32 @@ def test_seen_ids_merge_is_idempotent(spark, sf001):
     accepted = gateway.ingest_metrics(spark, sf001).first().accepted_events
     assert merged.count() == n_seen + accepted
     assert merged.select("id").distinct().count() == merged.count()
+
+
+def test_hourly_counters_retries_and_codes(spark, folder):
+    reqs = table(folder, "ingest_requests")
+    seen = [r["id"] for r in table(folder, "seen_ids")]
+    verdict = model.verdicts([(r["request_seq"], r["body"]) for r in reqs], seen)
+    hours = collections.defaultdict(collections.Counter)
+    for r in reqs:
+        h = micros(r["received_at"]) // 3_600_000_000 * 3_600_000_000
+        hours[h][verdict[r["request_seq"]][1]] += 1
+    want = collections.Counter((h, sum(c.values()), c["accepted"], c["rejected"], c["duplicate"])
+                               for h, c in hours.items())
+    got = spark_rows(gateway.ingest_metrics_by_hour(spark, folder),
+                     ["hour_start", "total_requests", "accepted_events", "rejected_events", "duplicate_events"])
+    assert got == want, diff(got, want)
+
+    groups = collections.defaultdict(list)
+    for r in reqs:
+        if not model.errors(r["body"]):
+            i, h, s, t = model.event_of(r["body"])
+            groups[i].append((r["request_seq"], (h, s, micros(t))))
+    want = collections.Counter((i, len(v), len({c for _, c in v}), min(s for s, _ in v))
+                               for i, v in groups.items() if len(v) >= 2)
+    got = spark_rows(gateway.retry_ids(spark, folder), ["id", "requests", "versions", "first_seq"])
+    assert got == want, diff(got, want)
+
+    codes = collections.Counter(fc for r in reqs for fc in model.errors(r["body"]))
+    got = spark_rows(gateway.rejection_code_counts(spark, folder), ["field", "code", "requests"])
+    assert got == collections.Counter((f, c, n) for (f, c), n in codes.items())
