@@ -72,17 +72,26 @@ def quarantine_reason_counts(bronze: DataFrame) -> DataFrame:
 
 
 def reconcile_layers(bronze: DataFrame) -> DataFrame:
-    """Row counts of bronze, valid, quarantine and silver in one row, with the gaps between them."""
+    """Row counts of bronze, valid, quarantine and silver in one row, with the gaps between them.
+
+    Each count is its own aggregation; the one-row results are stacked as
+    (measure, value) pairs and folded into a single row.
+    """
     cols = ["seq", "id", "headline", "source", "timestamp"]
-    totals = bronze.agg(F.count(F.lit(1)).alias("bronze_rows"),
-                        F.count_if(silver_rule()).alias("valid_rows"),
-                        F.count_if(~silver_rule()).alias("quarantined_rows"))
-    silver = dedup_by_id(bronze).agg(F.count(F.lit(1)).alias("silver_rows"))
-    distinct = bronze.select(*cols).distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
-    return (totals.crossJoin(silver).crossJoin(distinct)
-            .select("bronze_rows", "valid_rows", "quarantined_rows", "silver_rows",
-                    (F.col("valid_rows") - F.col("silver_rows")).alias("dropped_duplicates"),
-                    (F.col("bronze_rows") - F.col("distinct_rows")).alias("repeated_rows")))
+    one = F.count(F.lit(1))
+    stacked = (bronze.agg(one.alias("bronze_rows"), F.count_if(silver_rule()).alias("valid_rows"))
+               .select(F.explode(F.array(
+                   F.struct(F.lit("bronze_rows").alias("m"), F.col("bronze_rows").alias("v")),
+                   F.struct(F.lit("valid_rows").alias("m"), F.col("valid_rows").alias("v")))).alias("x"))
+               .select("x.m", "x.v")
+               .unionByName(dedup_by_id(bronze).agg(F.lit("silver_rows").alias("m"), one.alias("v")))
+               .unionByName(bronze.select(*cols).distinct().agg(F.lit("distinct_rows").alias("m"), one.alias("v"))))
+    folded = stacked.agg(*[F.max(F.when(F.col("m") == m, F.col("v"))).alias(m)
+                           for m in ("bronze_rows", "valid_rows", "silver_rows", "distinct_rows")])
+    return folded.select("bronze_rows", "valid_rows",
+                         (F.col("bronze_rows") - F.col("valid_rows")).alias("quarantined_rows"), "silver_rows",
+                         (F.col("valid_rows") - F.col("silver_rows")).alias("dropped_duplicates"),
+                         (F.col("bronze_rows") - F.col("distinct_rows")).alias("repeated_rows"))
 
 
 def id_case_collisions(bronze: DataFrame) -> DataFrame:
