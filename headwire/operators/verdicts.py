@@ -10,8 +10,12 @@ requests of an id, so a hot id cannot pile up in one task:
    which is unique, so that join cannot skew either.
 """
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from headwire.functions import canonical_uuid, utc_hour_start
 from headwire.operators.contract import canonical_events, check_requests, with_event_columns
@@ -42,6 +46,39 @@ def label_requests(checked: DataFrame, seen_ids: DataFrame) -> DataFrame:
     return labelled.withColumn("verdict", verdict).drop("_accepted")
 
 
+def label_request_stream(checked: DataFrame, seen_ids: DataFrame) -> DataFrame:
+    """Verdicts on a stream of checked requests, first valid arrival of an id winning across batches.
+
+    Valid requests are grouped by canonical id in a stateful operator whose
+    state is one flag per id claimed by this stream; ids in ``seen_ids``
+    (a static table) are marked by a stream-static join before.  Within a
+    batch the smallest ``request_seq`` of an unclaimed, unseen id is
+    accepted and the rest are duplicates.  Rejected requests never claim an
+    id.  Output columns match ``label_requests`` with ``errors``.
+    """
+    events = with_event_columns(checked).drop("body")
+    seen = (seen_ids.select(canonical_uuid(F.col("id")).alias("id")).filter(F.col("id").isNotNull())
+            .distinct().withColumn("_seen", F.lit(True)))
+    valid = events.filter(F.col("valid")).join(seen, "id", "left")
+    cols = ["request_seq", "received_at", "id", "headline", "source", "timestamp"]
+    out_schema = valid.select(*cols, F.lit("").alias("verdict")).schema
+
+    def claim(_key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        rows = pd.concat(list(batches), ignore_index=True).sort_values("request_seq", kind="stable")
+        verdict = ["duplicate"] * len(rows)
+        if not state.exists and not rows["_seen"].fillna(False).astype(bool).iloc[0]:
+            verdict[0] = "accepted"
+        state.update((True,))
+        yield rows[cols].assign(verdict=verdict)
+
+    decided = valid.groupBy("id").applyInPandasWithState(
+        claim, out_schema, "claimed boolean", "append", GroupStateTimeout.NoTimeout)
+    errors_type = checked.schema["_errors"].dataType
+    rejected = events.filter(~F.col("valid")).select(*cols, F.lit("rejected").alias("verdict"),
+                                                     F.col("_errors").alias("errors"))
+    return decided.withColumn("errors", F.array().cast(errors_type)).unionByName(rejected)
+
+
 def ingest_verdicts(requests: DataFrame, seen_ids: DataFrame) -> DataFrame:
     """``request_seq, id, verdict`` for every request."""
     return label_requests(check_requests(requests), seen_ids).select("request_seq", "id", "verdict")

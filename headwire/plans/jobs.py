@@ -1,7 +1,8 @@
 """The feed's jobs, wired from operators to sources and sinks.
 
 Paths, formats and the scorer are arguments.  Stream jobs keep their
-progress in a checkpoint and write every micro-batch's output to its own
+progress and their per-key state (ids already accepted or archived) in a
+checkpoint, and write every micro-batch's output to its own
 ``batch_id=<n>`` folder, overwritten if the batch runs again, so a restart
 or a replayed batch neither loses nor repeats output.
 """
@@ -15,7 +16,7 @@ from headwire.operators.events import DECODED_COLUMNS, decode_topic
 from headwire.operators.quality import filter_invalid, silver_rows
 from headwire.operators.reports import preview, report_table
 from headwire.operators.sentiment import classify, load_classifier
-from headwire.operators.verdicts import label_requests, metrics_of
+from headwire.operators.verdicts import label_request_stream, label_requests, metrics_of
 from headwire.sources import lake
 from headwire.sources.archive import archive_lines
 from headwire.sources.topic import publish
@@ -26,45 +27,22 @@ from headwire.streaming.runner import batch_folder, keep_batches, run_until_caug
 VERDICT_COLUMNS = ["request_seq", "received_at", "id", "headline", "source", "timestamp", "verdict"]
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def _earlier_batches(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    """Rows kept by batches before ``batch_id`` (None if there are none yet)."""
-    if not path_exists(spark, path):
-        return None
-    return spark.read.parquet(path).filter(F.col("batch_id") < batch_id)
-
-
 # ---------------------------------------------------------------- gateway
 
-def ingest_batch(requests: DataFrame, batch_id: int, seen_ids: DataFrame, state_dir: str, *,
-                 topic_partitions: int = 8) -> None:
-    """Validate, deduplicate and publish one batch of requests.
-
-    ``seen_ids`` are ids accepted before the job started; ids accepted by
-    earlier batches of this job are read from ``state_dir/accepted``.  The
-    batch writes, each into its own ``batch_id`` folder: ``verdicts``,
-    ``rejections`` (field and code per failing field), ``accepted`` (the new
-    seen ids with their events) and ``topic`` (the published messages).
-    Counters are sums over ``verdicts``.  Messages are keyless; the topic
-    partition is a hash of the id and the offset is the request sequence.
+def write_ingest_outputs(labelled: DataFrame, batch_id: int, state_dir: str, *, topic_partitions: int = 8) -> None:
+    """Write one batch of labelled requests, each output into its own ``batch_id`` folder.
+
+    ``labelled`` holds the request columns, the canonical event columns,
+    ``verdict`` and ``errors``.  Outputs: ``verdicts``, ``rejections``
+    (field and code per failing field), ``accepted`` (the new seen ids with
+    their events) and ``topic`` (the published messages).  Counters are
+    sums over ``verdicts``.  Messages are keyless; the topic partition is a
+    hash of the id and the offset is the request sequence.
     """
-    spark = requests.sparkSession
+    spark = labelled.sparkSession
     tz = spark.conf.get("spark.sql.session.timeZone")
-    earlier = _earlier_batches(spark, f"{state_dir}/accepted", batch_id)
-    seen = seen_ids.select("id")
-    if earlier is not None:
-        seen = seen.unionByName(earlier.select("id"))
-
-    checked = check_requests(requests)
-    labelled = label_requests(checked, seen)
     verdicts_path = batch_folder(f"{state_dir}/verdicts", batch_id)
-    labelled.select(*VERDICT_COLUMNS, F.col("_errors").alias("errors")) \
-        .write.mode("overwrite").parquet(verdicts_path)
+    labelled.select(*VERDICT_COLUMNS, "errors").write.mode("overwrite").parquet(verdicts_path)
 
     verdicts = spark.read.parquet(verdicts_path)
     (verdicts.filter(F.col("verdict") == "rejected")
@@ -87,17 +65,22 @@ def ingest_batch(requests: DataFrame, batch_id: int, seen_ids: DataFrame, state_
 
 def ingest_job(requests: DataFrame, seen_ids: DataFrame, state_dir: str) -> None:
     """The gateway over a whole request table, as one batch."""
-    ingest_batch(requests, 0, seen_ids, state_dir)
+    labelled = label_requests(check_requests(requests), seen_ids).withColumnRenamed("_errors", "errors")
+    write_ingest_outputs(labelled, 0, state_dir)
 
 
 def start_ingest_stream(requests_stream: DataFrame, seen_ids_path: str, state_dir: str, checkpoint: str) -> None:
-    """Run the gateway over all request files present now; resumable from ``checkpoint``."""
-    spark = requests_stream.sparkSession
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        ingest_batch(batch, batch_id, spark.read.parquet(seen_ids_path), state_dir)
+    """Run the gateway over all request files present now; resumable from ``checkpoint``.
 
-    run_until_caught_up(requests_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process))
+    Ids accepted by this job are kept in the stream's state store, so a
+    retry after a restart is still a duplicate and each batch only looks up
+    its own ids; ids accepted before the job started come from the seen-id
+    table through a stream-static join.
+    """
+    spark = requests_stream.sparkSession
+    labelled = label_request_stream(check_requests(requests_stream), spark.read.parquet(seen_ids_path))
+    run_until_caught_up(labelled.writeStream.option("checkpointLocation", checkpoint)
+                        .foreachBatch(lambda b, i: write_ingest_outputs(b, i, state_dir)))
 
 
 def ingest_outputs(spark: SparkSession, state_dir: str) -> dict:
