@@ -108,6 +108,20 @@ def ingest_metrics_by_hour(requests: DataFrame, seen_ids: DataFrame) -> DataFram
     return labelled.groupBy(utc_hour_start(F.col("received_at")).alias("hour_start")).agg(*_counts())
 
 
+def source_rejection_rates(requests: DataFrame, seen_ids: DataFrame) -> DataFrame:
+    """Gateway outcomes per outlet as sent, to find producers that send bad or repeated events.
+
+    The outlet is the ``source`` member when it is a JSON string (NULL
+    otherwise, including unreadable bodies).  Per outlet: the counters of
+    ``ingest_metrics`` and the rejected and duplicate shares of its requests.
+    """
+    labelled = label_requests(check_requests(requests), seen_ids)
+    outlet = F.when(F.col("source_type") == "STRING", F.col("source_text"))
+    counts = labelled.groupBy(outlet.alias("source")).agg(*_counts())
+    return (counts.withColumn("rejected_share", F.col("rejected_events") / F.col("total_requests"))
+            .withColumn("duplicate_share", F.col("duplicate_events") / F.col("total_requests")))
+
+
 def retry_ids(requests: DataFrame) -> DataFrame:
     """Canonical ids sent by two or more valid requests, with how many distinct contents."""
     events = canonical_events(check_requests(requests))

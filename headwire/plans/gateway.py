@@ -64,6 +64,11 @@ def ingest_metrics_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     return verdicts.ingest_metrics_by_hour(requests(spark, tables_dir), seen(spark, tables_dir))
 
 
+def source_rejection_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gateway counters and rejected / duplicate shares per outlet as sent."""
+    return verdicts.source_rejection_rates(requests(spark, tables_dir), seen(spark, tables_dir))
+
+
 def retry_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ids sent by several valid requests, and how many distinct contents they carried."""
     return verdicts.retry_ids(requests(spark, tables_dir))

@@ -118,3 +118,17 @@ def test_hourly_counters_retries_and_codes(spark, folder):
     codes = collections.Counter(fc for r in reqs for fc in model.errors(r["body"]))
     got = spark_rows(gateway.rejection_code_counts(spark, folder), ["field", "code", "requests"])
     assert got == collections.Counter((f, c, n) for (f, c), n in codes.items())
+
+
+def test_source_rejection_rates(spark, folder):
+    reqs = table(folder, "ingest_requests")
+    verdict = model.verdicts([(r["request_seq"], r["body"]) for r in reqs], [r["id"] for r in table(folder, "seen_ids")])
+    per = collections.defaultdict(collections.Counter)
+    for r in reqs:
+        o, _ = model.load_object(r["body"])
+        src = o.get("source") if o is not None and isinstance(o.get("source"), str) else None
+        per[src][verdict[r["request_seq"]][1]] += 1
+    rows = gateway.source_rejection_rates(spark, folder).collect()
+    got = {r.source: (r.total_requests, r.accepted_events, r.rejected_events, r.duplicate_events) for r in rows}
+    assert got == {s: (sum(c.values()), c["accepted"], c["rejected"], c["duplicate"]) for s, c in per.items()}
+    assert all(abs(r.rejected_share - r.rejected_events / r.total_requests) < 1e-12 for r in rows)
