@@ -21,8 +21,8 @@ from headwire.sources import lake
 from headwire.sources.archive import archive_lines
 from headwire.sources.topic import publish
 from headwire.streaming.first_seen import first_seen
-from headwire.streaming.operators import running_counts
-from headwire.streaming.runner import batch_folder, keep_batches, run_until_caught_up
+from headwire.streaming.operators import event_watermark, running_counts
+from headwire.streaming.runner import batch_folder, keep_batches, run_until_caught_up, start_console_stream
 
 VERDICT_COLUMNS = ["request_seq", "received_at", "id", "headline", "source", "timestamp", "verdict"]
 
@@ -181,17 +181,22 @@ def merge_into_silver(new_events: DataFrame, silver_path: str, quarantine_path:
 
 # ---------------------------------------------------------- live sentiment
 
-def run_live_sentiment(topic_stream: DataFrame, model_path: str, out_dir: str, checkpoint: str) -> None:
+def run_live_sentiment(topic_stream: DataFrame, model_path: str, out_dir: str | None, checkpoint: str) -> None:
     """Label each message with the saved classifier and keep running counts per outlet and label.
 
     The model is loaded before the stream starts, so a model that fails to
-    load fails the job.  Each batch's changed groups go to ``out_dir``.
+    load fails the job.  Each batch's changed groups go to ``out_dir``, or
+    are printed when ``out_dir`` is None.  Late rows count: event time is
+    not a grouping key, so the declared watermark drops nothing here.
     """
     model = load_classifier(model_path)
-    labelled = classify(decode_topic(topic_stream), model)
+    labelled = event_watermark(classify(decode_topic(topic_stream), model))
     counts = running_counts(labelled, ["source", "sentiment"])
-    run_until_caught_up(counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-                        .foreachBatch(keep_batches(out_dir)))
+    if out_dir is None:
+        run_until_caught_up(start_console_stream(counts, checkpoint))
+    else:
+        run_until_caught_up(counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+                            .foreachBatch(keep_batches(out_dir)))
 
 
 # ---------------------------------------------------------------- reports

@@ -41,6 +41,13 @@ def start_update_stream(aggregated: DataFrame, path: str, checkpoint: str, name:
     return writer.queryName(name) if name else writer
 
 
+def start_console_stream(aggregated: DataFrame, checkpoint: str, *, rows: int = 1000) -> DataStreamWriter:
+    """Writer that prints the groups changed by each micro-batch, untruncated (update mode)."""
+    return (aggregated.writeStream.outputMode("update").format("console")
+            .option("truncate", "false").option("numRows", str(rows))
+            .option("checkpointLocation", checkpoint))
+
+
 def latest_per_key(spark: SparkSession, path: str, keys: list[str], fmt: str = "parquet") -> DataFrame:
     """Current value of each group from kept update batches: its row in the latest batch."""
     kept = spark.read.format(fmt).load(path)
