@@ -10,12 +10,8 @@ requests of an id, so a hot id cannot pile up in one task:
    which is unique, so that join cannot skew either.
 """
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from headwire.functions import canonical_uuid, utc_hour_start
 from headwire.operators.contract import canonical_events, check_requests, with_event_columns
@@ -46,37 +42,47 @@ def label_requests(checked: DataFrame, seen_ids: DataFrame) -> DataFrame:
     return labelled.withColumn("verdict", verdict).drop("_accepted")
 
 
-def label_request_stream(checked: DataFrame, seen_ids: DataFrame) -> DataFrame:
-    """Verdicts on a stream of checked requests, first valid arrival of an id winning across batches.
+def claim_stream(checked: DataFrame, seen_ids: DataFrame) -> DataFrame:
+    """Requests of a stream together with the per-id claims that decide their verdicts.
 
-    Valid requests are grouped by canonical id in a stateful operator whose
-    state is one flag per id claimed by this stream; ids in ``seen_ids``
-    (a static table) are marked by a stream-static join before.  Within a
-    batch the smallest ``request_seq`` of an unclaimed, unseen id is
-    accepted and the rest are duplicates.  Rejected requests never claim an
-    id.  Output columns match ``label_requests`` with ``errors``.
+    ``checked`` is a stream of checked requests; ``seen_ids`` a stream of
+    ids accepted before (a file stream over the seen-id table reads each
+    file once, so those ids seed the state once and are never rescanned).
+    A streaming aggregation keeps, per canonical id, the smallest
+    ``request_seq`` of its valid requests (-1 for a seeded id) and the batch
+    time the id was first seen; the state lives JVM-side in the state store.
+    In update mode each batch carries its own requests (``_kind`` request)
+    and the claims of the ids they touched (``_kind`` claim); pass each
+    batch to ``label_claimed_batch``.
     """
     events = with_event_columns(checked).drop("body")
-    seen = (seen_ids.select(canonical_uuid(F.col("id")).alias("id")).filter(F.col("id").isNotNull())
-            .distinct().withColumn("_seen", F.lit(True)))
-    valid = events.filter(F.col("valid")).join(seen, "id", "left")
-    cols = ["request_seq", "received_at", "id", "headline", "source", "timestamp"]
-    out_schema = valid.select(*cols, F.lit("").alias("verdict")).schema
-
-    def claim(_key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches), ignore_index=True).sort_values("request_seq", kind="stable")
-        verdict = ["duplicate"] * len(rows)
-        if not state.exists and not rows["_seen"].fillna(False).astype(bool).iloc[0]:
-            verdict[0] = "accepted"
-        state.update((True,))
-        yield rows[cols].assign(verdict=verdict)
-
-    decided = valid.groupBy("id").applyInPandasWithState(
-        claim, out_schema, "claimed boolean", "append", GroupStateTimeout.NoTimeout)
-    errors_type = checked.schema["_errors"].dataType
-    rejected = events.filter(~F.col("valid")).select(*cols, F.lit("rejected").alias("verdict"),
-                                                     F.col("_errors").alias("errors"))
-    return decided.withColumn("errors", F.array().cast(errors_type)).unionByName(rejected)
+    seeds = (seen_ids.select(canonical_uuid(F.col("id")).alias("id")).filter(F.col("id").isNotNull())
+             .withColumn("request_seq", F.lit(-1).cast("long")))
+    claims = (events.filter(F.col("valid")).select("id", "request_seq").unionByName(seeds)
+              .withColumn("_seen_at", F.current_timestamp())
+              .groupBy("id")
+              .agg(F.min("request_seq").alias("_first_seq"), F.min("_seen_at").alias("_first_seen"))
+              .select("id", "_first_seq", "_first_seen", F.current_timestamp().alias("_batch_time"),
+                      F.lit("claim").alias("_kind")))
+    return events.withColumn("_kind", F.lit("request")).unionByName(claims, allowMissingColumns=True)
+
+
+def label_claimed_batch(batch: DataFrame) -> DataFrame:
+    """Verdicts for one batch of ``claim_stream``: the request that first claimed a new id is accepted.
+
+    An id is new when this batch is the first to see it; its claim is its
+    smallest valid ``request_seq``, or -1 when it was seeded as already
+    seen.  Other valid requests are duplicates; invalid ones are rejected.
+    """
+    new_claims = batch.filter((F.col("_kind") == "claim") & (F.col("_first_seen") == F.col("_batch_time"))
+                              & (F.col("_first_seq") >= 0))
+    accepted = new_claims.select(F.col("_first_seq").alias("request_seq"), F.lit(True).alias("_accepted"))
+    requests = batch.filter(F.col("_kind") == "request").drop("_kind", "_first_seq", "_first_seen", "_batch_time")
+    labelled = requests.join(accepted, "request_seq", "left")
+    verdict = (F.when(~F.col("valid"), "rejected")
+                .when(F.col("_accepted"), "accepted")
+                .otherwise("duplicate"))
+    return labelled.withColumn("verdict", verdict).drop("_accepted").withColumnRenamed("_errors", "errors")
 
 
 def ingest_verdicts(requests: DataFrame, seen_ids: DataFrame) -> DataFrame:

@@ -124,12 +124,14 @@ def ingest_job_resume(spark: SparkSession, tables_dir: str, rounds: int = 3) ->
     work = fresh_dir(spark, "ingest-stream")
     inbox, state, checkpoint = f"{work}/inbox", f"{work}/state", f"{work}/checkpoint"
     seen_path = f"{work}/seen_ids"
-    seen(spark, tables_dir).write.parquet(seen_path)
+    seen_table = seen(spark, tables_dir)
+    seen_table.write.parquet(seen_path)
     reqs = requests(spark, tables_dir)
 
     def restart(_round: int) -> None:
         stream = spark.readStream.schema(reqs.schema).parquet(inbox)
-        jobs.start_ingest_stream(stream, seen_path, state, checkpoint)
+        seen_stream = spark.readStream.schema(seen_table.schema).parquet(seen_path)
+        jobs.start_ingest_stream(stream, seen_stream, state, checkpoint)
 
     replay(reqs, F.col("request_seq"), inbox, rounds, restart)
     return spark.read.parquet(f"{state}/verdicts").select("request_seq", "id", "verdict")

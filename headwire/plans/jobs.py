@@ -16,11 +16,11 @@ from headwire.operators.events import DECODED_COLUMNS, decode_topic
 from headwire.operators.quality import filter_invalid, silver_rows
 from headwire.operators.reports import preview, report_table
 from headwire.operators.sentiment import classify, load_classifier
-from headwire.operators.verdicts import label_request_stream, label_requests, metrics_of
+from headwire.operators.verdicts import claim_stream, label_claimed_batch, label_requests, metrics_of
 from headwire.sources import lake
 from headwire.sources.archive import archive_lines
 from headwire.sources.topic import publish
-from headwire.streaming.first_seen import first_seen
+from headwire.streaming.first_seen import first_seen, new_keys
 from headwire.streaming.operators import event_watermark, running_counts
 from headwire.streaming.runner import batch_folder, keep_batches, run_until_caught_up, start_console_stream
 
@@ -69,18 +69,26 @@ def ingest_job(requests: DataFrame, seen_ids: DataFrame, state_dir: str) -> None
     write_ingest_outputs(labelled, 0, state_dir)
 
 
-def start_ingest_stream(requests_stream: DataFrame, seen_ids_path: str, state_dir: str, checkpoint: str) -> None:
+def start_ingest_stream(requests_stream: DataFrame, seen_ids_stream: DataFrame, state_dir: str,
+                        checkpoint: str) -> None:
     """Run the gateway over all request files present now; resumable from ``checkpoint``.
 
-    Ids accepted by this job are kept in the stream's state store, so a
-    retry after a restart is still a duplicate and each batch only looks up
-    its own ids; ids accepted before the job started come from the seen-id
-    table through a stream-static join.
+    Claimed ids live in the stream's state store (seeded once from
+    ``seen_ids_stream``), so a retry after a restart is still a duplicate and
+    each batch only looks up its own ids.  Each micro-batch is written once
+    to ``state_dir/staging`` and labelled from there, so the stateful plan is
+    evaluated once per batch.
     """
-    spark = requests_stream.sparkSession
-    labelled = label_request_stream(check_requests(requests_stream), spark.read.parquet(seen_ids_path))
-    run_until_caught_up(labelled.writeStream.option("checkpointLocation", checkpoint)
-                        .foreachBatch(lambda b, i: write_ingest_outputs(b, i, state_dir)))
+    stream = claim_stream(check_requests(requests_stream), seen_ids_stream)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        staged = batch_folder(f"{state_dir}/staging", batch_id)
+        batch.write.mode("overwrite").parquet(staged)
+        labelled = label_claimed_batch(batch.sparkSession.read.parquet(staged))
+        write_ingest_outputs(labelled, batch_id, state_dir)
+
+    run_until_caught_up(stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+                        .foreachBatch(process))
 
 
 def ingest_outputs(spark: SparkSession, state_dir: str) -> dict:
@@ -117,8 +125,9 @@ def run_archive_stream(topic_stream: DataFrame, out_dir: str, checkpoint: str) -
     """
     decoded = decode_topic(topic_stream, object_flag=True).filter(F.col("is_object")).select(*DECODED_COLUMNS)
     firsts = first_seen(decoded, "id", ["broker_time", "partition", "offset"])
-    run_until_caught_up(firsts.writeStream.option("checkpointLocation", checkpoint)
-                        .foreachBatch(lambda b, i: write_archive_batch(b, i, out_dir)))
+    run_until_caught_up(firsts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+                        .foreachBatch(lambda b, i: write_archive_batch(new_keys(b).select(*DECODED_COLUMNS), i,
+                                                                       out_dir)))
 
 
 # ---------------------------------------------------------------- bronze
