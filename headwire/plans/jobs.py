@@ -19,7 +19,6 @@ from headwire.operators.sentiment import classify, load_classifier
 from headwire.operators.verdicts import claim_stream, label_claimed_batch, label_requests, metrics_of
 from headwire.sources import lake
 from headwire.sources.archive import archive_lines
-from headwire.sources.topic import publish
 from headwire.streaming.first_seen import first_seen, new_keys
 from headwire.streaming.operators import event_watermark, running_counts
 from headwire.streaming.runner import batch_folder, keep_batches, run_until_caught_up, start_console_stream

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from headwire.operators import sentiment
 from headwire.operators.events import decode_topic
-from headwire.operators.quality import silver_rows
 from headwire.plans import jobs
 from headwire.sources.replay import replay
 from headwire.sources.tables import fresh_dir, load, stream_table

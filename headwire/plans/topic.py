@@ -1,7 +1,6 @@
 """Batch queries over the topic as captured in ``topic_messages``."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from headwire.operators import sentiment, topic_stats
 from headwire.operators.events import decode_topic

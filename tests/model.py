@@ -7,7 +7,6 @@ straight from the rules in the operator docstrings.
 import datetime as dt
 import json
 import re
-import unicodedata
 from decimal import Decimal, InvalidOperation
 
 UTC = dt.timezone.utc

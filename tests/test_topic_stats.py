@@ -1,6 +1,5 @@
 """Topic statistics, checked against brute-force Python versions."""
 
-import bisect
 import collections
 import math
 
