@@ -136,3 +136,26 @@ def test_silver_incremental_merge(spark, sf001):
     want.update({i: "topic" for i in first_new if i not in best})
     got = lakehouse.silver_incremental_merge(spark, sf001).collect()
     assert {r.id: r.origin for r in got} == want and len(got) == len(want)
+
+
+def test_silver_merge_rerun_inserts_nothing(spark, sf001, tmp_path):
+    from pyspark.sql import functions as F
+
+    from headwire.operators.events import decode_topic
+    from headwire.plans.jobs import merge_into_silver
+    silver_path, quarantine_path = str(tmp_path / "silver"), str(tmp_path / "quarantine")
+    base = lakehouse.silver(spark, sf001).select(
+        "id", "seq", F.lit(None).cast("int").alias("partition"), F.lit(None).cast("long").alias("offset"),
+        F.lit(None).cast("timestamp").alias("broker_time"), "headline", "source", "timestamp", "event_date",
+        F.lit("bronze").alias("origin"))
+    base.write.partitionBy("event_date").parquet(silver_path)
+    spark.read.parquet(f"{sf001}/bronze_news.parquet").limit(0).select(
+        "seq", F.lit(None).cast("int").alias("partition"), F.lit(None).cast("long").alias("offset"),
+        "id", "headline", "source", "timestamp").write.parquet(quarantine_path)
+    new = decode_topic(spark.read.parquet(f"{sf001}/topic_messages.parquet")).withColumn("seq", F.lit(None).cast("long"))
+    order = ["broker_time", "partition", "offset"]
+    merge_into_silver(new, silver_path, quarantine_path, order)
+    after_one = (spark.read.parquet(silver_path).count(), spark.read.parquet(quarantine_path).count())
+    merge_into_silver(new, silver_path, quarantine_path, order)
+    after_two = (spark.read.parquet(silver_path).count(), spark.read.parquet(quarantine_path).count())
+    assert after_one == after_two and after_one[0] > base.count() and after_one[1] > 0
