@@ -1,4 +1,4 @@
-"""Numbering rows in a total order without pulling them into one task.
+"""Numbering rows and running maxima in a total order without pulling them into one task.
 
 ``row_number()`` over an unpartitioned window moves every row to a single
 task.  Here the rows are range-partitioned and sorted by Spark, each
@@ -37,3 +37,26 @@ def top_k(df: DataFrame, order: list[Column], k: int, name: str = "rank") -> Dat
     """The first ``k`` rows in ``order`` numbered 1..k (a distributed top-k, then k rows ranked)."""
     top = df.orderBy(*order).limit(k)
     return top.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
+def prior_max(df: DataFrame, order: list[str], value: str, name: str) -> DataFrame:
+    """Add ``name`` = the largest ``value`` among rows strictly before each row in ``order``.
+
+    ``order`` must be a total order.  Rows are range-partitioned by it, so
+    partitions are balanced even when many rows share one leading value,
+    and checkpointed with their partition index.  Each partition's running
+    maximum comes from a window inside the partition; the maxima of all
+    earlier partitions come from a table with one row per partition (so its
+    broadcast is bounded by the partition count).
+    """
+    parted = materialize(df.repartitionByRange(*[F.col(c) for c in order])
+                         .withColumn("_part", F.spark_partition_id()))
+    part_max = parted.groupBy("_part").agg(F.max(value).alias("_pmax"))
+    earlier = part_max.select(
+        "_part",
+        F.max("_pmax").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)).alias("_before"))
+    inside = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return (parted.withColumn("_inside", F.max(value).over(inside))
+            .join(F.broadcast(earlier), "_part", "left")
+            .withColumn(name, F.greatest("_inside", "_before"))
+            .drop("_part", "_inside", "_before"))

@@ -1,11 +1,11 @@
 """Statistics of the topic: blank headlines, late and redelivered messages, estimates."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headwire.functions import is_blank, utc_date
 from headwire.operators.reports import keyword_order, keyword_counts
-from headwire.operators.ranking import top_k
+from headwire.operators.ranking import prior_max, top_k
 from headwire.sources.tables import materialize
 
 ARRIVAL_ORDER = ["broker_time", "partition", "offset"]
@@ -18,33 +18,17 @@ def blank_headlines(decoded: DataFrame) -> DataFrame:
                                                 (h == "").alias("is_empty"))
 
 
-def late_rows(decoded: DataFrame, delay_seconds: int = 600, bucket_seconds: int = 60) -> DataFrame:
+def late_rows(decoded: DataFrame, delay_seconds: int = 600) -> DataFrame:
     """Messages whose event time is more than ``delay_seconds`` behind the latest event time before them.
 
-    "Before" is arrival order (broker_time, partition, offset).  The running
-    maximum is built in two levels so no task sees the whole topic:
-
-    * messages are cut into broker-time buckets of ``bucket_seconds``; the
-      maximum event time per bucket is a small table (one row per bucket, so
-      bounded by the time span, not the data volume) whose running maximum
-      over earlier buckets is computed and joined back;
-    * inside a bucket, a window ordered by arrival gives the running maximum
-      of earlier messages in the same bucket.
+    "Before" is arrival order (broker_time, partition, offset), a total
+    order; the running maximum of earlier event times is built by
+    ``ranking.prior_max`` over range partitions of that order, so neither a
+    busy minute nor a single hot timestamp lands in one task.
     """
-    micros = bucket_seconds * 1_000_000
-    # The decoded rows feed both the in-bucket window and the per-bucket
-    # maxima; they are checkpointed so the payloads are decoded once.
-    by_bucket = materialize(decoded.select("partition", "offset", "broker_time", "source", "timestamp")
-                            .filter(F.col("timestamp").isNotNull())
-                            .withColumn("_bucket", F.floor(F.unix_micros("broker_time") / F.lit(micros))))
-    bucket_max = by_bucket.groupBy("_bucket").agg(F.max("timestamp").alias("_bmax"))
-    earlier = bucket_max.select(
-        "_bucket",
-        F.max("_bmax").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)).alias("_before"))
-    in_bucket = Window.partitionBy("_bucket").orderBy(*ARRIVAL_ORDER).rowsBetween(Window.unboundedPreceding, -1)
-    scored = (by_bucket.withColumn("_inside", F.max("timestamp").over(in_bucket))
-              .join(earlier, "_bucket", "left")
-              .withColumn("prior_max", F.greatest("_inside", "_before")))
+    timed = decoded.select("partition", "offset", "broker_time", "source", "timestamp") \
+        .filter(F.col("timestamp").isNotNull())
+    scored = prior_max(timed, ARRIVAL_ORDER, "timestamp", "prior_max")
     lateness = (F.unix_micros("prior_max") - F.unix_micros("timestamp")) / F.lit(1_000_000.0)
     return (scored.filter(F.col("prior_max").isNotNull()
                           & (F.col("timestamp") < F.col("prior_max") - F.expr(f"INTERVAL {delay_seconds} SECONDS")))
