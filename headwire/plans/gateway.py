@@ -96,9 +96,15 @@ def seen_ids_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_ingest(spark: SparkSession, tables_dir: str) -> str:
-    """Run the gateway job over the whole request log; returns its state folder."""
+    """Run the gateway job over the whole request log; returns its state folder.
+
+    The job works on its own copy of the seen-id table (``<state>/seen_ids``),
+    which it extends with the ids it accepts.
+    """
     state = fresh_dir(spark, "ingest")
-    jobs.ingest_job(requests(spark, tables_dir), seen(spark, tables_dir), state)
+    seen_path = f"{state}/seen_ids"
+    seen(spark, tables_dir).write.parquet(seen_path)
+    jobs.ingest_job(requests(spark, tables_dir), spark.read.parquet(seen_path), state, seen_path=seen_path)
     return state
 
 

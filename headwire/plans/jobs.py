@@ -34,8 +34,9 @@ def write_ingest_outputs(labelled: DataFrame, batch_id: int, state_dir: str, *,
     ``labelled`` holds the request columns, the canonical event columns,
     ``verdict`` and ``errors``.  Outputs: ``verdicts``, ``rejections``
     (field and code per failing field), ``accepted`` (the new seen ids with
-    their events) and ``topic`` (the published messages).  Counters are
-    sums over ``verdicts``.  Messages are keyless; the topic partition is a
+    their events), ``topic`` (the published messages) and ``metrics`` (one
+    row of this batch's counters; the job's counters are their sums, see
+    ``gateway_counters``).  Messages are keyless; the topic partition is a
     hash of the id and the offset is the request sequence.
     """
     spark = labelled.sparkSession
@@ -44,6 +45,7 @@ def write_ingest_outputs(labelled: DataFrame, batch_id: int, state_dir: str, *,
     labelled.select(*VERDICT_COLUMNS, "errors").write.mode("overwrite").parquet(verdicts_path)
 
     verdicts = spark.read.parquet(verdicts_path)
+    metrics_of(verdicts).write.mode("overwrite").parquet(batch_folder(f"{state_dir}/metrics", batch_id))
     (verdicts.filter(F.col("verdict") == "rejected")
      .select("request_seq", F.explode("errors").alias("e"))
      .select("request_seq", F.col("e.field").alias("field"), F.col("e.code").alias("code"))
@@ -62,10 +64,26 @@ def write_ingest_outputs(labelled: DataFrame, batch_id: int, state_dir: str, *,
     messages.write.mode("overwrite").parquet(batch_folder(f"{state_dir}/topic", batch_id))
 
 
-def ingest_job(requests: DataFrame, seen_ids: DataFrame, state_dir: str) -> None:
-    """The gateway over a whole request table, as one batch."""
+def ingest_job(requests: DataFrame, seen_ids: DataFrame, state_dir: str, *, seen_path: str | None = None) -> None:
+    """The gateway over a whole request table, as one batch.
+
+    With ``seen_path`` (the seen-id table ``seen_ids`` was read from), the
+    accepted ids are appended to it afterwards, so a later run treats them
+    as duplicates; accepted ids are never already there, so the append is
+    the whole upsert.
+    """
     labelled = label_requests(check_requests(requests), seen_ids).withColumnRenamed("_errors", "errors")
     write_ingest_outputs(labelled, 0, state_dir)
+    if seen_path is not None:
+        accepted = requests.sparkSession.read.parquet(f"{state_dir}/accepted")
+        accepted.select("id", "accepted_at").write.mode("append").parquet(seen_path)
+
+
+def gateway_counters(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The job's counters: sums of the per-batch metrics rows."""
+    metrics = spark.read.parquet(f"{state_dir}/metrics")
+    return metrics.agg(*[F.sum(c).cast("long").alias(c) for c in
+                         ("total_requests", "accepted_events", "rejected_events", "duplicate_events")])
 
 
 def start_ingest_stream(requests_stream: DataFrame, seen_ids_stream: DataFrame, state_dir: str,
@@ -98,7 +116,7 @@ def ingest_outputs(spark: SparkSession, state_dir: str) -> dict:
         "rejections": spark.read.parquet(f"{state_dir}/rejections"),
         "accepted": spark.read.parquet(f"{state_dir}/accepted"),
         "topic": spark.read.parquet(f"{state_dir}/topic"),
-        "metrics": metrics_of(verdicts),
+        "metrics": gateway_counters(spark, state_dir),
     }
 
 

@@ -132,3 +132,38 @@ def test_source_rejection_rates(spark, folder):
     got = {r.source: (r.total_requests, r.accepted_events, r.rejected_events, r.duplicate_events) for r in rows}
     assert got == {s: (sum(c.values()), c["accepted"], c["rejected"], c["duplicate"]) for s, c in per.items()}
     assert all(abs(r.rejected_share - r.rejected_events / r.total_requests) < 1e-12 for r in rows)
+
+
+def test_gateway_job_outputs_and_counters(spark, sf001):
+    from headwire.plans import jobs
+    state = gateway.run_ingest(spark, sf001)
+    out = jobs.ingest_outputs(spark, state)
+    m = gateway.ingest_metrics(spark, sf001).first()
+    c = out["metrics"].first()
+    assert (c.total_requests, c.accepted_events, c.rejected_events, c.duplicate_events) == \
+        (m.total_requests, m.accepted_events, m.rejected_events, m.duplicate_events)
+    assert out["rejections"].select("request_seq").distinct().count() == m.rejected_events
+    assert out["topic"].count() == m.accepted_events
+    seen_after = spark.read.parquet(f"{state}/seen_ids")
+    assert seen_after.count() == len(table(sf001, "seen_ids")) + m.accepted_events
+
+
+def test_stream_counters_survive_restarts(spark, sf001):
+    from headwire.plans import jobs
+    from headwire.sources.tables import fresh_dir
+    work = fresh_dir(spark, "counters-test")
+    reqs = spark.read.parquet(f"{sf001}/ingest_requests.parquet")
+    seen_table = spark.read.parquet(f"{sf001}/seen_ids.parquet")
+    seen_table.write.parquet(f"{work}/seen")
+    from pyspark.sql import functions as F
+
+    from headwire.sources.replay import replay
+
+    def restart(_i):
+        jobs.start_ingest_stream(spark.readStream.schema(reqs.schema).parquet(f"{work}/inbox"),
+                                 spark.readStream.schema(seen_table.schema).parquet(f"{work}/seen"),
+                                 f"{work}/state", f"{work}/checkpoint")
+    assert replay(reqs, F.col("request_seq"), f"{work}/inbox", 4, restart) >= 2
+    c = jobs.gateway_counters(spark, f"{work}/state").first()
+    m = gateway.ingest_metrics(spark, sf001).first()
+    assert tuple(c) == tuple(m)
