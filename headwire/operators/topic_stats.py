@@ -35,6 +35,22 @@ def late_rows(decoded: DataFrame, delay_seconds: int = 600) -> DataFrame:
             .select("partition", "offset", "source", "timestamp", lateness.cast("double").alias("lateness_seconds")))
 
 
+def outlet_lateness(decoded: DataFrame, delay_seconds: int = 600) -> DataFrame:
+    """Per outlet: messages, late messages (as in ``late_rows``), their share and the worst lateness.
+
+    Outlets with no late message have zero late messages and a NULL worst
+    lateness; NULL source is one group.
+    """
+    timed = decoded.select("partition", "offset", "broker_time", "source", "timestamp")
+    late = (late_rows(timed, delay_seconds).groupBy("source")
+            .agg(F.count(F.lit(1)).alias("late_messages"), F.max("lateness_seconds").alias("max_lateness_seconds")))
+    totals = timed.groupBy("source").agg(F.count(F.lit(1)).alias("messages"))
+    joined = totals.join(late, totals["source"].eqNullSafe(late["source"]), "left")
+    late_n = F.coalesce(F.col("late_messages"), F.lit(0)).cast("long")
+    return joined.select(totals["source"], "messages", late_n.alias("late_messages"),
+                         (late_n / F.col("messages")).alias("late_share"), "max_lateness_seconds")
+
+
 def redelivered_messages(messages: DataFrame) -> DataFrame:
     """Messages whose payload bytes equal an earlier message's, with the earliest copy.
 

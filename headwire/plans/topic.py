@@ -30,6 +30,11 @@ def late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return topic_stats.late_rows(decoded(spark, tables_dir))
 
 
+def outlet_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per outlet: how many messages arrive more than ten minutes late, and the worst lateness."""
+    return topic_stats.outlet_lateness(decoded(spark, tables_dir))
+
+
 def redelivered_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages whose payload bytes repeat an earlier message."""
     return topic_stats.redelivered_messages(messages(spark, tables_dir))

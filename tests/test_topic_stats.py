@@ -110,3 +110,15 @@ def test_wordlist_sentiment(spark, folder):
     assert got == want, diff(got, want)
     fallback = spark_rows(topic.sentiment_fallback(spark, folder), ["partition", "offset", "sentiment"])
     assert fallback == collections.Counter((p, o, s) for p, o, _, s in want.elements())
+
+
+def test_outlet_lateness(spark, folder):
+    msgs = decoded(folder)
+    late = collections.defaultdict(list)
+    for p, o, s, t, lateness in spark_rows(topic.late_rows(spark, folder),
+                                           ["partition", "offset", "source", "timestamp", "lateness_seconds"]):
+        late[s].append(lateness)
+    totals = collections.Counter(m["s"] for m in msgs)
+    got = {r.source: (r.messages, r.late_messages, r.max_lateness_seconds)
+           for r in topic.outlet_lateness(spark, folder).collect()}
+    assert got == {s: (n, len(late[s]), max(late[s]) if late[s] else None) for s, n in totals.items()}
