@@ -120,12 +120,12 @@ def ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decode_topic(topic).select(F.col("offset").alias("request_seq"), "id", "headline", "source", "timestamp")
 
 
-def ingest_job_resume(spark: SparkSession, tables_dir: str, rounds: int = 3) -> DataFrame:
-    """Run the gateway as a stream over requests arriving in rounds, restarting it after each.
+def ingest_job_resume(spark: SparkSession, tables_dir: str, waves: int = 3) -> DataFrame:
+    """Run the gateway as a stream over requests arriving in waves, restarting it after each.
 
-    Every round appends the next slice of the log (in ``request_seq`` order)
+    Every wave appends the next slice of the log (in ``request_seq`` order)
     to an inbox folder and restarts the stream on the same checkpoint.
-    Returns the verdicts of all requests after the last round.
+    Returns the verdicts of all requests after the last wave.
     """
     work = fresh_dir(spark, "ingest-stream")
     inbox, state, checkpoint = f"{work}/inbox", f"{work}/state", f"{work}/checkpoint"
@@ -134,12 +134,12 @@ def ingest_job_resume(spark: SparkSession, tables_dir: str, rounds: int = 3) ->
     seen_table.write.parquet(seen_path)
     reqs = requests(spark, tables_dir)
 
-    def restart(_round: int) -> None:
+    def restart(_wave: int) -> None:
         stream = spark.readStream.schema(reqs.schema).parquet(inbox)
         seen_stream = spark.readStream.schema(seen_table.schema).parquet(seen_path)
         jobs.start_ingest_stream(stream, seen_stream, state, checkpoint)
 
-    replay(reqs, F.col("request_seq"), inbox, rounds, restart)
+    replay(reqs, F.col("request_seq"), inbox, waves, restart)
     return spark.read.parquet(f"{state}/verdicts").select("request_seq", "id", "verdict")
 
 

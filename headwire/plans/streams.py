@@ -1,8 +1,8 @@
 """Stream jobs over the topic, run until they have read everything present.
 
 ``topic_messages`` is read as a stream of its own files, or, for the
-restart queries, replayed into a topic folder in broker-time rounds with a
-restart of the stream after each round.
+restart queries, replayed into a topic folder in broker-time waves with a
+restart of the stream after each wave.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,10 +23,10 @@ LABELLED = "labelled_headlines"
 EVENT_COLUMNS = ["partition", "offset", "id", "headline", "source", "timestamp"]
 
 
-def _replayed_topic(spark: SparkSession, tables_dir: str, rounds: int, run_round) -> None:
-    """Replay the topic table into a fresh topic folder in ``rounds``; ``run_round(folder)`` after each."""
+def _replayed_topic(spark: SparkSession, tables_dir: str, waves: int, run_wave) -> None:
+    """Replay the topic table into a fresh topic folder in ``waves``; ``run_wave(folder)`` after each."""
     folder = f"{fresh_dir(spark, 'topic')}/messages"
-    replay(load(spark, tables_dir, TOPIC), F.col("timestamp"), folder, rounds, lambda _i: run_round(folder))
+    replay(load(spark, tables_dir, TOPIC), F.col("timestamp"), folder, waves, lambda _i: run_wave(folder))
 
 
 # ---------------------------------------------------------------- bronze
@@ -38,10 +38,10 @@ def bronze_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{work}/bronze").select(*EVENT_COLUMNS)
 
 
-def bronze_job_resume(spark: SparkSession, tables_dir: str, rounds: int = 3) -> DataFrame:
-    """Bronze landing stopped and restarted on its checkpoint after each arrival round."""
+def bronze_job_resume(spark: SparkSession, tables_dir: str, waves: int = 3) -> DataFrame:
+    """Bronze landing stopped and restarted on its checkpoint after each arrival wave."""
     work = fresh_dir(spark, "bronze-resume")
-    _replayed_topic(spark, tables_dir, rounds, lambda folder: jobs.run_bronze_stream(
+    _replayed_topic(spark, tables_dir, waves, lambda folder: jobs.run_bronze_stream(
         read_topic_stream(spark, folder), f"{work}/bronze", f"{work}/checkpoint"))
     return spark.read.parquet(f"{work}/bronze").select(*EVENT_COLUMNS)
 
@@ -76,10 +76,10 @@ def archive_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _archive_result(spark, work)
 
 
-def archive_job_resume(spark: SparkSession, tables_dir: str, rounds: int = 3) -> DataFrame:
-    """The archiver stopped and restarted from its checkpoint and id state after each round."""
+def archive_job_resume(spark: SparkSession, tables_dir: str, waves: int = 3) -> DataFrame:
+    """The archiver stopped and restarted from its checkpoint and id state after each wave."""
     work = fresh_dir(spark, "archive-resume")
-    _replayed_topic(spark, tables_dir, rounds, lambda folder: jobs.run_archive_stream(
+    _replayed_topic(spark, tables_dir, waves, lambda folder: jobs.run_archive_stream(
         read_topic_stream(spark, folder), work, f"{work}/checkpoint"))
     return _archive_result(spark, work)
 
@@ -110,10 +110,10 @@ def running_sentiment_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest_per_key(spark, f"{work}/out", ["source", "sentiment"])
 
 
-def sentiment_counts_resume(spark: SparkSession, tables_dir: str, rounds: int = 3) -> DataFrame:
-    """Running sentiment counts restarted from their checkpoint after each arrival round."""
+def sentiment_counts_resume(spark: SparkSession, tables_dir: str, waves: int = 3) -> DataFrame:
+    """Running sentiment counts restarted from their checkpoint after each arrival wave."""
     work = fresh_dir(spark, "sentiment-resume")
-    _replayed_topic(spark, tables_dir, rounds, lambda folder: _run_counts(
+    _replayed_topic(spark, tables_dir, waves, lambda folder: _run_counts(
         spark, _labelled_stream(read_topic_stream(spark, folder)), ["source", "sentiment"],
         f"{work}/out", f"{work}/checkpoint"))
     return latest_per_key(spark, f"{work}/out", ["source", "sentiment"])
@@ -156,10 +156,10 @@ def windowed_sentiment_counts(spark: SparkSession, tables_dir: str) -> DataFrame
     return _windowed(spark, tables_dir, "sentiment-windows", keys=["sentiment"], labelled=True)
 
 
-def windowed_counts_multi_batch(spark: SparkSession, tables_dir: str, rounds: int = 8) -> DataFrame:
-    """Window counts over a topic arriving in many rounds; rows behind the watermark are dropped."""
-    work = fresh_dir(spark, "windows-rounds")
-    _replayed_topic(spark, tables_dir, rounds, lambda folder: _run_windows(
+def windowed_counts_multi_batch(spark: SparkSession, tables_dir: str, waves: int = 8) -> DataFrame:
+    """Window counts over a topic arriving in many waves; rows behind the watermark are dropped."""
+    work = fresh_dir(spark, "windows-waves")
+    _replayed_topic(spark, tables_dir, waves, lambda folder: _run_windows(
         spark, decode_topic(read_topic_stream(spark, folder)), f"{work}/out", f"{work}/checkpoint"))
     return latest_per_key(spark, f"{work}/out", ["window_start", "window_end"])
 
@@ -179,10 +179,10 @@ def stream_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{work}/out").select("id", "partition", "offset", "headline", "source", "timestamp")
 
 
-def stream_dedup_horizon(spark: SparkSession, tables_dir: str, rounds: int = 4) -> DataFrame:
-    """Dedup by id within a 10-minute event-time horizon over a topic arriving in rounds."""
+def stream_dedup_horizon(spark: SparkSession, tables_dir: str, waves: int = 4) -> DataFrame:
+    """Dedup by id within a 10-minute event-time horizon over a topic arriving in waves."""
     work = fresh_dir(spark, "dedup-horizon")
-    _replayed_topic(spark, tables_dir, rounds, lambda folder: _run_dedup(
+    _replayed_topic(spark, tables_dir, waves, lambda folder: _run_dedup(
         dedup_horizon(decode_topic(read_topic_stream(spark, folder)).select(*EVENT_COLUMNS)),
         f"{work}/out", f"{work}/checkpoint"))
     return spark.read.parquet(f"{work}/out").select("id", "partition", "offset", "headline", "source", "timestamp")

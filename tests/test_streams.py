@@ -79,9 +79,9 @@ def test_window_counts(spark, folder, decoded):
     by_lbl = collections.Counter((m["t"] // FIVE_MIN * FIVE_MIN, model.wordlist(m["h"])[1]) for m in timed)
     got = spark_rows(streams.windowed_sentiment_counts(spark, folder), ["window_start", "sentiment", "count"])
     assert got == collections.Counter((w, s, n) for (w, s), n in by_lbl.items())
-    rounds = dict(((w, n) for w, _, n in spark_rows(
+    waves = dict(((w, n) for w, _, n in spark_rows(
         streams.windowed_counts_multi_batch(spark, folder), ["window_start", "window_end", "count"])))
-    assert all(n <= tumbling[w] for w, n in rounds.items())
+    assert all(n <= tumbling[w] for w, n in waves.items())
 
 
 def test_stream_dedup(spark, folder, decoded):
