@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from headwire.functions import event_from_members, is_blank, is_object, lenient_members
+from headwire.functions import encode_event, event_from_members, is_blank, is_object, lenient_members
 from headwire.operators.fence import fence
 
 DECODED_COLUMNS = ["partition", "offset", "broker_time", "id", "headline", "source", "timestamp"]
@@ -33,3 +33,16 @@ def decode_archive(lines: DataFrame) -> DataFrame:
     parsed = (lines.filter(~is_blank(F.col("line")))
               .select(F.col("line_no"), lenient_members(F.col("line")).alias("_m")))
     return fence(parsed.select("line_no", *event_from_members(F.col("_m"))))
+
+
+def encode_events(events: DataFrame) -> DataFrame:
+    """Keyless topic messages for events: ``key`` NULL and ``value`` the event's UTF-8 JSON.
+
+    Other columns of ``events`` are kept, so callers can carry coordinates
+    such as a request sequence alongside the payload.
+    """
+    tz = events.sparkSession.conf.get("spark.sql.session.timeZone")
+    return events.select(
+        "*",
+        F.lit(None).cast("binary").alias("key"),
+        encode_event(F.col("id"), F.col("headline"), F.col("source"), F.col("timestamp"), tz).alias("value"))

@@ -10,9 +10,8 @@ or a replayed batch neither loses nor repeats output.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headwire.functions import encode_event
 from headwire.operators.contract import check_requests
-from headwire.operators.events import DECODED_COLUMNS, decode_topic
+from headwire.operators.events import DECODED_COLUMNS, decode_topic, encode_events
 from headwire.operators.quality import filter_invalid, silver_rows
 from headwire.operators.reports import preview, report_table
 from headwire.operators.sentiment import classify, load_classifier
@@ -40,7 +39,6 @@ def write_ingest_outputs(labelled: DataFrame, batch_id: int, state_dir: str, *,
     hash of the id and the offset is the request sequence.
     """
     spark = labelled.sparkSession
-    tz = spark.conf.get("spark.sql.session.timeZone")
     verdicts_path = batch_folder(f"{state_dir}/verdicts", batch_id)
     labelled.select(*VERDICT_COLUMNS, "errors").write.mode("overwrite").parquet(verdicts_path)
 
@@ -53,9 +51,8 @@ def write_ingest_outputs(labelled: DataFrame, batch_id: int, state_dir: str, *,
     accepted = verdicts.filter(F.col("verdict") == "accepted")
     (accepted.select("id", F.col("received_at").alias("accepted_at"), "request_seq", "headline", "source", "timestamp")
      .write.mode("overwrite").parquet(batch_folder(f"{state_dir}/accepted", batch_id)))
-    messages = accepted.select(
-        F.lit(None).cast("binary").alias("key"),
-        encode_event(F.col("id"), F.col("headline"), F.col("source"), F.col("timestamp"), tz).alias("value"),
+    messages = encode_events(accepted).select(
+        "key", "value",
         F.lit("headline_events").alias("topic"),
         F.pmod(F.xxhash64("id"), F.lit(topic_partitions)).cast("int").alias("partition"),
         F.col("request_seq").alias("offset"),
