@@ -1,5 +1,4 @@
 import os
-import shutil
 import tempfile
 
 import pytest
@@ -12,18 +11,17 @@ def tables_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    work = tempfile.mkdtemp(prefix="headwire-tests-")
     session = (SparkSession.builder.master("local[8]").appName("headwire-tests")
                .config("spark.ui.enabled", "false")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.driver.memory", "8g")
-               .config("spark.checkpoint.dir", f"{work}/checkpoints")
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
+    if not session.sparkContext.getConf().get("spark.checkpoint.dir"):
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="headwire-tests-"))
     yield session
     session.stop()
-    shutil.rmtree(work, ignore_errors=True)
 
 
 @pytest.fixture(scope="session")
