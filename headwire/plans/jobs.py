@@ -149,10 +149,11 @@ def run_archive_stream(topic_stream: DataFrame, out_dir: str, checkpoint: str) -
 BRONZE_COLUMNS = ["partition", "offset", "broker_time", "id", "headline", "source", "timestamp"]
 
 
-def run_bronze_stream(topic_stream: DataFrame, bronze_path: str, checkpoint: str) -> None:
+def run_bronze_stream(topic_stream: DataFrame, bronze_path: str, checkpoint: str, *,
+                      fmt: str = lake.DEFAULT_FORMAT) -> None:
     """Land every topic message, valid or not, in bronze; resumable, exactly once per message."""
     decoded = decode_topic(topic_stream).select(*BRONZE_COLUMNS)
-    query = lake.start_bronze(decoded, bronze_path, checkpoint)
+    query = lake.start_bronze(decoded, bronze_path, checkpoint, fmt=fmt)
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(f"bronze stream failed: {query.exception()}")
@@ -161,14 +162,14 @@ def run_bronze_stream(topic_stream: DataFrame, bronze_path: str, checkpoint: str
 # ---------------------------------------------------------------- silver
 
 def silver_job(bronze: DataFrame, silver_path: str, quarantine_path: str, *, order: list[str] | None = None,
-               mode: str = "overwrite") -> None:
+               mode: str = "overwrite", fmt: str = lake.DEFAULT_FORMAT) -> None:
     """Split bronze into silver (first valid row per id, by ``event_date``) and quarantine.
 
     With the default ``overwrite`` a rerun on the same bronze leaves both
     tables as after one run.
     """
-    lake.write_quarantine(filter_invalid(bronze), quarantine_path, mode=mode)
-    lake.write_silver(silver_rows(bronze, order), silver_path, mode=mode)
+    lake.write_quarantine(filter_invalid(bronze), quarantine_path, mode=mode, fmt=fmt)
+    lake.write_silver(silver_rows(bronze, order), silver_path, mode=mode, fmt=fmt)
 
 
 def merge_into_silver(new_events: DataFrame, silver_path: str, quarantine_path: str, order: list[str]) -> None:
