@@ -55,3 +55,22 @@ def test_split_is_exact_and_dedup_is_idempotent(spark, rows):
     assert sorted(map(tuple, once.collect()), key=repr) == sorted(map(tuple, twice.collect()), key=repr)
     ids = [r.id for r in once.collect()]
     assert len(ids) == len(set(ids))
+
+
+def test_results_do_not_depend_on_partitioning(spark, odd):
+    from headwire.plans import archive_reports, topic
+    from tests.helpers import spark_rows
+    queries = [(archive_reports.events_per_source, ["source", "count", "rank"]),
+               (topic.late_rows, ["partition", "offset", "source", "timestamp", "lateness_seconds"]),
+               (archive_reports.report_job, ["report", "rank", "item", "count"])]
+    before = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.enabled")}
+    results = []
+    try:
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        for n in ("1", "3", "13"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            results.append([spark_rows(q(spark, odd), cols) for q, cols in queries])
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert results[0] == results[1] == results[2]
