@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headwire.operators import sentiment
-from headwire.operators.events import decode_topic
+from headwire.operators.events import decode_archive, decode_topic
 from headwire.plans import jobs
 from headwire.sources.replay import replay
 from headwire.sources.tables import fresh_dir, load, stream_table
@@ -58,15 +58,20 @@ def topic_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -------------------------------------------------------------- archiver
 
+ARCHIVE_COLUMNS = ["id", "partition", "offset", "headline", "source", "timestamp"]
+
+
 def _archive_result(spark: SparkSession, out: str) -> DataFrame:
-    """Archived events read back from the JSON lines, with their message coordinates."""
-    from headwire.operators.events import decode_archive
+    """Archived events read back from the JSON lines, with the coordinates of their messages.
+
+    Each id is archived once, so the lines and the id index match one to
+    one (NULL ids compare equal).
+    """
     lines = spark.read.text(f"{out}/archive").select(F.lit(0).cast("long").alias("line_no"),
                                                     F.col("value").alias("line"))
     events = decode_archive(lines).drop("line_no")
     index = spark.read.parquet(f"{out}/index").select(F.col("id").alias("_id"), "partition", "offset")
-    return (events.join(index, events["id"].eqNullSafe(index["_id"]))
-            .select(*EVENT_COLUMNS[2:3], "partition", "offset", *EVENT_COLUMNS[3:]))
+    return events.join(index, events["id"].eqNullSafe(index["_id"])).select(*ARCHIVE_COLUMNS)
 
 
 def archive_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -176,7 +181,7 @@ def stream_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = fresh_dir(spark, "dedup")
     decoded = decode_topic(stream_table(spark, tables_dir, TOPIC)).select(*EVENT_COLUMNS)
     _run_dedup(dedup_stream(decoded), f"{work}/out", f"{work}/checkpoint")
-    return spark.read.parquet(f"{work}/out").select("id", "partition", "offset", "headline", "source", "timestamp")
+    return spark.read.parquet(f"{work}/out").select(*ARCHIVE_COLUMNS)
 
 
 def stream_dedup_horizon(spark: SparkSession, tables_dir: str, waves: int = 4) -> DataFrame:
@@ -185,7 +190,7 @@ def stream_dedup_horizon(spark: SparkSession, tables_dir: str, waves: int = 4) -
     _replayed_topic(spark, tables_dir, waves, lambda folder: _run_dedup(
         dedup_horizon(decode_topic(read_topic_stream(spark, folder)).select(*EVENT_COLUMNS)),
         f"{work}/out", f"{work}/checkpoint"))
-    return spark.read.parquet(f"{work}/out").select("id", "partition", "offset", "headline", "source", "timestamp")
+    return spark.read.parquet(f"{work}/out").select(*ARCHIVE_COLUMNS)
 
 
 # -------------------------------------------------------- live sentiment
