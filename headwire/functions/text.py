@@ -20,3 +20,16 @@ def tokenize(text: Column) -> Column:
     punctuation and other white space stay inside tokens.  NULL gives NULL.
     """
     return F.split(F.lower(text), " ", -1)
+
+
+# A headline's leading ticker: optional leading U+0020 spaces, an optional
+# wire prefix ("WATCH:", "BREAKING:", "Exclusive:" with following spaces, or
+# "UPDATE 2-", in any case), then 1 to 6 capital ASCII letters ending at a
+# space, colon or the end.
+_TICKER = r"^ *(?:(?i:watch|breaking|exclusive): *|(?i:update) [0-9]+-)?([A-Z]{1,6})(?:[ :]|$)"
+
+
+def leading_ticker(headline: Column) -> Column:
+    """The ticker a headline opens with, or NULL when it opens with anything else."""
+    t = F.regexp_extract(headline, _TICKER, 1)
+    return F.when(t != "", t)

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from headwire.functions import tokenize
+from headwire.functions import leading_ticker, tokenize
 
 # The word-list scorer: +1 for each token equal to a positive word, -1 for
 # each token equal to a negative word; tokens must match exactly.
@@ -71,6 +71,22 @@ def sentiment_share(labelled: DataFrame) -> DataFrame:
             .withColumn("net_tone", F.col("positive_share") - F.col("negative_share")))
 
 
+def ticker_tone(labelled: DataFrame) -> DataFrame:
+    """Per leading ticker: mentions, positive and negative labels, and net tone (share difference).
+
+    Headlines that open with no ticker are left out.  Counts are combined
+    map-side, so a ticker carrying a large share of all headlines does not
+    pile up in one task.
+    """
+    rows = F.count(F.lit(1))
+    pos = F.count_if(F.col("sentiment") == "positive")
+    neg = F.count_if(F.col("sentiment") == "negative")
+    return (labelled.select(leading_ticker(F.col("headline")).alias("ticker"), "sentiment")
+            .filter(F.col("ticker").isNotNull())
+            .groupBy("ticker").agg(rows.alias("mentions"), pos.alias("positive"), neg.alias("negative"))
+            .withColumn("net_tone", (F.col("positive") - F.col("negative")) / F.col("mentions")))
+
+
 def label_agreement(rated: DataFrame, predicted: Column) -> DataFrame:
     """Confusion counts ``label, predicted, items`` of rater labels against a scorer."""
     return (rated.select(F.col("sentiment").alias("label"), predicted.alias("predicted"))

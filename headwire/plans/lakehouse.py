@@ -125,6 +125,11 @@ def source_sentiment_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sentiment.sentiment_share(labelled_silver(spark, tables_dir))
 
 
+def ticker_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word-list tone per leading ticker over silver: which tickers get the most bullish or bearish coverage."""
+    return sentiment.ticker_tone(labelled_silver(spark, tables_dir))
+
+
 def top_keywords_by_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten most frequent keywords within each word-list label over silver."""
     return reports.top_keywords_per(labelled_silver(spark, tables_dir), "sentiment", 10)

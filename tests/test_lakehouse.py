@@ -3,6 +3,7 @@
 import collections
 
 import pytest
+from pyspark.sql import functions as F
 
 from headwire.plans import lakehouse
 from tests import model
@@ -159,3 +160,30 @@ def test_silver_merge_rerun_inserts_nothing(spark, sf001, tmp_path):
     merge_into_silver(new, silver_path, quarantine_path, order)
     after_two = (spark.read.parquet(silver_path).count(), spark.read.parquet(quarantine_path).count())
     assert after_one == after_two and after_one[0] > base.count() and after_one[1] > 0
+
+
+TICKER = __import__("re").compile(r"^ *(?:(?i:watch|breaking|exclusive): *|(?i:update) [0-9]+-)?([A-Z]{1,6})(?:[ :]|$)")
+
+
+def test_ticker_sentiment(spark, folder):
+    best = model_silver(bronze_rows(folder))
+    per = collections.defaultdict(collections.Counter)
+    for r in best.values():
+        m = TICKER.match(r[2])
+        if m:
+            per[m.group(1)][model.wordlist(r[2])[1]] += 1
+    got = {r.ticker: (r.mentions, r.positive, r.negative) for r in lakehouse.ticker_sentiment(spark, folder).collect()}
+    assert got == {t: (sum(c.values()), c["positive"], c["negative"]) for t, c in per.items()}
+    assert len(got) > 10
+
+
+def test_leading_ticker_forms(spark):
+    from headwire.functions import leading_ticker
+    # Made-up headlines in the wire's usual shapes.
+    cases = {"WATCH: HZZFL slumps on margin squeeze": "HZZFL", "UPDATE 2-EMCA moves listing": "EMCA",
+             "Exclusive: ZN completes office relocation": "ZN", "  BL holds investor day ": "BL",
+             "breaking: AK raises guidance": "AK", "İstanbul Gida moves listing": None, "": None,
+             "HZZFL REPORTS STRONG GROWTH": "HZZFL", "Café Nová signs deal": None}
+    df = spark.createDataFrame([(k,) for k in cases], "h string")
+    got = {r.h: r.t for r in df.select("h", leading_ticker(F.col("h")).alias("t")).collect()}
+    assert got == cases
