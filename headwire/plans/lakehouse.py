@@ -285,3 +285,14 @@ SELECT sentiment, CAST(rank AS INTEGER) AS rank, keyword, CAST(count AS BIGINT)
   SELECT *, row_number() OVER (PARTITION BY sentiment ORDER BY count DESC, keyword) AS rank FROM counts)
 WHERE rank <= 10
 """
+
+TICKER_SENTIMENT_SQL = f"""
+WITH tagged AS (
+  SELECT regexp_extract(headline, '^ *(?:(?i:watch|breaking|exclusive): *|(?i:update) [0-9]+-)?([A-Z]{{1,6}})(?:[ :]|$)', 1)
+           AS ticker, sentiment
+  FROM ({_LABELLED_SILVER_SQL}))
+SELECT ticker, CAST(count(*) AS BIGINT) AS mentions, CAST(count_if(sentiment = 'positive') AS BIGINT) AS positive,
+       CAST(count_if(sentiment = 'negative') AS BIGINT) AS negative,
+       (count_if(sentiment = 'positive') - count_if(sentiment = 'negative')) / count(*) AS net_tone
+FROM tagged WHERE ticker <> '' GROUP BY ticker
+"""
