@@ -65,4 +65,4 @@ def keyword_counts_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The batch report job: outlets, hours, repeated ids and top keywords in one frame."""
-    return run_report_job(archive_events(spark, tables_dir), fresh_dir(spark, "report-scan"))
+    return run_report_job(archive_events(spark, tables_dir), f"{fresh_dir(spark, 'report')}/scan")

@@ -82,8 +82,8 @@ def merge_seen_ids(requests_df: DataFrame, seen_path: str) -> None:
     """
     spark = requests_df.sparkSession
     new_rows = verdicts.new_seen_rows(requests_df, spark.read.parquet(seen_path))
-    staged = fresh_dir(spark, "seen-merge")
-    new_rows.write.mode("overwrite").parquet(staged)
+    staged = f"{fresh_dir(spark, 'seen-merge')}/new"
+    new_rows.write.parquet(staged)
     spark.read.parquet(staged).write.mode("append").parquet(seen_path)
 
 

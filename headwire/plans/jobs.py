@@ -18,6 +18,7 @@ from headwire.operators.sentiment import classify, load_classifier
 from headwire.operators.verdicts import claim_stream, label_claimed_batch, label_requests, metrics_of
 from headwire.sources import lake
 from headwire.sources.archive import archive_lines
+from headwire.sources.tables import fresh_dir
 from headwire.streaming.first_seen import first_seen, new_keys
 from headwire.streaming.operators import event_watermark, running_counts
 from headwire.streaming.runner import batch_folder, keep_batches, run_until_caught_up, start_console_stream
@@ -185,8 +186,9 @@ def merge_into_silver(new_events: DataFrame, silver_path: str, quarantine_path:
     existing = spark.read.parquet(silver_path).select(F.col("id").alias("_id"))
     candidates = silver_rows(new_events, order)
     inserts = candidates.join(existing, candidates["id"].eqNullSafe(existing["_id"]), "left_anti")
-    staged = f"{silver_path.rstrip('/')}_staged_insert"
-    inserts.withColumn("origin", F.lit("topic")).write.mode("overwrite").parquet(staged)
+    staging = fresh_dir(spark, "silver-merge-staging")
+    staged = f"{staging}/silver"
+    inserts.withColumn("origin", F.lit("topic")).write.parquet(staged)
     current = spark.read.parquet(silver_path)
     staged_rows = spark.read.parquet(staged)
     staged_rows.select(*[F.col(c) if c in staged_rows.columns else F.lit(None).cast(current.schema[c].dataType).alias(c)
@@ -197,8 +199,8 @@ def merge_into_silver(new_events: DataFrame, silver_path: str, quarantine_path:
     bad = filter_invalid(new_events)
     fresh = bad.join(quarantined, bad["partition"].eqNullSafe(quarantined["_p"]) & bad["offset"].eqNullSafe(quarantined["_o"]),
                      "left_anti")
-    staged_bad = f"{quarantine_path.rstrip('/')}_staged_insert"
-    fresh.write.mode("overwrite").parquet(staged_bad)
+    staged_bad = f"{staging}/quarantine"
+    fresh.write.parquet(staged_bad)
     current_q = spark.read.parquet(quarantine_path)
     spark.read.parquet(staged_bad).select(*current_q.columns).write.mode("append").parquet(quarantine_path)
 
@@ -229,8 +231,9 @@ def report_job(events: DataFrame, work_path: str, *, show: bool = True, k: int =
     """The four archive reports in one frame; the decoded archive is written once and reused.
 
     With ``show`` the first 20 archived rows are printed untruncated.
+    ``work_path`` must not exist yet; the decoded archive is written there.
     """
-    events.write.mode("overwrite").parquet(work_path)
+    events.write.parquet(work_path)
     scanned = events.sparkSession.read.parquet(work_path)
     if show:
         preview(scanned, ["line_no"]).show(20, truncate=False)
