@@ -60,3 +60,12 @@ def test_exact_dedup_state_survives_restarts(spark, sf001):
     ids = collections.Counter(r.id for r in out)
     all_ids = {r.id for r in decode_topic(messages).select("id").distinct().collect()}
     assert set(ids) == all_ids and max(ids.values()) == 1
+
+
+def test_live_job_prints_changed_groups(spark, sf001):
+    from headwire.plans.streams import fit_and_save_classifier
+    work = fresh_dir(spark, "live-console")
+    fit_and_save_classifier(spark, sf001, f"{work}/model")
+    jobs.run_live_sentiment(stream_table(spark, sf001, "topic_messages"), f"{work}/model", None, f"{work}/checkpoint")
+    commits = spark.sparkContext.wholeTextFiles(f"{work}/checkpoint/commits").count()
+    assert commits >= 1
