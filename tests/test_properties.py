@@ -74,3 +74,44 @@ def test_results_do_not_depend_on_partitioning(spark, odd):
         for k, v in before.items():
             spark.conf.set(k, v)
     assert results[0] == results[1] == results[2]
+
+
+# Made-up member values covering each JSON type and each accepted or rejected spelling.
+member_values = st.one_of(
+    st.none(), st.booleans(), st.integers(-10**14, 10**14), st.just([1]), st.just({"k": 1}),
+    st.sampled_from(["", " ", "\t ", "x", "ALFA rallies", "abc", "2024", "1705507751", "1705507751292",
+                     "2024-01-01T10:00:00Z", "2024-01-01T10:00:00.5-05:00", "2024-02-30T00:00:00Z",
+                     "2024-01-01 10:00:00", "aaaaaaaa-0000-4000-8000-000000000001",
+                     "AAAAAAAA-0000-4000-8000-000000000001", "{aaaaaaaa-0000-4000-8000-000000000001}",
+                     "urn:uuid:aaaaaaaa-0000-4000-8000-000000000001", "aaaaaaaa000040008000000000000001",
+                     "aaaaaaaa_0000_4000_8000_000000000001"]))
+bodies = st.tuples(
+    st.dictionaries(st.sampled_from(["id", "headline", "source", "timestamp", "extra"]), member_values),
+    st.sampled_from(["plain", "repeat", "cut", "array"]))
+
+
+def _render(members, shape):
+    import json
+    text = json.dumps(members)
+    if shape == "repeat" and members:
+        key = next(iter(members))
+        text = text[:-1] + f', "{key}": "again"}}'
+    elif shape == "cut":
+        text = text[: len(text) // 2]
+    elif shape == "array":
+        text = f"[{text}]"
+    return text
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(rows=st.lists(bodies, min_size=1, max_size=60))
+def test_contract_matches_model_on_generated_bodies(spark, rows):
+    from headwire.operators.contract import rejection_details, validate_contract
+    from tests import model
+    texts = [_render(m, shape) for m, shape in rows]
+    df = spark.createDataFrame([(i, EPOCH, t) for i, t in enumerate(texts)],
+                               "request_seq long, received_at timestamp, body string")
+    got_valid = {r.request_seq: r.valid for r in validate_contract(df).collect()}
+    assert got_valid == {i: not model.errors(t) for i, t in enumerate(texts)}
+    got = sorted((r.request_seq, r.field, r.code) for r in rejection_details(df).collect())
+    assert got == sorted((i, f, c) for i, t in enumerate(texts) for f, c in model.errors(t))
