@@ -57,26 +57,23 @@ def parse_time(text: str):
     return None
 
 
-def _pairs(pairs):
-    d = {}
-    for k, v in pairs:
-        d[k] = v
-    d["__dup__"] = len(pairs) != len({k for k, _ in pairs})
-    return d
-
-
 def load_object(text):
-    """(dict or None, repeated-member flag)."""
+    """(dict or None, repeated-member flag of the outermost object)."""
     if text is None:
         return None, False
+    repeats = []
+
+    def pairs(items):
+        repeats.append(len(items) != len({k for k, _ in items}))
+        return dict(items)
+
     try:
-        o = json.loads(text, object_pairs_hook=_pairs)
+        o = json.loads(text, object_pairs_hook=pairs)
     except (ValueError, RecursionError):
         return None, False
     if not isinstance(o, dict):
         return None, False
-    dup = o.pop("__dup__")
-    return o, dup
+    return o, repeats[-1]
 
 
 def as_text(v):

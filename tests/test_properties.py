@@ -92,10 +92,10 @@ bodies = st.tuples(
 
 def _render(members, shape):
     import json
-    text = json.dumps(members)
+    text = json.dumps(members, separators=(",", ":"))
     if shape == "repeat" and members:
         key = next(iter(members))
-        text = text[:-1] + f', "{key}": "again"}}'
+        text = text[:-1] + f',"{key}":"again"}}'
     elif shape == "cut":
         text = text[: len(text) // 2]
     elif shape == "array":
@@ -115,3 +115,20 @@ def test_contract_matches_model_on_generated_bodies(spark, rows):
     assert got_valid == {i: not model.errors(t) for i, t in enumerate(texts)}
     got = sorted((r.request_seq, r.field, r.code) for r in rejection_details(df).collect())
     assert got == sorted((i, f, c) for i, t in enumerate(texts) for f, c in model.errors(t))
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(rows=st.lists(bodies, min_size=1, max_size=60))
+def test_lenient_decode_matches_model_on_generated_payloads(spark, rows):
+    from tests import model
+    from tests.helpers import micros
+    texts = [_render(m, shape) for m, shape in rows]
+    msgs = spark.createDataFrame([(0, i, EPOCH, t.encode()) for i, t in enumerate(texts)],
+                                 "partition int, offset long, timestamp timestamp, value binary")
+    got = sorted(tuple(r) for r in decode_topic(msgs).select(
+        "offset", "id", "headline", "source", F.unix_micros("timestamp")).collect())
+    want = []
+    for i, t in enumerate(texts):
+        d = model.decode(t)
+        want.append((i, d[0], d[1], d[2], micros(d[3])))
+    assert got == sorted(want)
