@@ -3,7 +3,6 @@
 import datetime as dt
 import json
 
-from pyspark.sql import functions as F
 
 from headwire.operators.contract import check_requests
 from headwire.operators.events import decode_topic
@@ -61,8 +60,8 @@ CASES = [
 def test_gateway_and_silver_rules_differ(spark):
     at = dt.datetime(2024, 1, 1, 12, tzinfo=UTC)
     reqs = spark.createDataFrame([(s, at, b) for s, b, _, _ in CASES], "request_seq long, received_at timestamp, body string")
-    verdicts = {r.request_seq: r.verdict for r in label_requests(check_requests(reqs), reqs.limit(0).select(
-        F.lit(None).cast("string").alias("id"))).collect()}
+    no_seen_ids = spark.createDataFrame([], "id string")
+    verdicts = {r.request_seq: r.verdict for r in label_requests(check_requests(reqs), no_seen_ids).collect()}
     assert verdicts == {s: v for s, _, v, _ in CASES}
 
     msgs = spark.createDataFrame([(0, s, at, b.encode()) for s, b, _, _ in CASES],
