@@ -1,6 +1,5 @@
 """Reading the feed's tables and choosing where jobs keep their own files."""
 
-import os
 import tempfile
 import uuid
 
@@ -46,10 +45,7 @@ def work_root(spark: SparkSession) -> str:
 
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder under ``work_root`` for one run of one job."""
-    path = f"{work_root(spark)}/headwire/{label}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    return f"{work_root(spark)}/headwire/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:
