@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headwire.llm import chat, decontamination, html_text, license_scan, mixing, near_duplicates, quality_classifier, quality_rules, urls
+from headwire.llm import chat, decontamination, html_text, language_model, license_scan, mixing, near_duplicates, quality_classifier, quality_rules, urls
 from headwire.llm.text import bucket
 from headwire.sources.tables import load
 
@@ -61,3 +61,10 @@ def license_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 def chat_perspectives(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each conversation as a training text for every participant."""
     return chat.perspectives(load(spark, tables_dir, "conversations"))
+
+
+def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document's text is under a bigram model of six sevenths of the documents."""
+    held_out = F.coalesce(bucket(F.col("doc_id"), 7) == 2, F.lit(False))
+    scores = language_model.text_scores(load(spark, tables_dir, "documents"), ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
