@@ -32,6 +32,9 @@ NOTICES = {
     "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0": "mpl-2.0",
 }
 
+#: Templates of up to so many characters are sent to every task; larger ones are joined by a shuffle.
+SMALL_CHARS = 1_000_000
+
 #: How far apart diagonals may be to be merged.
 DRIFT = 3
 
@@ -48,12 +51,12 @@ def _pairs(tokens):
     return F.transform(F.slice(tokens, 1, F.greatest(F.size(tokens) - 1, F.lit(0))), lambda w, i: F.xxhash64(w, F.get(tokens, i + 1)))
 
 
-def license_spans(docs: DataFrame, templates: DataFrame, *, percent: int = 80) -> DataFrame:
+def license_spans(docs: DataFrame, templates: DataFrame, *, small: bool, percent: int = 80) -> DataFrame:
     """Places in texts that have ``percent`` of a template's word pairs (phrases: all): ``text_key`` and ``spans``."""
     found = docs.select(F.xxhash64("text").alias("text_key"), let(words(lower_ascii(F.col("text")), PLAIN_WORD), _pairs).alias("pairs"))
     found = found.select("text_key", F.posexplode("pairs").alias("at", "pair"))
     known = templates.select("template", "exact", F.size("template_words").alias("size"), F.posexplode(_pairs(F.col("template_words"))).alias("of", "pair"))
-    hits = found.join(known, "pair").select("text_key", "template", "exact", "size", "at", "of", (F.col("at") - F.col("of")).alias("diagonal")).distinct()
+    hits = found.join(F.broadcast(known) if small else known, "pair").select("text_key", "template", "exact", "size", "at", "of", (F.col("at") - F.col("of")).alias("diagonal")).distinct()
     diagonals = hits.groupBy("text_key", "template", "exact", "size", "diagonal").agg(F.count("*").alias("votes"), F.min("at").alias("first"), F.max("at").alias("last"))
     along = Window.partitionBy("text_key", "template").orderBy("diagonal", "first")
     apart = F.col("exact") | (F.col("diagonal") - F.lag("diagonal").over(along) > DRIFT)
@@ -79,7 +82,8 @@ def license_labels(docs: DataFrame, *, phrases: dict[str, str] = PHRASES, notice
     repeated; an empty table gives an empty result; other columns aren't used.
     """
     templates = _templates(docs.sparkSession, phrases, notices)
-    spans = written(license_spans(docs, templates), "license-spans")
+    small = sum(map(len, [*phrases, *notices])) <= SMALL_CHARS
+    spans = written(license_spans(docs, templates, small=small), "license-spans")
     text = lower_ascii(docs["text"])
 
     def verified(all_words):
