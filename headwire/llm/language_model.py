@@ -20,7 +20,7 @@ from headwire.llm.batches import LOWER, SPACE, mix, pieces, span_keys, words
 from headwire.llm.store import written
 
 #: Characters of text in a block, and characters of the corpus for each range of keys.
-BLOCK_CHARS, RANGE_CHARS = 10_000_000, 15_000_000
+BLOCK_CHARS, RANGE_CHARS = 4_000_000, 6_000_000
 #: Steps per power of ten at which relative frequencies are told apart when weights are learned.
 STEPS = 20
 
@@ -93,6 +93,13 @@ def _counted_texts(docs: pa.Table, found: pa.Table) -> pa.Table:
                      **{name: pa.ListArray.from_arrays(offsets, totals[at]) for name, at in zip(("seen", "pairs"), place)}})
 
 
+def _slices(batches, rows: int = 250):
+    """The batches in parts that are small enough to compute with."""
+    for batch in batches:
+        for at in range(0, len(batch), rows):
+            yield batch.slice(at, rows)
+
+
 def _arrays(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
     """Counts of all tokens, of the tokens before them and of the pairs, and each text's first token."""
     seen, pairs = (batch.column(c).flatten().to_numpy() for c in ("seen", "pairs"))
@@ -105,7 +112,7 @@ def _arrays(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
 
 def _frequency_cells(total: int):
     def run(batches):
-        for batch in batches:
+        for batch in _slices(batches):
             batch = batch.filter(batch.column("learned"))
             if not batch.num_rows:
                 continue
@@ -136,9 +143,7 @@ def learn_weights(cells: np.ndarray, even: float, *, rounds: int = 50) -> np.nda
 
 def _scores(weights: np.ndarray, types: int, total: int):
     def run(batches):
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in _slices(batches):
             seen, before, pairs, first, sizes = _arrays(batch)
             w = weights[np.log2(np.maximum(before, 1)).astype(np.int64)]
             word = w[:, 1] + np.where(before > 0, 0, w[:, 2])  # a context never seen says nothing
