@@ -76,15 +76,16 @@ def train(texts: list[np.ndarray], good: list[int], *, rounds: int = 12, rate: f
 
 
 def fit(docs: DataFrame, labels: DataFrame, *, sample: int = 3000, longest: int = 20_000) -> Network:
-    """Train on up to ``sample`` labelled documents of up to ``longest`` characters.
+    """Train on up to ``sample`` labelled documents, without those of more than ``longest`` characters.
 
     The sample is the same at every run.  Only documents whose
     ``bucket(doc_id, 3)`` isn't 1 are used; the others stay for testing.
     """
-    usable = (labels.where("quality in (0, 1)").where(bucket(F.col("doc_id"), 3) != 1)
-              .groupBy("doc_id").agg(F.max("quality").cast("int").alias("quality")))
-    rows = (docs.select("doc_id", "text").where(F.length("text") <= longest).join(usable, "doc_id")
-            .orderBy(F.xxhash64("doc_id", "text")).limit(sample).collect())
+    chosen = (labels.where("quality in (0, 1)").where(bucket(F.col("doc_id"), 3) != 1)
+              .groupBy("doc_id").agg(F.max("quality").cast("int").alias("quality")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample))
+    rows = (docs.select("doc_id", "text").where(F.length("text") <= longest).join(F.broadcast(chosen), "doc_id")
+            .dropDuplicates(["doc_id"]).collect())
+    rows.sort(key=lambda r: r.doc_id)
     return train([np.frombuffer(r.text.encode(), np.uint8) for r in rows], [r.quality for r in rows])
 
 
