@@ -119,9 +119,11 @@ def _frequency_cells(total: int):
             seen, before, pairs, _, _ = _arrays(batch)
             one = (seen - 1) / max(total - 1, 1)
             two = (pairs - 1) / np.maximum(before - 1, 1)
-            cells = np.stack([np.log2(before).astype(np.int64), *(np.where(f > 0, np.round(-STEPS * np.log10(np.maximum(f, 1e-300))), -1).astype(np.int64) for f in (one, two))])
-            cells, n = np.unique(cells, axis=1, return_counts=True)
-            yield pa.RecordBatch.from_arrays([*map(pa.array, cells), pa.array(n)], names=["context", "one", "two", "n"])
+            steps = [np.where(f > 0, np.round(-STEPS * np.log10(np.maximum(f, 1e-300))), -1).astype(np.int64) + 1 for f in (one, two)]
+            cells, n = np.unique((np.log2(before).astype(np.int64) << 40) + (steps[0] << 20) + steps[1], return_counts=True)
+            mask = (1 << 20) - 1
+            parts = cells >> 40, ((cells >> 20) & mask) - 1, (cells & mask) - 1, n
+            yield pa.RecordBatch.from_arrays([*map(pa.array, parts)], names=["context", "one", "two", "n"])
     return run
 
 
