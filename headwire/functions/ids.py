@@ -8,9 +8,9 @@ _HEX_GROUPED = r"[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-
 _HEX = f"(?:{_HEX32}|{_HEX_GROUPED})"
 # Accepted UUID spellings: 32 hex digits, plain or grouped 8-4-4-4-12, bare,
 # wrapped in braces, or after a urn:uuid: prefix (prefix in any case).
-UUID_FORMS = rf"^(?:{_HEX}|\{{{_HEX}\}}|(?i:urn:uuid:){_HEX})$"
+UUID_FORMS = rf"^(?:{_HEX}|\{{{_HEX}\}}|(?i:urn:uuid:){_HEX})\z"
 # The hex digits of any accepted spelling, as group 1.
-_UUID_DIGITS = rf"^(?:\{{|(?i:urn:uuid:))?({_HEX})\}}?$"
+_UUID_DIGITS = rf"^(?:\{{|(?i:urn:uuid:))?({_HEX})\}}?\z"
 
 
 def is_uuid(text: Column) -> Column:

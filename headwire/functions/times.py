@@ -15,12 +15,12 @@ EPOCH_MILLIS_FROM = 2e10
 
 # ISO-8601 date-time: date, 'T', time with seconds and an optional fraction,
 # then an optional zone (Z or +hh:mm / -hh:mm).  No zone means UTC.
-ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
-ISO_HAS_ZONE = r"(Z|[+-]\d{2}:\d{2})$"
+ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?\z"
+ISO_HAS_ZONE = r"(Z|[+-]\d{2}:\d{2})\z"
 # Text holding only a decimal number (epoch seconds or milliseconds).
-DECIMAL_NUMBER = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
+DECIMAL_NUMBER = r"^[+-]?(\d+(\.\d*)?|\.\d+)\z"
 # A JSON number as written, exponent allowed.
-JSON_NUMBER = r"^-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?$"
+JSON_NUMBER = r"^-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?\z"
 
 
 def iso_instant(text: Column) -> Column:
@@ -59,19 +59,25 @@ def parse_event_time(text: Column, *, numbers: Column | None = None) -> Column:
              .when(text.rlike(ISO_DATETIME), iso_instant(text)))
 
 
+def _units(ts: Column, micros: int) -> Column:
+    """Whole units since the epoch, rounded down, in integer arithmetic."""
+    at = F.unix_micros(ts)
+    return F.call_function("div", at - F.pmod(at, F.lit(micros)), F.lit(micros))
+
+
 def utc_date(ts: Column) -> Column:
     """Calendar date of an instant in UTC."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))
+    return F.date_from_unix_date(_units(ts, MICROS_PER_DAY).cast("int"))
 
 
 def utc_hour(ts: Column) -> Column:
     """Hour of day, 0 to 23, of an instant in UTC."""
-    return F.pmod(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_HOUR)), F.lit(24)).cast("int")
+    return F.pmod(_units(ts, MICROS_PER_HOUR), F.lit(24)).cast("int")
 
 
 def utc_hour_start(ts: Column) -> Column:
     """The instant truncated to the start of its UTC hour."""
-    return F.timestamp_micros(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_HOUR)) * F.lit(MICROS_PER_HOUR))
+    return F.timestamp_micros(_units(ts, MICROS_PER_HOUR) * F.lit(MICROS_PER_HOUR))
 
 
 def utc_iso_text(ts: Column, session_time_zone: str) -> Column:

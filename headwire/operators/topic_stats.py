@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from headwire.functions import is_blank, utc_date
 from headwire.operators.reports import keyword_order, keyword_counts
 from headwire.operators.ranking import prior_max, top_k
-from headwire.sources.tables import materialize
 
 ARRIVAL_ORDER = ["broker_time", "partition", "offset"]
 
@@ -73,27 +72,17 @@ def approx_distinct_ids(decoded: DataFrame, rsd: float = 0.005) -> DataFrame:
                        F.approx_count_distinct("id", rsd).cast("double").alias("distinct_ids_estimate"))
 
 
-def approx_distinct_ids_per_source_day(decoded: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
+def approx_distinct_ids_per_source_day(decoded: DataFrame, sketch_bits: int = 14) -> DataFrame:
     """Per (UTC event date, outlet): exact message count and estimated distinct ids.
 
-    A sketch cannot promise a small relative error on a handful of ids (one
-    hash collision among 12 ids is already 8%), so the estimate is refined in
-    two stages: a HyperLogLog++ sketch per group, then an exact distinct
-    count only for groups whose estimate is below ``exact_below``.  The exact
-    stage shuffles at most ``exact_below`` ids per small group, so its cost
-    is bounded by the number of small groups, not by the data volume.
+    Every group gets one HyperLogLog sketch of up to ``2 ** sketch_bits``
+    counters, which is exact for a handful of ids and within about two percent
+    for large groups.
     """
-    keys = ["event_date", "source"]
-    rows = materialize(decoded.filter(F.col("id").isNotNull() & F.col("timestamp").isNotNull())
-                       .select(utc_date(F.col("timestamp")).alias("event_date"), "source", "id"))
-    sketched = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("messages"),
-                                       F.approx_count_distinct("id", rsd).alias("_est"))
-    small = sketched.filter(F.col("_est") < exact_below).select(*keys)
-    exact = (rows.join(small, [rows[k].eqNullSafe(small[k]) for k in keys], "left_semi")
-             .groupBy(*keys).agg(F.count_distinct("id").alias("_exact")))
-    joined = sketched.join(exact, [sketched[k].eqNullSafe(exact[k]) for k in keys], "left")
-    return joined.select(*[sketched[k] for k in keys], "messages",
-                         F.coalesce(F.col("_exact"), F.col("_est")).cast("double").alias("distinct_ids_estimate"))
+    return (decoded.filter(F.col("id").isNotNull() & F.col("timestamp").isNotNull())
+            .groupBy(utc_date(F.col("timestamp")).alias("event_date"), "source")
+            .agg(F.count(F.lit(1)).alias("messages"),
+                 F.hll_sketch_estimate(F.hll_sketch_agg("id", F.lit(sketch_bits))).cast("double").alias("distinct_ids_estimate")))
 
 
 def approx_top_keywords(decoded: DataFrame, k: int = 20) -> DataFrame:

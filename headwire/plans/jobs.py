@@ -195,9 +195,9 @@ def merge_into_silver(new_events: DataFrame, silver_path: str, quarantine_path:
                          for c in current.columns if c != "event_date"], "event_date") \
         .write.mode("append").partitionBy("event_date").parquet(silver_path)
 
-    quarantined = spark.read.parquet(quarantine_path).select(F.col("partition").alias("_p"), F.col("offset").alias("_o"))
+    quarantined = spark.read.parquet(quarantine_path).select(F.col("partition").alias("_p"), F.col("offset").alias("_o")).where("_p is not null and _o is not null")
     bad = filter_invalid(new_events)
-    fresh = bad.join(quarantined, bad["partition"].eqNullSafe(quarantined["_p"]) & bad["offset"].eqNullSafe(quarantined["_o"]),
+    fresh = bad.join(quarantined, (bad["partition"] == quarantined["_p"]) & (bad["offset"] == quarantined["_o"]),
                      "left_anti")
     staged_bad = f"{staging}/quarantine"
     fresh.write.parquet(staged_bad)

@@ -26,8 +26,12 @@ def read_table(spark: SparkSession, path: str, *, fmt: str = DEFAULT_FORMAT) ->
 
 
 def write_silver(silver: DataFrame, path: str, *, mode: str = "overwrite", fmt: str = DEFAULT_FORMAT) -> None:
-    """Write silver partitioned by ``event_date``; overwrite by default so a rerun replaces it."""
-    silver.write.format(fmt).mode(mode).partitionBy("event_date").save(path)
+    """Write silver partitioned by ``event_date``; overwrite by default so a rerun replaces it.
+
+    Rows are gathered by date first, so the number of files follows the size
+    of the data; Spark splits large dates.
+    """
+    silver.hint("rebalance", "event_date").write.format(fmt).mode(mode).partitionBy("event_date").save(path)
 
 
 def write_quarantine(rows: DataFrame, path: str, *, mode: str = "overwrite", fmt: str = DEFAULT_FORMAT) -> None:
