@@ -4,39 +4,53 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from headwire.functions.times import JSON_NUMBER, parse_event_time, utc_iso_text
+from headwire.functions.times import parse_event_time, utc_iso_text
 
-_CORRUPT = "_corrupt"
+# Closes the one-element array that a payload is read in (see ``_elements``).
+_END = T.StructField("_end", T.StringType(), True)
 
-# Lenient reading: every member as text.  A JSON string gives its value, any
-# other JSON value its text as written; unknown members are skipped.
-_LENIENT_SCHEMA = T.StructType(
-    [T.StructField(n, T.StringType(), True) for n in ("id", "headline", "source", "timestamp")]
-    + [T.StructField(_CORRUPT, T.StringType(), True)]
-)
+# Lenient reading: members as text.  A JSON string gives its value, any other
+# JSON value its text as written; unknown members are skipped.  The time is a
+# variant, because a string and a number follow different rules.
+_LENIENT_SCHEMA = T.ArrayType(T.StructType(
+    [T.StructField(n, T.StringType(), True) for n in ("id", "headline", "source")]
+    + [T.StructField("timestamp", T.VariantType(), True), _END]))
 
 # Strict reading: every member as a variant, so its JSON type can be tested.
-_TYPED_SCHEMA = T.StructType(
-    [T.StructField(n, T.VariantType(), True) for n in ("id", "headline", "source", "timestamp")]
-    + [T.StructField(_CORRUPT, T.StringType(), True)]
-)
+_TYPED_SCHEMA = T.ArrayType(T.StructType(
+    [T.StructField(n, T.VariantType(), True) for n in ("id", "headline", "source", "timestamp")] + [_END]))
 
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+_PARSE_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _elements(text: Column, schema: T.ArrayType) -> Column:
+    """The payload as first element of a JSON array that a known object ends.
+
+    Spark's reader stops after the first value of a text, so trailing text
+    would go unnoticed; inside an array it breaks the array or adds elements.
+    """
+    return F.from_json(F.concat(F.lit("["), text, F.lit(',{"_end":"1"}]')), schema, _PARSE_OPTIONS)
 
 
 def lenient_members(text: Column) -> Column:
-    """Struct of the four members as text, plus ``_corrupt`` for unreadable text."""
-    return F.from_json(text, _LENIENT_SCHEMA, _PARSE_OPTIONS)
+    """The parsed payload with members as text; read it with ``is_object`` and ``member``."""
+    return _elements(text, _LENIENT_SCHEMA)
 
 
 def typed_members(text: Column) -> Column:
-    """Struct of the four members as variants, plus ``_corrupt`` for unreadable text."""
-    return F.from_json(text, _TYPED_SCHEMA, _PARSE_OPTIONS)
+    """The parsed payload with members as variants; read it with ``is_object`` and ``member``."""
+    return _elements(text, _TYPED_SCHEMA)
 
 
 def is_object(parsed: Column) -> Column:
     """True when the parsed text was exactly one JSON object."""
-    return parsed.isNotNull() & parsed[_CORRUPT].isNull()
+    return F.coalesce((F.size(parsed) == 2) & F.get(parsed, F.lit(0)).isNotNull()
+                      & (F.get(parsed, F.lit(1))["_end"] == "1"), F.lit(False))
+
+
+def member(parsed: Column, name: str) -> Column:
+    """Member ``name`` of a parsed payload; only meaningful where ``is_object`` holds."""
+    return F.get(parsed, F.lit(0))[name]
 
 
 def event_from_members(parsed: Column) -> list[Column]:
@@ -46,12 +60,10 @@ def event_from_members(parsed: Column) -> list[Column]:
     ``parse_event_time`` and a bad time leaves the other columns alone.
     """
     ok = is_object(parsed)
-    ts_text = parsed["timestamp"]
+    time = member(parsed, "timestamp")
     return [
-        F.when(ok, parsed["id"]).alias("id"),
-        F.when(ok, parsed["headline"]).alias("headline"),
-        F.when(ok, parsed["source"]).alias("source"),
-        F.when(ok, parse_event_time(ts_text, numbers=ts_text.rlike(JSON_NUMBER))).alias("timestamp"),
+        *[F.when(ok, member(parsed, name)).alias(name) for name in ("id", "headline", "source")],
+        F.when(ok, parse_event_time(variant_text(time), numbers=json_type(time) == "NUMBER")).alias("timestamp"),
     ]
 
 

@@ -18,7 +18,7 @@ that is not one object (or repeats a member) gets ``body: malformed`` alone.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from headwire.functions import (canonical_uuid, is_blank, is_object, is_uuid, json_type, parse_event_time,
+from headwire.functions import (canonical_uuid, is_blank, is_object, is_uuid, json_type, member, parse_event_time,
                                 typed_members, variant_text)
 from headwire.functions.times import DECIMAL_NUMBER, ISO_DATETIME, iso_instant
 from headwire.operators.fence import fence
@@ -34,15 +34,15 @@ def inspect_requests(requests: DataFrame, body: str = "body") -> DataFrame:
     and ``<m>_text`` (string value or number text).
     """
     b = F.col(body)
-    parsed = requests.withColumn("_m", typed_members(b))
+    parsed = fence(requests.withColumn("_m", typed_members(b)))
     obj = is_object(F.col("_m"))
     cols = [F.col(c) for c in requests.columns]
     cols += [obj.alias("_object"),
              (obj & F.try_parse_json(b).isNotNull()).alias("_unique")]
     for m in MEMBERS:
-        member = F.col("_m")[m]
-        cols += [F.when(obj, json_type(member)).alias(f"{m}_type"),
-                 F.when(obj, variant_text(member)).alias(f"{m}_text")]
+        value = member(F.col("_m"), m)
+        cols += [F.when(obj, json_type(value)).alias(f"{m}_type"),
+                 F.when(obj, variant_text(value)).alias(f"{m}_text")]
     return fence(parsed.select(*cols))
 
 

@@ -17,11 +17,11 @@ def decode_topic(messages: DataFrame, *, object_flag: bool = False) -> DataFrame
     No message is dropped.  With ``object_flag`` an ``is_object`` column tells
     payloads that were one JSON object from the rest.
     """
-    parsed = messages.select(
+    parsed = fence(messages.select(
         F.col("partition"), F.col("offset"), F.col("timestamp").alias("broker_time"),
-        lenient_members(F.col("value").cast("string")).alias("_m"))
+        lenient_members(F.col("value").cast("string")).alias("_m")))
     extra = [is_object(F.col("_m")).alias("is_object")] if object_flag else []
-    return fence(parsed.select("partition", "offset", "broker_time", *event_from_members(F.col("_m")), *extra))
+    return parsed.select("partition", "offset", "broker_time", *event_from_members(F.col("_m")), *extra)
 
 
 def decode_archive(lines: DataFrame) -> DataFrame:
@@ -30,9 +30,9 @@ def decode_archive(lines: DataFrame) -> DataFrame:
     Blank lines give no row; a line that is not one JSON object gives a row of
     NULLs; nothing is inferred.
     """
-    parsed = (lines.filter(~is_blank(F.col("line")))
-              .select(F.col("line_no"), lenient_members(F.col("line")).alias("_m")))
-    return fence(parsed.select("line_no", *event_from_members(F.col("_m"))))
+    parsed = fence(lines.filter(~is_blank(F.col("line")))
+                   .select(F.col("line_no"), lenient_members(F.col("line")).alias("_m")))
+    return parsed.select("line_no", *event_from_members(F.col("_m")))
 
 
 def encode_events(events: DataFrame) -> DataFrame:

@@ -39,12 +39,12 @@ def epoch_time(n: Decimal):
 
 def parse_time(text: str):
     """ISO-8601 date-time (no zone = UTC) or decimal epoch value; else None."""
-    if DECIMAL.match(text):
+    if DECIMAL.fullmatch(text):
         try:
             return epoch_time(Decimal(text))
         except InvalidOperation:
             return None
-    if ISO.match(text):
+    if ISO.fullmatch(text):
         frac = re.search(r"\.([0-9]+)", text)
         t = text
         if frac and len(frac.group(1)) > 6:
@@ -132,17 +132,17 @@ def errors(body):
             out.append((m, "wrong_type"))
             continue
         v = o[m]
-        if m == "id" and not UUID.match(v):
+        if m == "id" and not UUID.fullmatch(v):
             out.append((m, "bad_uuid"))
         if m == "headline" and is_blank(v):
             out.append((m, "blank"))
-        if m == "timestamp" and t[m] == "STRING" and not DECIMAL.match(v) and parse_time(v) is None:
+        if m == "timestamp" and t[m] == "STRING" and not DECIMAL.fullmatch(v) and parse_time(v) is None:
             out.append((m, "bad_time"))
     return out
 
 
 def canonical(raw):
-    if raw is None or not UUID.match(raw):
+    if raw is None or not UUID.fullmatch(raw):
         return None
     h = raw
     if h.lower().startswith("urn:uuid:"):
