@@ -20,6 +20,9 @@ _LENIENT_SCHEMA = T.ArrayType(T.StructType(
 _TYPED_SCHEMA = T.ArrayType(T.StructType(
     [T.StructField(n, T.VariantType(), True) for n in ("id", "headline", "source", "timestamp")] + [_END]))
 
+# Reading whatever members there are.
+_ANY_SCHEMA = T.ArrayType(T.MapType(T.StringType(), T.VariantType()))
+
 _PARSE_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -42,6 +45,19 @@ def typed_members(text: Column) -> Column:
     return _elements(text, _TYPED_SCHEMA)
 
 
+def member_types(text: Column) -> Column:
+    """Array of ``member, type`` for the members of a payload; NULL when it isn't one JSON object.
+
+    Types are those of ``json_type``.  A repeated name counts once.
+    """
+    def typed(members: Column) -> Column:
+        return F.transform(F.array_distinct(F.map_keys(members)),
+                           lambda name: F.struct(name.alias("member"), json_type(members[name]).alias("type")))
+
+    return F.get(F.transform(F.filter(F.array(_elements(text, _ANY_SCHEMA)), lambda e: F.size(e) == 2),
+                             lambda e: typed(F.get(e, F.lit(0)))), F.lit(0))
+
+
 def is_object(parsed: Column) -> Column:
     """True when the parsed text was exactly one JSON object."""
     return F.coalesce((F.size(parsed) == 2) & F.get(parsed, F.lit(0)).isNotNull()

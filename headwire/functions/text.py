@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 # Empty, or only characters with the Unicode White_Space property plus the
 # separators U+001C..U+001F (which Python's str.isspace also treats as space).
-_BLANK = r"\A[\p{IsWhite_Space}\x{1C}-\x{1F}]*\z"
+_WHITE = r"[\p{IsWhite_Space}\x{1C}-\x{1F}]"
+_BLANK = rf"\A{_WHITE}*\z"
 
 
 def is_blank(text: Column) -> Column:
@@ -22,6 +23,11 @@ def tokenize(text: Column) -> Column:
     return F.split(F.lower(text), " ", -1)
 
 
+def story_text(headline: Column) -> Column:
+    """The headline in lower case, white space reduced to single spaces and trimmed, to match across outlets."""
+    return F.trim(F.regexp_replace(F.lower(headline), f"{_WHITE}+", " "))
+
+
 # A headline's leading ticker: optional leading U+0020 spaces, an optional
 # wire prefix ("WATCH:", "BREAKING:", "Exclusive:" with following spaces, or
 # "UPDATE 2-", in any case), then 1 to 6 capital ASCII letters ending at a

@@ -140,9 +140,9 @@ def score_with(events: DataFrame, scorer_factory: Callable[[], Scorer], *, text:
     """Label ``text`` with a Python scorer in Arrow batches, never dropping or failing a row.
 
     ``scorer_factory`` is called once per Python worker task iterator (not
-    per row) to build the scorer.  If scoring a batch raises, the batch is
-    scored row by row; a row that raises, a NULL text and an unknown label
-    all become ``default``.  A factory that raises fails the job.
+    per row) to build the scorer.  A batch whose scoring raises is halved until
+    only the rows that raise are left; they, NULL texts and unknown labels
+    become ``default``.  A factory that raises fails the job.
     """
     allowed = {"positive", "negative", "neutral"}
     _ship_by_value(scorer_factory)
@@ -154,17 +154,7 @@ def score_with(events: DataFrame, scorer_factory: Callable[[], Scorer], *, text:
             values = texts.tolist()
             present = [i for i, v in enumerate(values) if v is not None]
             labels = [default] * len(values)
-            try:
-                got = list(scorer([values[i] for i in present]))
-                if len(got) != len(present):
-                    raise ValueError("scorer returned a different number of labels")
-            except Exception:
-                got = []
-                for i in present:
-                    try:
-                        got.append(scorer([values[i]])[0])
-                    except Exception:
-                        got.append(default)
+            got = _labels_by_halves(scorer, [values[i] for i in present], default)
             for i, g in zip(present, got):
                 labels[i] = g if g in allowed else default
             yield pd.Series(labels, dtype="object")
@@ -172,20 +162,42 @@ def score_with(events: DataFrame, scorer_factory: Callable[[], Scorer], *, text:
     return events.withColumn(out, _label(F.col(text)))
 
 
+def _labels_by_halves(scorer: Scorer, texts: list, default: str) -> list:
+    """Labels of ``texts``; a text that the scorer raises on, alone, gets ``default``."""
+    if not texts:
+        return []
+    try:
+        labels = list(scorer(texts))
+        if len(labels) == len(texts):
+            return labels
+    except Exception:  # whatever a model raises must not fail the job
+        pass
+    if len(texts) == 1:
+        return [default]
+    middle = len(texts) // 2
+    return _labels_by_halves(scorer, texts[:middle], default) + _labels_by_halves(scorer, texts[middle:], default)
+
+
 def _ship_by_value(fn: Callable) -> None:
     """Pickle ``fn``'s module with the task, so Python workers need not have it installed."""
-    module = sys.modules.get(getattr(fn, "__module__", ""), None)
+    module = sys.modules.get(getattr(getattr(fn, "func", fn), "__module__", ""), None)
     if module is not None and module.__name__ not in ("__main__", "builtins"):
         cloudpickle.register_pickle_by_value(module)
 
 
-def wordlist_scorer() -> Scorer:
-    """The word-list rule as a Python scorer (for ``score_with``)."""
+def wordlist_scorer(max_chars: int | None = None) -> Scorer:
+    """The word-list rule as a Python scorer (for ``score_with``).
+
+    With ``max_chars`` it raises on a longer text, as a model with a limited
+    input does.
+    """
     pos, neg = set(POSITIVE_WORDS), set(NEGATIVE_WORDS)
 
     def score(texts: list) -> list:
         out = []
         for t in texts:
+            if max_chars is not None and len(t) > max_chars:
+                raise ValueError(f"text of {len(t)} characters; at most {max_chars} can be scored")
             s = 0
             for tok in t.lower().split(" "):
                 s += (tok in pos) - (tok in neg)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from headwire.functions import is_blank, utc_date
+from headwire.functions import is_blank, member_types, utc_date
 from headwire.operators.reports import keyword_order, keyword_counts
 from headwire.operators.ranking import prior_max, top_k
 
@@ -53,14 +53,16 @@ def outlet_lateness(decoded: DataFrame, delay_seconds: int = 600) -> DataFrame:
 def redelivered_messages(messages: DataFrame) -> DataFrame:
     """Messages whose payload bytes equal an earlier message's, with the earliest copy.
 
-    Payloads seen once are dropped after a map-side-combined count, so only
-    repeated payloads take part in the join back.
+    Payloads are compared by their SHA-256 digest, so their bytes stay out
+    of the shuffles.  Only digests that occur twice or more take part in the
+    join back; adaptive execution splits a digest with very many messages.
     """
+    hashed = messages.select("partition", "offset", "timestamp", F.unhex(F.sha2("value", 256)).alias("digest"))
     order = F.struct(F.col("timestamp").alias("t"), F.col("partition").alias("p"), F.col("offset").alias("o"))
-    firsts = (messages.groupBy("value")
+    firsts = (hashed.groupBy("digest")
               .agg(F.count(F.lit(1)).alias("_n"), F.min(order).alias("_first"))
               .filter(F.col("_n") > 1))
-    return (messages.select("value", "partition", "offset").join(firsts, "value")
+    return (hashed.select("digest", "partition", "offset").join(firsts, "digest")
             .filter((F.col("partition") != F.col("_first.p")) | (F.col("offset") != F.col("_first.o")))
             .select("partition", "offset", F.col("_first.p").alias("first_partition"),
                     F.col("_first.o").alias("first_offset")))
@@ -104,3 +106,16 @@ def arrival_lag_quantiles(decoded: DataFrame, accuracy: int = 10000) -> DataFram
             .groupBy("source").agg(F.count(F.lit(1)).alias("messages"), q.alias("_q"))
             .select("source", "messages", F.col("_q")[0].alias("lag_p50"), F.col("_q")[1].alias("lag_p90"),
                     F.col("_q")[2].alias("lag_p99")))
+
+
+def payload_members(messages: DataFrame) -> DataFrame:
+    """Which members, of which JSON types, payloads hold: ``member, type, messages, first_seen``.
+
+    Shows new members and changed types, which decoding under the event
+    schema skips or turns into NULL.  Payloads that aren't one JSON object
+    are the row with a NULL member and type ``unreadable``.
+    """
+    unreadable = F.array(F.struct(F.lit(None).cast("string").alias("member"), F.lit("unreadable").alias("type")))
+    found = F.coalesce(member_types(F.col("value").cast("string")), unreadable)
+    return (messages.select("timestamp", F.inline(found)).groupBy("member", F.lower("type").alias("type"))
+            .agg(F.count(F.lit(1)).alias("messages"), F.min("timestamp").alias("first_seen")))

@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 from headwire.functions import canonical_uuid, utc_hour_start
 from headwire.operators.contract import canonical_events, check_requests, with_event_columns
 from headwire.sources.tables import materialize
-
-VERDICTS = ("accepted", "duplicate", "rejected")
+from headwire.streaming.first_seen import with_new_keys
 
 
 def accepted_seqs(events: DataFrame, seen_ids: DataFrame) -> DataFrame:
@@ -27,67 +26,55 @@ def accepted_seqs(events: DataFrame, seen_ids: DataFrame) -> DataFrame:
     return firsts.join(seen, "id", "left_anti").select("request_seq", F.lit(True).alias("_accepted"))
 
 
-def label_requests(checked: DataFrame, seen_ids: DataFrame) -> DataFrame:
-    """Checked requests plus ``id`` (canonical, NULL when rejected) and ``verdict``.
+def label_requests(checked: DataFrame, seen_ids: DataFrame, columns: tuple = ()) -> DataFrame:
+    """``request_seq``, ``id`` (canonical, NULL when rejected), ``verdict`` and ``columns`` of checked requests.
 
     The parsed requests feed both the per-id minimum and the join back, so
-    they are checkpointed once (without the raw body) instead of parsed twice.
+    the columns that are needed are checkpointed once instead of parsed twice.
     """
-    events = materialize(with_event_columns(checked).drop("body"))
+    wanted = dict.fromkeys(["request_seq", "id", "valid", *columns])
+    events = materialize(with_event_columns(checked).select(*wanted))
     accepted = accepted_seqs(events.filter(F.col("valid")).select("id", "request_seq"), seen_ids)
-    labelled = events.join(accepted, "request_seq", "left")
+    return _with_verdict(events, accepted)
+
+
+def _with_verdict(events: DataFrame, accepted: DataFrame) -> DataFrame:
     verdict = (F.when(~F.col("valid"), "rejected")
                 .when(F.col("_accepted"), "accepted")
                 .otherwise("duplicate"))
-    return labelled.withColumn("verdict", verdict).drop("_accepted")
+    return events.join(accepted, "request_seq", "left").withColumn("verdict", verdict).drop("_accepted", "valid")
 
 
-def claim_stream(checked: DataFrame, seen_ids: DataFrame) -> DataFrame:
-    """Requests of a stream together with the per-id claims that decide their verdicts.
+def claim_stream(checked: DataFrame, seen_ids: DataFrame, columns: tuple = ()) -> DataFrame:
+    """Requests of a stream, ids accepted before, and which of their ids the stream sees for the first time.
 
     ``checked`` is a stream of checked requests; ``seen_ids`` a stream of
     ids accepted before (a file stream over the seen-id table reads each
-    file once, so those ids seed the state once and are never rescanned).
-    A streaming aggregation keeps, per canonical id, the smallest
-    ``request_seq`` of its valid requests (-1 for a seeded id) and the batch
-    time the id was first seen; the state lives JVM-side in the state store.
-    In update mode each batch carries its own requests (``_kind`` request)
-    and the claims of the ids they touched (``_kind`` claim); pass each
-    batch to ``label_claimed_batch``.
+    file once, so those ids enter the state once and are never rescanned).
+    They take part as rows with ``request_seq`` -1.  The state holds ids
+    only.  Pass each batch to ``label_claimed_batch``.
     """
-    events = with_event_columns(checked).drop("body")
+    events = with_event_columns(checked).select(*dict.fromkeys(["request_seq", "id", "valid", *columns]))
     seeds = (seen_ids.select(canonical_uuid(F.col("id")).alias("id")).filter(F.col("id").isNotNull())
              .withColumn("request_seq", F.lit(-1).cast("long")))
-    claims = (events.filter(F.col("valid")).select("id", "request_seq").unionByName(seeds)
-              .withColumn("_seen_at", F.current_timestamp())
-              .groupBy("id")
-              .agg(F.min("request_seq").alias("_first_seq"), F.min("_seen_at").alias("_first_seen"))
-              .select("id", "_first_seq", "_first_seen", F.current_timestamp().alias("_batch_time"),
-                      F.lit("claim").alias("_kind")))
-    return events.withColumn("_kind", F.lit("request")).unionByName(claims, allowMissingColumns=True)
+    return with_new_keys(events.unionByName(seeds, allowMissingColumns=True), "id")
 
 
 def label_claimed_batch(batch: DataFrame) -> DataFrame:
-    """Verdicts for one batch of ``claim_stream``: the request that first claimed a new id is accepted.
+    """Verdicts for one batch of ``claim_stream``: the first request of a new id is accepted.
 
-    An id is new when this batch is the first to see it; its claim is its
-    smallest valid ``request_seq``, or -1 when it was seeded as already
-    seen.  Other valid requests are duplicates; invalid ones are rejected.
+    An id that the batch also brings as accepted before is not new.  Other
+    valid requests are duplicates; invalid ones are rejected.
     """
-    new_claims = batch.filter((F.col("_kind") == "claim") & (F.col("_first_seen") == F.col("_batch_time"))
-                              & (F.col("_first_seq") >= 0))
-    accepted = new_claims.select(F.col("_first_seq").alias("request_seq"), F.lit(True).alias("_accepted"))
-    requests = batch.filter(F.col("_kind") == "request").drop("_kind", "_first_seq", "_first_seen", "_batch_time")
-    labelled = requests.join(accepted, "request_seq", "left")
-    verdict = (F.when(~F.col("valid"), "rejected")
-                .when(F.col("_accepted"), "accepted")
-                .otherwise("duplicate"))
-    return labelled.withColumn("verdict", verdict).drop("_accepted").withColumnRenamed("_errors", "errors")
+    accepted = (batch.filter(F.col("id").isNotNull()).groupBy("id")
+                .agg(F.min("request_seq").alias("request_seq"), F.bool_or("_new").alias("_accepted"))
+                .filter(F.col("_accepted") & (F.col("request_seq") >= 0)).select("request_seq", "_accepted"))
+    return _with_verdict(batch.filter(~F.col("_new") & (F.col("request_seq") >= 0)).drop("_new"), accepted)
 
 
 def ingest_verdicts(requests: DataFrame, seen_ids: DataFrame) -> DataFrame:
     """``request_seq, id, verdict`` for every request."""
-    return label_requests(check_requests(requests), seen_ids).select("request_seq", "id", "verdict")
+    return label_requests(check_requests(requests), seen_ids)
 
 
 def _counts(verdict: str = "verdict") -> list:
@@ -104,13 +91,25 @@ def metrics_of(verdicts: DataFrame) -> DataFrame:
 
 
 def ingest_metrics(requests: DataFrame, seen_ids: DataFrame) -> DataFrame:
-    """Counters over the whole request log; duplicates are surplus requests."""
-    return metrics_of(ingest_verdicts(requests, seen_ids))
+    """Counters over the whole request log; duplicates are surplus requests.
+
+    One request is accepted per valid id that was not seen before, so the
+    counters follow from one row per id.
+    """
+    per_id = (with_event_columns(check_requests(requests)).groupBy("id")
+              .agg(F.count(F.lit(1)).alias("n"), F.count_if(~F.col("valid")).alias("rejected")))
+    seen = seen_ids.select(canonical_uuid(F.col("id")).alias("id"), F.lit(True).alias("seen")).distinct()
+    counts = per_id.join(seen, "id", "left").agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("total_requests"),
+        F.count_if(F.col("id").isNotNull() & F.col("seen").isNull()).alias("accepted_events"),
+        F.coalesce(F.sum("rejected"), F.lit(0)).alias("rejected_events"))
+    surplus = F.col("total_requests") - F.col("accepted_events") - F.col("rejected_events")
+    return counts.withColumn("duplicate_events", surplus)
 
 
 def ingest_metrics_by_hour(requests: DataFrame, seen_ids: DataFrame) -> DataFrame:
     """Counters per UTC hour of arrival (verdicts still depend on the whole log)."""
-    labelled = label_requests(check_requests(requests), seen_ids)
+    labelled = label_requests(check_requests(requests), seen_ids, ("received_at",))
     return labelled.groupBy(utc_hour_start(F.col("received_at")).alias("hour_start")).agg(*_counts())
 
 
@@ -121,9 +120,9 @@ def source_rejection_rates(requests: DataFrame, seen_ids: DataFrame) -> DataFram
     otherwise, including unreadable bodies).  Per outlet: the counters of
     ``ingest_metrics`` and the rejected and duplicate shares of its requests.
     """
-    labelled = label_requests(check_requests(requests), seen_ids)
     outlet = F.when(F.col("source_type") == "STRING", F.col("source_text"))
-    counts = labelled.groupBy(outlet.alias("source")).agg(*_counts())
+    labelled = label_requests(check_requests(requests).withColumn("outlet", outlet), seen_ids, ("outlet",))
+    counts = labelled.groupBy(F.col("outlet").alias("source")).agg(*_counts())
     return (counts.withColumn("rejected_share", F.col("rejected_events") / F.col("total_requests"))
             .withColumn("duplicate_share", F.col("duplicate_events") / F.col("total_requests")))
 
@@ -140,6 +139,6 @@ def retry_ids(requests: DataFrame) -> DataFrame:
 
 def new_seen_rows(requests: DataFrame, seen_ids: DataFrame) -> DataFrame:
     """Rows to add to the seen-id table: accepted canonical ids and their arrival time."""
-    labelled = label_requests(check_requests(requests), seen_ids)
+    labelled = label_requests(check_requests(requests), seen_ids, ("received_at",))
     return (labelled.filter(F.col("verdict") == "accepted")
             .select("id", F.col("received_at").alias("accepted_at")))

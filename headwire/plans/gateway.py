@@ -101,13 +101,18 @@ def run_ingest(spark: SparkSession, tables_dir: str) -> str:
     The job works on its own copy of the seen-id table (``<state>/seen_ids``),
     which it extends with the ids it accepts.
     """
-    state = fresh_dir(spark, "ingest")
-    seen_path = f"{state}/seen_ids"
-    seen(spark, tables_dir).write.parquet(seen_path)
-    jobs.ingest_job(requests(spark, tables_dir), spark.read.parquet(seen_path), state, seen_path=seen_path)
+    state, seen_path = _fresh_state(spark, tables_dir, "ingest")
+    jobs.ingest_job(requests(spark, tables_dir), seen_path, state, run="whole-log")
     return state
 
 
+def _fresh_state(spark: SparkSession, tables_dir: str, label: str) -> tuple[str, str]:
+    """A new state folder for the gateway, and in it a copy of the seen-id table."""
+    state = fresh_dir(spark, label)
+    seen(spark, tables_dir).write.parquet(f"{state}/seen_ids")
+    return state, f"{state}/seen_ids"
+
+
 def topic_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The messages the gateway publishes: ``request_seq, key, value`` (UTF-8 JSON)."""
     topic = spark.read.parquet(f"{run_ingest(spark, tables_dir)}/topic")
@@ -127,22 +132,42 @@ def ingest_job_resume(spark: SparkSession, tables_dir: str, waves: int = 3) -> D
     to an inbox folder and restarts the stream on the same checkpoint.
     Returns the verdicts of all requests after the last wave.
     """
-    work = fresh_dir(spark, "ingest-stream")
-    inbox, state, checkpoint = f"{work}/inbox", f"{work}/state", f"{work}/checkpoint"
-    seen_path = f"{work}/seen_ids"
-    seen_table = seen(spark, tables_dir)
-    seen_table.write.parquet(seen_path)
-    reqs = requests(spark, tables_dir)
+    state, seen_path = _fresh_state(spark, tables_dir, "ingest-stream")
+    log = requests(spark, tables_dir)
 
     def restart(_wave: int) -> None:
-        stream = spark.readStream.schema(reqs.schema).parquet(inbox)
-        seen_stream = spark.readStream.schema(seen_table.schema).parquet(seen_path)
-        jobs.start_ingest_stream(stream, seen_stream, state, checkpoint)
+        jobs.run_ingest_stream(_arriving(log, f"{state}/inbox"), seen_path, state, f"{state}/checkpoint", run="stream")
 
-    replay(reqs, F.col("request_seq"), inbox, waves, restart)
+    replay(log, F.col("request_seq"), f"{state}/inbox", waves, restart)
     return spark.read.parquet(f"{state}/verdicts").select("request_seq", "id", "verdict")
 
 
+def _arriving(log: DataFrame, inbox: str) -> DataFrame:
+    """The files of ``inbox``, which hold requests like ``log``, as a stream."""
+    return log.sparkSession.readStream.schema(log.schema).option("recursiveFileLookup", "true").parquet(inbox)
+
+
+def run_ingest_in_two(spark: SparkSession, tables_dir: str, share: float = 0.5) -> str:
+    """Take the first ``share`` of the request log as a stream and the rest as a separate batch run.
+
+    Both runs share the topic and the seen-id table, but no other progress.
+    Returns their state folder.
+    """
+    state, seen_path = _fresh_state(spark, tables_dir, "ingest-runs")
+    log = requests(spark, tables_dir)
+    cut = log.agg(F.percentile_approx("request_seq", share, 10000)).first()[0]
+    log.where(F.col("request_seq") <= cut).write.parquet(f"{state}/inbox")
+    jobs.run_ingest_stream(_arriving(log, f"{state}/inbox"), seen_path, state, f"{state}/checkpoint", run="stream")
+    jobs.ingest_job(log.where(F.col("request_seq") > cut), seen_path, state, run="batch")
+    return state
+
+
+def ingest_successive_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The events on the topic after a streaming run and a later batch run of the gateway, each once."""
+    topic = spark.read.parquet(f"{run_ingest_in_two(spark, tables_dir)}/topic")
+    return decode_topic(topic).select("id", "headline", "source", "timestamp")
+
+
 def gateway_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gateway, then bronze landing from the published topic, then silver; returns silver."""
     state = run_ingest(spark, tables_dir)

@@ -4,11 +4,15 @@ Paths, formats and the scorer are arguments.  Stream jobs keep their
 progress and their per-key state (ids already accepted or archived) in a
 checkpoint, and write every micro-batch's output to its own
 ``batch_id=<n>`` folder, overwritten if the batch runs again, so a restart
-or a replayed batch neither loses nor repeats output.
+or a replayed batch neither loses nor repeats output.  A stream job ends
+when it has read all input present, or, given an ``interval``, keeps looking
+for new input that often and returns its running query.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from headwire.operators.contract import check_requests
 from headwire.operators.events import DECODED_COLUMNS, decode_topic, encode_events
@@ -19,39 +23,39 @@ from headwire.operators.verdicts import claim_stream, label_claimed_batch, label
 from headwire.sources import lake
 from headwire.sources.archive import archive_lines
 from headwire.sources.tables import fresh_dir
-from headwire.streaming.first_seen import first_seen, new_keys
+from headwire.streaming.first_seen import first_rows, with_new_keys
 from headwire.streaming.operators import event_watermark, running_counts
-from headwire.streaming.runner import batch_folder, keep_batches, run_until_caught_up, start_console_stream
+from headwire.streaming.runner import batch_folder, run_stream, update_writer
 
-VERDICT_COLUMNS = ["request_seq", "received_at", "id", "headline", "source", "timestamp", "verdict"]
+EVENT_COLUMNS = ["request_seq", "received_at", "id", "headline", "source", "timestamp"]
+SEEN_SCHEMA = T.StructType([T.StructField("id", T.StringType()), T.StructField("accepted_at", T.TimestampType())])
 
 
 # ---------------------------------------------------------------- gateway
 
-def write_ingest_outputs(labelled: DataFrame, batch_id: int, state_dir: str, *, topic_partitions: int = 8) -> None:
-    """Write one batch of labelled requests, each output into its own ``batch_id`` folder.
+def write_ingest_outputs(labelled: DataFrame, batch_id: int, state_dir: str, seen_path: str, run: str, *,
+                         topic_partitions: int = 8) -> None:
+    """Write one batch of labelled requests, each output into this run's own ``batch_id`` folder.
 
-    ``labelled`` holds the request columns, the canonical event columns,
-    ``verdict`` and ``errors``.  Outputs: ``verdicts``, ``rejections``
-    (field and code per failing field), ``accepted`` (the new seen ids with
-    their events), ``topic`` (the published messages) and ``metrics`` (one
-    row of this batch's counters; the job's counters are their sums, see
-    ``gateway_counters``).  Messages are keyless; the topic partition is a
-    hash of the id and the offset is the request sequence.
+    Outputs under ``state_dir``: ``verdicts``, ``rejections`` (field and code
+    per failing field), ``topic`` (the published messages) and ``metrics``
+    (one row of this batch's counters; see ``gateway_counters``).  The
+    accepted ids go to the seen-id table.  Messages are keyless; the topic
+    partition is a hash of the id and the offset is the request sequence.
     """
     spark = labelled.sparkSession
-    verdicts_path = batch_folder(f"{state_dir}/verdicts", batch_id)
-    labelled.select(*VERDICT_COLUMNS, "errors").write.mode("overwrite").parquet(verdicts_path)
 
-    verdicts = spark.read.parquet(verdicts_path)
-    metrics_of(verdicts).write.mode("overwrite").parquet(batch_folder(f"{state_dir}/metrics", batch_id))
+    def folder(output: str) -> str:
+        return batch_folder(f"{state_dir}/{output}/run={run}", batch_id)
+
+    labelled.select(*EVENT_COLUMNS, "verdict", F.col("_errors").alias("errors")).write.mode("overwrite").parquet(folder("verdicts"))
+    verdicts = spark.read.parquet(folder("verdicts"))
+    metrics_of(verdicts).write.mode("overwrite").parquet(folder("metrics"))
     (verdicts.filter(F.col("verdict") == "rejected")
      .select("request_seq", F.explode("errors").alias("e"))
      .select("request_seq", F.col("e.field").alias("field"), F.col("e.code").alias("code"))
-     .write.mode("overwrite").parquet(batch_folder(f"{state_dir}/rejections", batch_id)))
+     .write.mode("overwrite").parquet(folder("rejections")))
     accepted = verdicts.filter(F.col("verdict") == "accepted")
-    (accepted.select("id", F.col("received_at").alias("accepted_at"), "request_seq", "headline", "source", "timestamp")
-     .write.mode("overwrite").parquet(batch_folder(f"{state_dir}/accepted", batch_id)))
     messages = encode_events(accepted).select(
         "key", "value",
         F.lit("headline_events").alias("topic"),
@@ -59,63 +63,72 @@ def write_ingest_outputs(labelled: DataFrame, batch_id: int, state_dir: str, *,
         F.col("request_seq").alias("offset"),
         F.col("received_at").alias("timestamp"),
         F.lit(0).alias("timestampType"))
-    messages.write.mode("overwrite").parquet(batch_folder(f"{state_dir}/topic", batch_id))
+    messages.write.mode("overwrite").parquet(folder("topic"))
+    if not accepted.isEmpty():  # an empty file would wake a stream that watches the table
+        (accepted.select("id", F.col("received_at").alias("accepted_at"))
+         .write.mode("overwrite").parquet(f"{seen_path}/{_seen_folder(run)}-{batch_id}"))
+
+
+def _seen_folder(run: str) -> str:
+    return f"accepted-by-{run}"
 
 
-def ingest_job(requests: DataFrame, seen_ids: DataFrame, state_dir: str, *, seen_path: str | None = None) -> None:
-    """The gateway over a whole request table, as one batch.
+def read_seen_ids(spark: SparkSession, seen_path: str, *, but_not_of: str | None = None) -> DataFrame:
+    """The seen-id table (``id, accepted_at``) with what every run added, or all runs but one."""
+    ids = spark.read.schema(SEEN_SCHEMA).option("recursiveFileLookup", "true").parquet(seen_path)
+    if but_not_of is None:
+        return ids
+    return ids.where(~F.col("_metadata.file_path").contains(f"/{_seen_folder(but_not_of)}-0/")).select("id", "accepted_at")
 
-    With ``seen_path`` (the seen-id table ``seen_ids`` was read from), the
-    accepted ids are appended to it afterwards, so a later run treats them
-    as duplicates; accepted ids are never already there, so the append is
-    the whole upsert.
+
+def ingest_job(requests: DataFrame, seen_path: str, state_dir: str, *, run: str) -> None:
+    """The gateway over a table of requests, as one batch.
+
+    Every run has a name.  Runs share the seen-id table and ``state_dir``:
+    each adds its messages, verdicts and counters to those of earlier runs
+    and treats their accepted ids as duplicates.  Repeating a run under its
+    name replaces what it wrote, so an interrupted run can be retried.
     """
-    labelled = label_requests(check_requests(requests), seen_ids).withColumnRenamed("_errors", "errors")
-    write_ingest_outputs(labelled, 0, state_dir)
-    if seen_path is not None:
-        accepted = requests.sparkSession.read.parquet(f"{state_dir}/accepted")
-        accepted.select("id", "accepted_at").write.mode("append").parquet(seen_path)
+    seen_ids = read_seen_ids(requests.sparkSession, seen_path, but_not_of=run)
+    labelled = label_requests(check_requests(requests), seen_ids, (*EVENT_COLUMNS, "_errors"))
+    write_ingest_outputs(labelled, 0, state_dir, seen_path, run)
 
 
 def gateway_counters(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The job's counters: sums of the per-batch metrics rows."""
+    """The gateway's counters over all runs: sums of the per-batch metrics rows."""
     metrics = spark.read.parquet(f"{state_dir}/metrics")
     return metrics.agg(*[F.sum(c).cast("long").alias(c) for c in
                          ("total_requests", "accepted_events", "rejected_events", "duplicate_events")])
 
 
-def start_ingest_stream(requests_stream: DataFrame, seen_ids_stream: DataFrame, state_dir: str,
-                        checkpoint: str) -> None:
-    """Run the gateway over all request files present now; resumable from ``checkpoint``.
+def run_ingest_stream(requests_stream: DataFrame, seen_path: str, state_dir: str, checkpoint: str, *, run: str,
+                      interval: str | None = None) -> StreamingQuery:
+    """The gateway as a stream; resumable from ``checkpoint``.
 
-    Claimed ids live in the stream's state store (seeded once from
-    ``seen_ids_stream``), so a retry after a restart is still a duplicate and
-    each batch only looks up its own ids.  Each micro-batch is written once
-    to ``state_dir/staging`` and labelled from there, so the stateful plan is
-    evaluated once per batch.
+    Claimed ids live in the stream's state store (the seen-id table enters it
+    as a stream of files), so a retry after a restart is still a duplicate
+    and each batch only looks up its own ids.  Each micro-batch is written
+    once to ``state_dir/staging`` and labelled from there, so the stateful
+    plan is evaluated once per batch.  Outputs are those of ``ingest_job``,
+    under the name ``run``.
     """
-    stream = claim_stream(check_requests(requests_stream), seen_ids_stream)
+    seen_stream = (requests_stream.sparkSession.readStream.schema(SEEN_SCHEMA)
+                   .option("recursiveFileLookup", "true").parquet(seen_path))
+    stream = claim_stream(check_requests(requests_stream), seen_stream, (*EVENT_COLUMNS, "_errors"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        staged = batch_folder(f"{state_dir}/staging", batch_id)
+        staged = batch_folder(f"{state_dir}/staging/run={run}", batch_id)
         batch.write.mode("overwrite").parquet(staged)
         labelled = label_claimed_batch(batch.sparkSession.read.parquet(staged))
-        write_ingest_outputs(labelled, batch_id, state_dir)
+        write_ingest_outputs(labelled, batch_id, state_dir, seen_path, run)
 
-    run_until_caught_up(stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-                        .foreachBatch(process))
+    return run_stream(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process), interval=interval)
 
 
 def ingest_outputs(spark: SparkSession, state_dir: str) -> dict:
-    """The gateway's tables: verdicts, rejections, accepted, topic and a one-row metrics frame."""
-    verdicts = spark.read.parquet(f"{state_dir}/verdicts")
-    return {
-        "verdicts": verdicts,
-        "rejections": spark.read.parquet(f"{state_dir}/rejections"),
-        "accepted": spark.read.parquet(f"{state_dir}/accepted"),
-        "topic": spark.read.parquet(f"{state_dir}/topic"),
-        "metrics": gateway_counters(spark, state_dir),
-    }
+    """The gateway's tables over all runs: verdicts, rejections, topic and a one-row metrics frame."""
+    tables = {name: spark.read.parquet(f"{state_dir}/{name}") for name in ("verdicts", "rejections", "topic")}
+    return tables | {"metrics": gateway_counters(spark, state_dir)}
 
 
 # ------------------------------------------------------------- archiver
@@ -131,18 +144,20 @@ def write_archive_batch(firsts: DataFrame, batch_id: int, out_dir: str) -> None:
         .text(batch_folder(f"{out_dir}/archive", batch_id))
 
 
-def run_archive_stream(topic_stream: DataFrame, out_dir: str, checkpoint: str) -> None:
-    """Archive all topic messages present now: the first message of each id, once; resumable.
+def run_archive_stream(topic_stream: DataFrame, out_dir: str, checkpoint: str, *, interval: str | None = None) -> StreamingQuery:
+    """Archive the first message of each id, once; resumable.
 
     Payloads that are not JSON objects are skipped.  Which ids were archived
     is kept in the stream's state store, so it survives restarts and each
     batch only looks up its own ids.
     """
     decoded = decode_topic(topic_stream, object_flag=True).filter(F.col("is_object")).select(*DECODED_COLUMNS)
-    firsts = first_seen(decoded, "id", ["broker_time", "partition", "offset"])
-    run_until_caught_up(firsts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-                        .foreachBatch(lambda b, i: write_archive_batch(new_keys(b).select(*DECODED_COLUMNS), i,
-                                                                       out_dir)))
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        write_archive_batch(first_rows(batch, "id", ["broker_time", "partition", "offset"]), batch_id, out_dir)
+
+    writer = with_new_keys(decoded, "id").writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
+    return run_stream(writer, interval=interval)
 
 
 # ---------------------------------------------------------------- bronze
@@ -150,14 +165,11 @@ def run_archive_stream(topic_stream: DataFrame, out_dir: str, checkpoint: str) -
 BRONZE_COLUMNS = ["partition", "offset", "broker_time", "id", "headline", "source", "timestamp"]
 
 
-def run_bronze_stream(topic_stream: DataFrame, bronze_path: str, checkpoint: str, *,
-                      fmt: str = lake.DEFAULT_FORMAT) -> None:
+def run_bronze_stream(topic_stream: DataFrame, bronze_path: str, checkpoint: str, *, fmt: str = lake.DEFAULT_FORMAT,
+                      interval: str | None = None) -> StreamingQuery:
     """Land every topic message, valid or not, in bronze; resumable, exactly once per message."""
     decoded = decode_topic(topic_stream).select(*BRONZE_COLUMNS)
-    query = lake.start_bronze(decoded, bronze_path, checkpoint, fmt=fmt)
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(f"bronze stream failed: {query.exception()}")
+    return run_stream(lake.bronze_writer(decoded, checkpoint, fmt=fmt), bronze_path, interval=interval)
 
 
 # ---------------------------------------------------------------- silver
@@ -173,29 +185,33 @@ def silver_job(bronze: DataFrame, silver_path: str, quarantine_path: str, *, ord
     lake.write_silver(silver_rows(bronze, order), silver_path, mode=mode, fmt=fmt)
 
 
-def merge_into_silver(new_events: DataFrame, silver_path: str, quarantine_path: str, order: list[str]) -> None:
+def merge_into_silver(new_events: DataFrame, silver_path: str, quarantine_path: str, order: list[str], *,
+                      schema: T.StructType | None = None) -> None:
     """Upsert newly landed events into an existing silver table, in place.
 
     Per exact id (NULL one group) the first valid new row in ``order`` is a
     candidate; it is appended only when silver has no row with that id, so
     existing rows never change and a rerun appends nothing.  Invalid new rows
     are appended to quarantine unless a row with the same message
-    coordinates (``partition, offset``) is already there.
+    coordinates (``partition, offset``) is already there.  Pass silver's
+    ``schema`` if the table may still be empty.
     """
     spark = new_events.sparkSession
-    existing = spark.read.parquet(silver_path).select(F.col("id").alias("_id"))
+    reader = spark.read.schema(schema) if schema else spark.read
+    current = reader.parquet(silver_path)
+    existing = current.select(F.col("id").alias("_id"))
     candidates = silver_rows(new_events, order)
     inserts = candidates.join(existing, candidates["id"].eqNullSafe(existing["_id"]), "left_anti")
     staging = fresh_dir(spark, "silver-merge-staging")
     staged = f"{staging}/silver"
     inserts.withColumn("origin", F.lit("topic")).write.parquet(staged)
-    current = spark.read.parquet(silver_path)
     staged_rows = spark.read.parquet(staged)
-    staged_rows.select(*[F.col(c) if c in staged_rows.columns else F.lit(None).cast(current.schema[c].dataType).alias(c)
-                         for c in current.columns if c != "event_date"], "event_date") \
-        .write.mode("append").partitionBy("event_date").parquet(silver_path)
+    lake.write_silver(staged_rows.select(*[
+        F.col(c) if c in staged_rows.columns else F.lit(None).cast(current.schema[c].dataType).alias(c)
+        for c in current.columns]), silver_path, mode="append")
 
-    quarantined = spark.read.parquet(quarantine_path).select(F.col("partition").alias("_p"), F.col("offset").alias("_o")).where("_p is not null and _o is not null")
+    quarantined = (spark.read.parquet(quarantine_path).select(F.col("partition").alias("_p"), F.col("offset").alias("_o"))
+                   .where("_p is not null and _o is not null"))
     bad = filter_invalid(new_events)
     fresh = bad.join(quarantined, (bad["partition"] == quarantined["_p"]) & (bad["offset"] == quarantined["_o"]),
                      "left_anti")
@@ -207,22 +223,25 @@ def merge_into_silver(new_events: DataFrame, silver_path: str, quarantine_path:
 
 # ---------------------------------------------------------- live sentiment
 
-def run_live_sentiment(topic_stream: DataFrame, model_path: str, out_dir: str | None, checkpoint: str) -> None:
+def run_live_sentiment(topic_stream: DataFrame, model_path: str, out_dir: str, checkpoint: str, *,
+                       interval: str | None = None) -> StreamingQuery:
     """Label each message with the saved classifier and keep running counts per outlet and label.
 
     The model is loaded before the stream starts, so a model that fails to
-    load fails the job.  Each batch's changed groups go to ``out_dir``, or
-    are printed when ``out_dir`` is None.  Late rows count: event time is
-    not a grouping key, so the declared watermark drops nothing here.
+    load fails the job.  Each batch's changed groups go to ``out_dir``.
     """
     model = load_classifier(model_path)
-    labelled = event_watermark(classify(decode_topic(topic_stream), model))
-    counts = running_counts(labelled, ["source", "sentiment"])
-    if out_dir is None:
-        run_until_caught_up(start_console_stream(counts, checkpoint))
-    else:
-        run_until_caught_up(counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-                            .foreachBatch(keep_batches(out_dir)))
+    return run_label_counts(classify(decode_topic(topic_stream), model), out_dir, checkpoint, interval=interval)
+
+
+def run_label_counts(labelled_stream: DataFrame, out_dir: str, checkpoint: str, *, interval: str | None = None) -> StreamingQuery:
+    """Keep running counts per outlet and label of messages with a ``sentiment`` column.
+
+    Late rows count: event time is not a grouping key, so the declared
+    watermark drops nothing here.
+    """
+    counts = running_counts(event_watermark(labelled_stream), ["source", "sentiment"])
+    return run_stream(update_writer(counts, out_dir, checkpoint), interval=interval)
 
 
 # ---------------------------------------------------------------- reports

@@ -2,11 +2,11 @@
 
 import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from headwire.functions import utc_hour
-from headwire.operators import quality, reports, sentiment
+from headwire.functions import utc_date, utc_hour
+from headwire.operators import history, quality, reports, sentiment
 from headwire.operators.events import decode_topic
 from headwire.plans.jobs import merge_into_silver
 from headwire.plans.jobs import silver_job as run_silver_job
@@ -296,3 +296,40 @@ SELECT ticker, CAST(count(*) AS BIGINT) AS mentions, CAST(count_if(sentiment = '
        (count_if(sentiment = 'positive') - count_if(sentiment = 'negative')) / count(*) AS net_tone
 FROM tagged WHERE ticker <> '' GROUP BY ticker
 """
+
+
+def first_to_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Who reported each story first, how many outlets picked it up and how long it ran, over silver."""
+    return history.story_coverage(silver(spark, tables_dir))
+
+
+def load_silver_by_day(spark: SparkSession, tables_dir: str) -> str:
+    """Load silver from the topic in one run per UTC day of arrival; returns the silver path.
+
+    Each run inserts the day's events whose id silver doesn't hold yet and
+    quarantines its invalid rows; repeating a run changes nothing.
+    """
+    work = fresh_dir(spark, "silver-days")
+    arrivals = decode_topic(load(spark, tables_dir, "topic_messages")).withColumn("run_date", utc_date(F.col("broker_time")))
+    arrivals.hint("rebalance", "run_date").write.partitionBy("run_date").parquet(f"{work}/arrivals")
+    arrivals = spark.read.schema(arrivals.schema).parquet(f"{work}/arrivals")
+    silver_schema = quality.with_event_date(arrivals.drop("run_date")).schema
+    quality.filter_invalid(arrivals.drop("run_date").limit(0)).write.parquet(f"{work}/quarantine")
+    lake.write_silver(quality.with_event_date(arrivals.drop("run_date").limit(0)), f"{work}/silver")
+    for row in arrivals.select("run_date").distinct().orderBy("run_date").collect():  # one row per calendar day
+        merge_into_silver(arrivals.where(F.col("run_date") == row["run_date"]).drop("run_date"), f"{work}/silver",
+                          f"{work}/quarantine", ["broker_time", "partition", "offset"], schema=silver_schema)
+    return f"{work}/silver"
+
+
+def partition_changes(silver_table: DataFrame) -> DataFrame:
+    """Per arrival day, the event-date partitions that its run added rows to, and their size after it."""
+    added = (silver_table.groupBy(utc_date(F.col("broker_time")).alias("run_date"), "event_date")
+             .agg(F.count(F.lit(1)).alias("rows_added")))
+    so_far = Window.partitionBy("event_date").orderBy("run_date")
+    return added.withColumn("partition_rows", F.sum("rows_added").over(so_far))
+
+
+def daily_silver_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which silver partitions each daily run changed, so that reports on those days can be rerun."""
+    return partition_changes(spark.read.parquet(load_silver_by_day(spark, tables_dir)))

@@ -13,10 +13,10 @@ from headwire.operators.events import decode_archive, decode_topic
 from headwire.plans import jobs
 from headwire.sources.replay import replay
 from headwire.sources.tables import fresh_dir, load, stream_table
-from headwire.sources.topic import read_topic_stream
+from headwire.sources.topic import publish, read_topic_stream
 from headwire.streaming.operators import (event_watermark, running_counts, stream_dedup as dedup_stream,
                                           stream_dedup_horizon as dedup_horizon, windowed_counts as window_counts)
-from headwire.streaming.runner import latest_per_key, run_until_caught_up, start_update_stream
+from headwire.streaming.runner import finish, latest_per_key, run_stream, update_writer
 
 TOPIC = "topic_messages"
 LABELLED = "labelled_headlines"
@@ -91,36 +91,30 @@ def archive_job_resume(spark: SparkSession, tables_dir: str, waves: int = 3) ->
 
 # ---------------------------------------------------------- running counts
 
-def _run_counts(spark: SparkSession, stream: DataFrame, keys: list, out: str, checkpoint: str) -> None:
-    run_until_caught_up(start_update_stream(running_counts(stream, keys), out, checkpoint))
-
-
 def running_source_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All-time message count per outlet, kept by a stream in update mode."""
     work = fresh_dir(spark, "source-counts")
-    _run_counts(spark, decode_topic(stream_table(spark, tables_dir, TOPIC)), ["source"], f"{work}/out",
-                f"{work}/checkpoint")
+    counts = running_counts(decode_topic(stream_table(spark, tables_dir, TOPIC)), ["source"])
+    run_stream(update_writer(counts, f"{work}/out", f"{work}/checkpoint"))
     return latest_per_key(spark, f"{work}/out", ["source"])
 
 
 def _labelled_stream(stream: DataFrame) -> DataFrame:
-    return event_watermark(sentiment.with_wordlist_sentiment(decode_topic(stream)))
+    return sentiment.with_wordlist_sentiment(decode_topic(stream))
 
 
 def running_sentiment_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All-time word-list label counts per outlet over the topic stream (watermark declared)."""
     work = fresh_dir(spark, "sentiment-counts")
-    _run_counts(spark, _labelled_stream(stream_table(spark, tables_dir, TOPIC)), ["source", "sentiment"],
-                f"{work}/out", f"{work}/checkpoint")
+    jobs.run_label_counts(_labelled_stream(stream_table(spark, tables_dir, TOPIC)), f"{work}/out", f"{work}/checkpoint")
     return latest_per_key(spark, f"{work}/out", ["source", "sentiment"])
 
 
 def sentiment_counts_resume(spark: SparkSession, tables_dir: str, waves: int = 3) -> DataFrame:
     """Running sentiment counts restarted from their checkpoint after each arrival wave."""
     work = fresh_dir(spark, "sentiment-resume")
-    _replayed_topic(spark, tables_dir, waves, lambda folder: _run_counts(
-        spark, _labelled_stream(read_topic_stream(spark, folder)), ["source", "sentiment"],
-        f"{work}/out", f"{work}/checkpoint"))
+    _replayed_topic(spark, tables_dir, waves, lambda folder: jobs.run_label_counts(
+        _labelled_stream(read_topic_stream(spark, folder)), f"{work}/out", f"{work}/checkpoint"))
     return latest_per_key(spark, f"{work}/out", ["source", "sentiment"])
 
 
@@ -129,7 +123,7 @@ def sentiment_counts_resume(spark: SparkSession, tables_dir: str, waves: int = 3
 def _run_windows(spark: SparkSession, stream: DataFrame, out: str, checkpoint: str, *, slide: str | None = None,
                  keys: list | None = None) -> None:
     counts = window_counts(event_watermark(stream), "10 minutes" if slide else "5 minutes", slide, keys)
-    run_until_caught_up(start_update_stream(counts, out, checkpoint))
+    run_stream(update_writer(counts, out, checkpoint))
 
 
 def _windowed(spark: SparkSession, tables_dir: str, label: str, *, slide=None, keys=None, labelled=False):
@@ -172,7 +166,7 @@ def windowed_counts_multi_batch(spark: SparkSession, tables_dir: str, waves: int
 # ----------------------------------------------------------------- dedup
 
 def _run_dedup(stream: DataFrame, out: str, checkpoint: str) -> None:
-    run_until_caught_up(stream.writeStream.format("parquet").outputMode("append")
+    run_stream(stream.writeStream.format("parquet").outputMode("append")
                         .option("checkpointLocation", checkpoint), out)
 
 
@@ -213,3 +207,49 @@ def live_sentiment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     fit_and_save_classifier(spark, tables_dir, model_path)
     jobs.run_live_sentiment(stream_table(spark, tables_dir, TOPIC), model_path, f"{work}/out", f"{work}/checkpoint")
     return latest_per_key(spark, f"{work}/out", ["source", "sentiment"])
+
+
+# ------------------------------------------------------- all jobs at once
+
+def always_on_feed_job(spark: SparkSession, tables_dir: str, portions: int = 6, interval: str = "1 second",
+                       max_files_per_batch: int | None = None) -> DataFrame:
+    """The bronze, archive and live count jobs, running together while the topic grows in ``portions``.
+
+    The jobs start on an empty topic, look for messages every ``interval``
+    and are stopped after the last portion.  One row per outlet: its bronze
+    rows, archived events and live label counts.
+    """
+    work = fresh_dir(spark, "always-on")
+    folder, bronze, archive, counts = (f"{work}/{name}" for name in ("topic", "bronze", "archive", "counts"))
+    messages = load(spark, tables_dir, TOPIC)
+    publish(messages.limit(0), folder)
+
+    def topic() -> DataFrame:
+        return read_topic_stream(spark, folder, max_files_per_trigger=max_files_per_batch)
+
+    running = [
+        jobs.run_bronze_stream(topic(), bronze, f"{work}/bronze-progress", interval=interval),
+        jobs.run_archive_stream(topic(), archive, f"{work}/archive-progress", interval=interval),
+        jobs.run_label_counts(_labelled_stream(topic()), counts, f"{work}/counts-progress", interval=interval),
+    ]
+    try:
+        replay(messages, F.col("timestamp"), folder, portions)
+        for query in running:
+            finish(query)
+    finally:
+        for query in running:
+            query.stop()
+    return feed_summary(spark.read.parquet(bronze), _archive_result(spark, archive),
+                        latest_per_key(spark, counts, ["source", "sentiment"]))
+
+
+def feed_summary(bronze: DataFrame, archived: DataFrame, label_counts: DataFrame) -> DataFrame:
+    """Per outlet: ``bronze_rows, archived_events, positive, negative, neutral``; NULL is one outlet."""
+    def counted(rows: DataFrame, kind: str) -> DataFrame:
+        return rows.groupBy("source").agg(F.count(F.lit(1)).alias("count")).withColumn("kind", F.lit(kind))
+
+    kinds = ("bronze_rows", "archived_events", "positive", "negative", "neutral")
+    counts = (counted(bronze, "bronze_rows").unionByName(counted(archived, "archived_events"))
+              .unionByName(label_counts.withColumnRenamed("sentiment", "kind")))
+    return counts.groupBy("source").agg(*[
+        F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("count"))), F.lit(0)).alias(kind) for kind in kinds])

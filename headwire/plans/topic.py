@@ -1,8 +1,10 @@
 """Batch queries over the topic as captured in ``topic_messages``."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from headwire.operators import sentiment, topic_stats
+from headwire.operators import history, sentiment, topic_stats
 from headwire.operators.events import decode_topic
 from headwire.sources.tables import load
 
@@ -66,11 +68,23 @@ def wordlist_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("partition", "offset", "score", "sentiment"))
 
 
+def payload_member_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Members and JSON types in topic payloads, to notice what producers change."""
+    return topic_stats.payload_members(messages(spark, tables_dir))
+
+
+def event_revision_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of events that were sent again with other content, and when each held."""
+    return history.event_revisions(decoded(spark, tables_dir))
+
+
+MAX_SCORED_CHARS = 512
+
+
 def sentiment_fallback(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Topic headlines scored by a Python scorer in Arrow batches, failures labelled neutral.
+    """Topic headlines labelled by a Python scorer that fails on long texts; those become neutral.
 
-    Uses the word-list rule as the Python scorer; any scorer built by a
-    factory can be passed to ``sentiment.score_with`` the same way.
+    The scorer takes up to ``MAX_SCORED_CHARS`` characters.
     """
-    scored = sentiment.score_with(decoded(spark, tables_dir), sentiment.wordlist_scorer)
+    scored = sentiment.score_with(decoded(spark, tables_dir), partial(sentiment.wordlist_scorer, MAX_SCORED_CHARS))
     return scored.select("partition", "offset", "headline", "sentiment")

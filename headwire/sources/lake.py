@@ -1,23 +1,18 @@
 """Bronze, silver and quarantine tables."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 DEFAULT_FORMAT = "parquet"
 
 
-def start_bronze(stream: DataFrame, path: str, checkpoint: str, *, fmt: str = DEFAULT_FORMAT,
-                 available_now: bool = True) -> StreamingQuery:
-    """Append every row of a stream to the bronze table; progress lives in ``checkpoint``.
+def bronze_writer(stream: DataFrame, checkpoint: str, *, fmt: str = DEFAULT_FORMAT) -> DataStreamWriter:
+    """Writer that appends every row of a stream to the bronze table; progress lives in ``checkpoint``.
 
     The file sink commits each micro-batch once, so a restart on the same
     checkpoint neither loses nor repeats rows.
     """
-    writer = (stream.writeStream.format(fmt).outputMode("append")
-              .option("checkpointLocation", checkpoint))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start(path)
+    return stream.writeStream.format(fmt).outputMode("append").option("checkpointLocation", checkpoint)
 
 
 def read_table(spark: SparkSession, path: str, *, fmt: str = DEFAULT_FORMAT) -> DataFrame:

@@ -44,6 +44,15 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isFile()
 
 
+def publish_folder(spark: SparkSession, staged: str, final: str) -> None:
+    """Rename a finished folder, so that readers of its parent see all of its files at once."""
+    jvm = spark.sparkContext._jvm
+    source = jvm.org.apache.hadoop.fs.Path(staged)
+    fs = source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.rename(source, jvm.org.apache.hadoop.fs.Path(final)):
+        raise RuntimeError(f"could not rename {staged} to {final}")
+
+
 def stream_table(spark: SparkSession, tables_dir: str, name: str, *, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read table ``name`` as a stream of its files (all present files, oldest first).
 

@@ -1,4 +1,4 @@
-"""Running streams to the end of their input and keeping their results as tables.
+"""Running streams, once or until stopped, and keeping their results as tables.
 
 Results of ``update`` mode are kept as one folder per micro-batch,
 ``<path>/batch_id=<n>``, each overwritten when its batch runs again.  A
@@ -10,13 +10,32 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
-def run_until_caught_up(writer: DataStreamWriter, path: str | None = None) -> None:
-    """Start a stream that processes all input present now, then wait for it to stop."""
-    query = writer.trigger(availableNow=True).start(path) if path else writer.trigger(availableNow=True).start()
-    query.awaitTermination()
+def run_stream(writer: DataStreamWriter, path: str | None = None, *, interval: str | None = None) -> StreamingQuery:
+    """Start a stream.  Without ``interval``, process all input present now and wait for the end.
+
+    With ``interval`` (such as "10 seconds") the returned query keeps
+    running, and looks for new input that often, until it is stopped (see
+    ``finish``).
+    """
+    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    query = writer.start(path) if path else writer.start()
+    if not interval:
+        query.awaitTermination()
+        _raise_failure(query)
+    return query
+
+
+def finish(query: StreamingQuery) -> None:
+    """Let a running stream process what has arrived, then stop it; its checkpoint keeps the progress."""
+    query.processAllAvailable()
+    query.stop()
+    _raise_failure(query)
+
+
+def _raise_failure(query: StreamingQuery) -> None:
     error = query.exception()
     if error is not None:
         raise RuntimeError(f"stream {query.name or query.id} failed: {error}")
@@ -33,19 +52,10 @@ def keep_batches(path: str, fmt: str = "parquet") -> Callable[[DataFrame, int],
     return write
 
 
-def start_update_stream(aggregated: DataFrame, path: str, checkpoint: str, name: str | None = None) -> DataStreamWriter:
+def update_writer(aggregated: DataFrame, path: str, checkpoint: str) -> DataStreamWriter:
     """Writer for an aggregate in update mode: the changed groups of each batch go to ``path``."""
-    writer = (aggregated.writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint)
-              .foreachBatch(keep_batches(path)))
-    return writer.queryName(name) if name else writer
-
-
-def start_console_stream(aggregated: DataFrame, checkpoint: str, *, rows: int = 1000) -> DataStreamWriter:
-    """Writer that prints the groups changed by each micro-batch, untruncated (update mode)."""
-    return (aggregated.writeStream.outputMode("update").format("console")
-            .option("truncate", "false").option("numRows", str(rows))
-            .option("checkpointLocation", checkpoint))
+    return (aggregated.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+            .foreachBatch(keep_batches(path)))
 
 
 def latest_per_key(spark: SparkSession, path: str, keys: list[str], fmt: str = "parquet") -> DataFrame:

@@ -12,7 +12,7 @@ from headwire.sources.tables import fresh_dir
 from headwire.sources.topic import publish, read_topic_stream
 from headwire.streaming.operators import (event_watermark, running_counts, stream_dedup, stream_dedup_horizon,
                                           windowed_counts)
-from headwire.streaming.runner import latest_per_key, run_until_caught_up, start_update_stream
+from headwire.streaming.runner import latest_per_key, run_stream, update_writer
 
 UTC = dt.timezone.utc
 
@@ -104,11 +104,11 @@ def _replay(spark, name, build, sink):
 
 
 def _update_sink(stream, work):
-    run_until_caught_up(start_update_stream(stream, f"{work}/out", f"{work}/checkpoint"))
+    run_stream(update_writer(stream, f"{work}/out", f"{work}/checkpoint"))
 
 
 def _append_sink(stream, work):
-    run_until_caught_up(stream.writeStream.format("parquet").option("checkpointLocation", f"{work}/checkpoint"),
+    run_stream(stream.writeStream.format("parquet").option("checkpointLocation", f"{work}/checkpoint"),
                         f"{work}/out")
 
 

@@ -144,7 +144,7 @@ def test_gateway_job_outputs_and_counters(spark, sf001):
         (m.total_requests, m.accepted_events, m.rejected_events, m.duplicate_events)
     assert out["rejections"].select("request_seq").distinct().count() == m.rejected_events
     assert out["topic"].count() == m.accepted_events
-    seen_after = spark.read.parquet(f"{state}/seen_ids")
+    seen_after = jobs.read_seen_ids(spark, f"{state}/seen_ids")
     assert seen_after.count() == len(table(sf001, "seen_ids")) + m.accepted_events
 
 
@@ -160,10 +160,32 @@ def test_stream_counters_survive_restarts(spark, sf001):
     from headwire.sources.replay import replay
 
     def restart(_i):
-        jobs.start_ingest_stream(spark.readStream.schema(reqs.schema).parquet(f"{work}/inbox"),
-                                 spark.readStream.schema(seen_table.schema).parquet(f"{work}/seen"),
-                                 f"{work}/state", f"{work}/checkpoint")
+        inbox = spark.readStream.schema(reqs.schema).option("recursiveFileLookup", "true").parquet(f"{work}/inbox")
+        jobs.run_ingest_stream(inbox, f"{work}/seen", f"{work}/state", f"{work}/checkpoint", run="stream")
     assert replay(reqs, F.col("request_seq"), f"{work}/inbox", 4, restart) >= 2
     c = jobs.gateway_counters(spark, f"{work}/state").first()
     m = gateway.ingest_metrics(spark, sf001).first()
     assert tuple(c) == tuple(m)
+
+
+def test_later_runs_keep_and_respect_earlier_ones(spark, folder):
+    from headwire.plans import jobs
+    log = spark.read.parquet(f"{folder}/ingest_requests.parquet")
+    state = gateway.run_ingest_in_two(spark, folder, 0.4)
+    cut = spark.read.parquet(f"{state}/verdicts").where("run = 'stream'").selectExpr("max(request_seq)").first()[0]
+    verdict = model.verdicts([(r["request_seq"], r["body"]) for r in table(folder, "ingest_requests")],
+                             [r["id"] for r in table(folder, "seen_ids")])
+    accepted = {s for s, (_, v) in verdict.items() if v == "accepted"}
+
+    def check():
+        out = jobs.ingest_outputs(spark, state)
+        assert spark_rows(out["verdicts"], ["request_seq", "id", "verdict"]) == collections.Counter(
+            (s, i, v) for s, (i, v) in verdict.items())
+        assert sorted(r.offset for r in out["topic"].select("offset").collect()) == sorted(accepted)
+        assert tuple(out["metrics"].first()) == tuple(gateway.ingest_metrics(spark, folder).first())
+        seen_after = jobs.read_seen_ids(spark, f"{state}/seen_ids")
+        assert seen_after.count() == len(table(folder, "seen_ids")) + len(accepted)
+
+    check()
+    jobs.ingest_job(log.where(log.request_seq > cut), f"{state}/seen_ids", state, run="batch")  # a retry
+    check()

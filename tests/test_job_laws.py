@@ -10,8 +10,9 @@ from headwire.plans import gateway, jobs
 from headwire.sources.replay import replay
 from headwire.sources.tables import fresh_dir, stream_table
 from headwire.sources.topic import read_topic_stream
+from headwire.streaming.first_seen import first_rows, with_new_keys
 from headwire.streaming.operators import stream_dedup
-from headwire.streaming.runner import run_until_caught_up
+from headwire.streaming.runner import run_stream
 from tests.helpers import spark_rows
 
 COLS = ["id", "seq", "headline", "source", "timestamp", "event_date"]
@@ -52,7 +53,7 @@ def test_exact_dedup_state_survives_restarts(spark, sf001):
 
     def restart(_i):
         decoded = decode_topic(read_topic_stream(spark, f"{work}/topic")).select("id", "partition", "offset")
-        run_until_caught_up(stream_dedup(decoded).writeStream.format("parquet")
+        run_stream(stream_dedup(decoded).writeStream.format("parquet")
                             .option("checkpointLocation", f"{work}/checkpoint"), f"{work}/out")
 
     assert replay(messages, F.col("timestamp"), f"{work}/topic", 3, restart) == 3
@@ -62,10 +63,16 @@ def test_exact_dedup_state_survives_restarts(spark, sf001):
     assert set(ids) == all_ids and max(ids.values()) == 1
 
 
-def test_live_job_prints_changed_groups(spark, sf001):
-    from headwire.plans.streams import fit_and_save_classifier
-    work = fresh_dir(spark, "live-console")
-    fit_and_save_classifier(spark, sf001, f"{work}/model")
-    jobs.run_live_sentiment(stream_table(spark, sf001, "topic_messages"), f"{work}/model", None, f"{work}/checkpoint")
-    commits = spark.sparkContext.wholeTextFiles(f"{work}/checkpoint/commits").count()
-    assert commits >= 1
+def test_first_rows_do_not_depend_on_the_clock(spark):
+    work = fresh_dir(spark, "first-rows")
+    batches = [[("a", 2, "late"), ("a", 1, "early"), (None, 3, "no id")], [("a", 0, "again"), ("b", 4, "new"), (None, 5, "x")]]
+    got = []
+
+    def keep(batch, _i):
+        got.append({tuple(r) for r in first_rows(batch, "id", ["n"]).select("id", "n", "text").collect()})
+
+    for rows in batches:
+        spark.createDataFrame(rows, "id string, n int, text string").coalesce(1).write.mode("append").parquet(f"{work}/in")
+        stream = spark.readStream.schema("id string, n int, text string").parquet(f"{work}/in")
+        run_stream(with_new_keys(stream, "id").writeStream.option("checkpointLocation", f"{work}/checkpoint").foreachBatch(keep))
+    assert got == [{("a", 1, "early"), (None, 3, "no id")}, {("b", 4, "new")}]

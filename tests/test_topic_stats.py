@@ -109,7 +109,9 @@ def test_wordlist_sentiment(spark, folder):
     got = spark_rows(topic.wordlist_sentiment(spark, folder), ["partition", "offset", "score", "sentiment"])
     assert got == want, diff(got, want)
     fallback = spark_rows(topic.sentiment_fallback(spark, folder), ["partition", "offset", "sentiment"])
-    assert fallback == collections.Counter((p, o, s) for p, o, _, s in want.elements())
+    assert fallback == collections.Counter(
+        (m["p"], m["o"], "neutral" if len(m["h"] or "") > topic.MAX_SCORED_CHARS else model.wordlist(m["h"])[1])
+        for m in decoded(folder))
 
 
 def test_outlet_lateness(spark, folder):
