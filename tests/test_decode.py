@@ -60,3 +60,42 @@ def test_decode_odd_payloads(spark):
     assert got[7] == (None, " x ", None, None)
     # Only digits: a decimal number, so epoch seconds, never the year 2024.
     assert got[8] == (None, None, None, 2024000000)
+
+
+def test_only_one_whole_json_object_counts(spark):
+    # Made-up payloads: text around or after an object, and JSON dialects.
+    from headwire.operators.contract import validate_contract
+    from headwire.operators.events import decode_topic
+    good = ('{"id": "123e4567-e89b-12d3-a456-426614174000", "headline": "x", "source": "s", "timestamp": 1e9}')
+    bad = [good + " junk", good + good, f"{good},{good}", good + "]", good.replace('"', "'"), good.replace("1e9", "NaN"), good[:-1]]
+    rows = [(i, text) for i, text in enumerate([good, f" {good} ", *bad])]
+    requests = spark.createDataFrame(rows, "request_seq long, body string")
+    assert {r.request_seq for r in validate_contract(requests).where("valid").collect()} == {0, 1}
+    messages = requests.selectExpr("0 AS partition", "request_seq AS offset", "CAST(body AS binary) AS value",
+                                   "timestamp'2024-01-01' AS timestamp")
+    assert {r.offset for r in decode_topic(messages).where("id IS NOT NULL").collect()} == {0, 1}
+
+
+def test_times_and_ids_end_where_the_text_ends(spark):
+    # Made-up members: a final newline, and exponents, which only JSON numbers may have.
+    from headwire.operators.contract import canonical_ids, parse_event_times
+    bodies = [r'{"id": "123e4567-e89b-12d3-a456-426614174000\n", "timestamp": "2024-01-01T00:00:00Z\n"}',
+              r'{"id": "123e4567-e89b-12d3-a456-426614174000", "timestamp": "1705507751\n"}',
+              '{"id": "x", "timestamp": "1e9"}', '{"id": "x", "timestamp": 1e9}']
+    requests = spark.createDataFrame(list(enumerate(bodies)), "request_seq long, body string")
+    assert {r.request_seq for r in canonical_ids(requests).where("canonical_id IS NOT NULL").collect()} == {1}
+    assert {r.request_seq for r in parse_event_times(requests).where("event_time IS NOT NULL").collect()} == {3}
+
+
+def test_utc_date_and_hour_of_far_years(spark):
+    from pyspark.sql import functions as F
+
+    from headwire.functions import utc_date, utc_hour
+    at = spark.sql("SELECT timestamp'2300-01-01 23:59:59.999999Z' AS t")
+    assert at.select(utc_date(F.col("t")).cast("string"), utc_hour(F.col("t"))).first()[:] == ("2300-01-01", 23)
+
+
+def test_archive_lines_hold_null_members(spark):
+    from headwire.sources.archive import archive_lines
+    events = spark.sql("SELECT 'a' AS id, NULL AS headline, NULL AS source, CAST(NULL AS timestamp) AS timestamp")
+    assert archive_lines(events, "UTC").first().line == '{"id":"a","headline":null,"source":null,"timestamp":null}'

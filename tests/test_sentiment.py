@@ -51,3 +51,16 @@ def test_python_and_column_wordlist_agree(spark, sf001):
     both = sentiment.score_with(df, sentiment.wordlist_scorer, out="py").withColumn(
         "col", sentiment.wordlist_sentiment(F.col("headline")))
     assert both.filter(F.col("py") != F.col("col")).count() == 0
+
+
+def test_one_failing_text_costs_few_calls():
+    calls = []
+
+    def scorer(texts):
+        calls.append(len(texts))
+        if "bad" in texts:
+            raise ValueError("cannot score this text")
+        return ["positive"] * len(texts)
+
+    labels = sentiment._labels_by_halves(scorer, ["fine"] * 7000 + ["bad"] + ["fine"] * 2999, "neutral")
+    assert labels.count("neutral") == 1 and labels[7000] == "neutral" and len(labels) == 10000 and len(calls) < 40
