@@ -27,8 +27,8 @@ def quality_classifier(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    return keep_one_of_each_group(docs)
+    """One document of each group that shares 80 percent or more of its five-word shingles."""
+    return keep_one_of_each_group(docs, percent=80)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -4,9 +4,9 @@ A document is the set of its distinct five-word shingles.  Its signature is
 55 MinHash values of 12 bits, in 11 chunks of five.  Two signatures that
 differ in at most 21 values have a chunk that differs in at most one, so
 each chunk is looked up five times, each time without one of its values:
-every pair within that distance meets.  (At a similarity of 0.85 a pair
-differs in 8 values on average, and in more than 21 about once in a
-million.)
+every pair within that distance meets.  Pairs further apart meet too unless
+each of their chunks differs in two values or more, so a pair with a
+similarity of 0.8 is missed less than once in a million.
 
 Pairs that meet are screened by the parities of their sets: each shingle
 flips one of 512 bits, so the bits that differ are never more than the
