@@ -28,6 +28,8 @@ CHUNKS = 11
 VALUES = 5
 BITS = 12
 PARITY_BITS = 512
+#: Copies of one shingle set are dealt over up to so many shares when they are joined to their group.
+SHARES = 1000
 
 _SIGNATURE = [f"s{i}" for i in range(CHUNKS)]
 _PARITIES = [f"p{i}" for i in range(PARITY_BITS // 64)]
@@ -149,7 +151,9 @@ def near_duplicate_groups(docs: DataFrame, *, percent: int = 85) -> DataFrame:
     roots = components(links.unionByName(more))
 
     of_set = firsts.join(roots, firsts.id == roots.node, "left").select("set_key", F.coalesce("root", "id").alias("component_id"))
-    out = features.select("id", "text_key", "n_shingles", "set_key").join(of_set, "set_key", "left")
+    features = features.select("id", "text_key", "n_shingles", "set_key", F.pmod(F.xxhash64("id", "text_key"), F.lit(SHARES)).alias("share"))
+    of_share = features.select("set_key", "share").distinct().join(of_set, "set_key")
+    out = features.join(of_share, ["set_key", "share"], "left")
     group = F.coalesce("component_id", "id")
     return out.select(F.col("id").alias("doc_id"), "text_key", "n_shingles", group.alias("component_id"), (F.col("id") == group).alias("kept"))
 
