@@ -1,6 +1,7 @@
 """Silver rules, dedup and bronze quality views, checked against the Python model."""
 
 import collections
+import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
@@ -41,7 +42,6 @@ def test_split_is_exact(spark, folder):
 
 def test_silver_job_matches_model_and_is_repeatable(spark, folder):
     best = model_silver(bronze_rows(folder))
-    import datetime as dt
     want = collections.Counter(
         (i, s, h, src, t, (model.EPOCH + dt.timedelta(microseconds=t)).date().isoformat())
         for i, (s, _, h, src, t) in best.items())
@@ -53,6 +53,24 @@ def test_silver_job_matches_model_and_is_repeatable(spark, folder):
     assert spark_rows(lakehouse.silver_job(spark, folder), cols) == first
 
 
+def test_daily_and_hourly_counts(spark, folder):
+    volume, hours, tones = collections.Counter(), collections.Counter(), collections.defaultdict(collections.Counter)
+    for _, _, headline, source, time in model_silver(bronze_rows(folder)).values():
+        at = model.EPOCH + dt.timedelta(microseconds=time)
+        day = at.date().isoformat()
+        volume[day, source] += 1
+        hours[day, at.hour] += 1
+        tones[day, source][model.wordlist(headline)[1]] += 1
+    assert volume
+    assert spark_rows(lakehouse.daily_source_volume(spark, folder), ["event_date", "source", "rows"]) == \
+        collections.Counter((*k, n) for k, n in volume.items())
+    assert spark_rows(lakehouse.hourly_volume_by_date(spark, folder), ["event_date", "hour", "rows"]) == \
+        collections.Counter((*k, n) for k, n in hours.items())
+    daily = lakehouse.daily_sentiment_by_source(spark, folder)
+    assert spark_rows(daily, ["event_date", "source", "sentiment", "count"]) == \
+        collections.Counter((*k, tone, n) for k, c in tones.items() for tone, n in c.items())
+
+
 def test_silver_date_slice_is_one_partition(spark, sf001):
     rows = spark_rows(lakehouse.silver_date_slice(spark, sf001), ["event_date"])
     assert set(rows) == {("2024-01-15",)}
