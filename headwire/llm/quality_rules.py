@@ -34,43 +34,63 @@ def _repeated_words(tokens: Column) -> Column:
     return F.when(F.size(tokens) <= WINDOW, 0).otherwise(repeats)
 
 
-def _line_facts(line: Column) -> Column:
-    """Key of the normalised line, its length, and its highest word key (a mark that copies share)."""
-    key = F.xxhash64(F.lower(F.trim(line)))
-    mark = F.array_max(F.transform(F.split(line, " "), lambda w: F.xxhash64(w)))
-    return F.struct(key.alias("line"), F.length(F.trim(line)).alias("chars"), F.struct(mark.alias("word"), key.alias("line")).alias("mark"))
+def _line_key(line: Column) -> Column:
+    return F.xxhash64(F.lower(F.trim(line)))
 
 
-def _with_context(lines: Column) -> Column:
-    """Each line with the highest word key of the text's other lines."""
-    def add(all_lines):
-        first = F.array_max(F.transform(all_lines, lambda x: x["mark"]))
-        return let(first, lambda top: let(
-            F.array_max(F.transform(F.filter(all_lines, lambda x: x["line"] != top["line"]), lambda x: x["mark"])),
-            lambda second: F.transform(all_lines, lambda x: F.struct(
-                x["line"].alias("line"), x["chars"].alias("chars"),
-                F.when(x["line"] != top["line"], top["word"]).otherwise(second["word"]).alias("context")))))
+def _host_and_text(docs: DataFrame) -> tuple[Column, Column]:
+    return F.xxhash64(docs["source"]).alias("host"), F.xxhash64(docs["text"]).alias("text_key")
 
-    return let(lines, add)
 
+def boilerplate(docs: DataFrame, max_documents: int) -> DataFrame:
+    """The lines of each text that more than ``max_documents`` different documents of its host have: ``host, text_key, gone``.
 
-def document_figures(docs: DataFrame) -> DataFrame:
-    """Word, symbol and repetition counts of each text, and its lines: one row per row of ``docs``."""
-    text = F.coalesce("text", F.lit(""))
-    worded = F.filter(F.split(text, "\n"), lambda x: x.rlike(SPACED_WORD))
+    Documents are different when the lines that are rare on the host differ,
+    so that a page copied a thousand times doesn't turn its own lines into
+    boilerplate, whichever of the host's notices stand around it.
+    """
+    worded = F.filter(F.split("text", "\n"), lambda x: x.rlike(SPACED_WORD))
+    texts = written(docs.select(*_host_and_text(docs), F.array_distinct(F.transform(worded, _line_key)).alias("lines")).distinct(), "line-keys")
+    all_lines = F.aggregate("lines", F.lit(0).cast("long"), lambda a, x: a.bitwiseXOR(x)).alias("all_lines")
+    frequent = written(texts.select("host", F.explode("lines").alias("line")).groupBy("host", "line").count()
+                       .where(F.col("count") > max_documents).drop("count"), "frequent-lines")
+    found = written(texts.select("host", "text_key", all_lines, F.explode("lines").alias("line")).join(frequent, ["host", "line"])
+                    .groupBy("host", "text_key", "all_lines").agg(F.collect_list("line").alias("lines"), F.bit_xor("line").alias("shared")),
+                    "texts-with-frequent-lines")
+    common = written(found.select("host", F.col("all_lines").bitwiseXOR(F.col("shared")).alias("rare_lines"), F.explode("lines").alias("line"))
+                     .distinct().groupBy("host", "line").count().where(F.col("count") > max_documents).drop("count"), "boilerplate-lines")
+    return (found.select("host", "text_key", F.explode("lines").alias("line")).join(common, ["host", "line"])
+            .groupBy("host", "text_key").agg(F.collect_list("line").alias("gone")))
+
+
+def _judged(docs: DataFrame, min_words: int, max_repeated_percent: int, max_documents: int, min_chars_left: int) -> DataFrame:
+    """Each row of ``docs`` as ``doc``, with its figures and whether it is kept."""
+    gone = written(boilerplate(docs, max_documents), "boilerplate-of-texts")
+    host, text_key = _host_and_text(docs)
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), host, text_key).join(gone, ["host", "text_key"], "left")
+    text = F.coalesce(F.col("doc")["text"], F.lit(""))
 
     def of_words(w):
         return F.struct(F.size(w).cast("long").alias("n_words"), F.length(F.array_join(w, "")).cast("long").alias("word_chars"),
                         _repeated_words(w).cast("long").alias("n_repeat_words"))
 
-    def of_lines(x):
-        return F.struct((F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
-                        F.array_distinct(_with_context(F.transform(x, _line_facts))).alias("lines"))
+    def of_lines(lines):
+        worded = F.filter(lines, lambda x: x.rlike(SPACED_WORD))
+        left = F.when(F.col("gone").isNull(), lines).otherwise(F.filter(lines, lambda x: ~F.array_contains("gone", _line_key(x))))
+        return F.struct(let(worded, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
+                        _chars(lines).alias("chars"), left.alias("left"))
 
-    return (docs.select("doc_id", F.xxhash64("source").alias("host"), F.xxhash64("text").alias("text_key"), "text",
-                        F.inline(F.transform(F.array(words(text, SPACED_WORD)), of_words)))
+    base_failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") * 100 > F.col("n_words") * max_repeated_percent)
+    depleted = F.col("gone").isNotNull() & (F.col("chars_left") * 2 < F.col("chars")) & (F.col("chars_left") < min_chars_left)
+    return (rows.select("*", F.inline(F.transform(F.array(words(text, SPACED_WORD)), of_words)))
+            .select("*", F.inline(F.transform(F.array(F.split(text, "\n")), of_lines)))
             .withColumn("n_symbols", F.regexp_count(text, F.lit("[#*$%&|<>]")).cast("long"))
-            .select("*", F.inline(F.transform(F.array(worded), of_lines))).drop("text"))
+            .withColumn("chars_left", _chars(F.col("left")))
+            .withColumn("base_failed", base_failed).withColumn("kept", ~F.col("base_failed") & ~depleted))
+
+
+def _chars(lines: Column) -> Column:
+    return F.aggregate(lines, F.lit(0).cast("long"), lambda a, x: a + F.length(F.trim(x)))
 
 
 def quality_verdicts(docs: DataFrame, *, min_words: int = 20, max_repeated_percent: int = 30, max_documents: int = 10,
@@ -80,37 +100,21 @@ def quality_verdicts(docs: DataFrame, *, min_words: int = 20, max_repeated_perce
     ``base_failed`` holds for texts of fewer than ``min_words`` words, or with
     more than ``max_repeated_percent`` of them in repeated eight-word windows.
 
-    Others are judged by what their host (``source``) repeats.  Lines are
-    compared trimmed and in lower case.  A line is boilerplate when more than
-    ``max_documents`` different documents of the host have it.  Documents
-    whose other lines have the same highest word key count as one, and so do
-    equal texts, so that a page copied a thousand times doesn't turn its own
-    lines into boilerplate; a line found mostly in such copies is left alone.
-    A document is depleted, and rejected, when without boilerplate less than
-    half of its lines' text and fewer than ``min_chars_left`` characters remain.
+    Others are judged by what their host (``source``) repeats.  Lines are compared
+    trimmed and in lower case.  A line is boilerplate when more than
+    ``max_documents`` different documents of the host have it; see
+    ``boilerplate`` for copies.  A document is depleted,
+    and rejected, when without such lines less than half of its lines' text and fewer than
+    ``min_chars_left`` characters remain.
 
     NULL and empty texts fail.  Documents without a source share one host.
     Repeated rows get the same verdict.  Other columns are not used.
     """
-    figures = written(document_figures(docs), "quality-figures")
-    lines = (figures.select("host", "text_key", F.inline("lines"))
-             .groupBy("host", "text_key", "line").agg(F.max("context").alias("context"), F.max("chars").alias("chars")))
-    common = (lines.groupBy("host", "line", "context").agg(F.count("*").alias("n"))
-              .groupBy("host", "line").agg(F.count("context").alias("different"), F.sum("n").alias("n"))
-              .where((F.col("different") > max_documents) & (F.col("different") * 4 > F.col("n"))))
-    removed = (lines.join(common.select("host", "line"), ["host", "line"])
-               .groupBy("host", "text_key").agg(F.sum("chars").alias("removed")))
-    base_failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") * 100 > F.col("n_words") * max_repeated_percent)
-    before = F.aggregate("lines", F.lit(0).cast("long"), lambda a, x: a + x["chars"])
-    depleted = (F.col("removed") * 2 > F.col("chars")) & (F.col("chars") - F.col("removed") < min_chars_left)
-    return (figures.withColumn("chars", before).drop("lines").join(removed, ["host", "text_key"], "left")
-            .withColumn("base_failed", base_failed)
-            .withColumn("kept", ~F.col("base_failed") & ~F.coalesce(depleted, F.lit(False)))
-            .select("doc_id", "host", "text_key", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"))
+    return (_judged(docs.select("doc_id", "source", "text"), min_words, max_repeated_percent, max_documents, min_chars_left)
+            .select("doc.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"))
 
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs``, all columns unchanged, that ``quality_verdicts`` keeps."""
-    rejected = written(quality_verdicts(docs).where(~F.col("kept")).select("host", "text_key").distinct(), "rejected")
-    same = (F.xxhash64(docs["source"]) == rejected["host"]) & (F.xxhash64(docs["text"]) == rejected["text_key"])
-    return docs.join(rejected, same, "left_anti")
+    """The rows of ``docs`` that ``quality_verdicts`` keeps, all columns unchanged."""
+    kept = _judged(docs, min_words=20, max_repeated_percent=30, max_documents=10, min_chars_left=50).where("kept")
+    return kept.select("doc.*")
