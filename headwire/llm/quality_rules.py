@@ -64,7 +64,7 @@ def boilerplate(docs: DataFrame, max_documents: int) -> DataFrame:
 
 
 def _judged(docs: DataFrame, min_words: int, max_repeated_percent: int, max_documents: int, min_chars_left: int) -> DataFrame:
-    """Each row of ``docs`` as ``doc``, with its figures and whether it is kept."""
+    """Each row of ``docs`` as ``doc``, with its figures, its text without boilerplate and whether it is kept."""
     gone = written(boilerplate(docs, max_documents), "boilerplate-of-texts")
     host, text_key = _host_and_text(docs)
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), host, text_key).join(gone, ["host", "text_key"], "left")
@@ -86,7 +86,8 @@ def _judged(docs: DataFrame, min_words: int, max_repeated_percent: int, max_docu
             .select("*", F.inline(F.transform(F.array(F.split(text, "\n")), of_lines)))
             .withColumn("n_symbols", F.regexp_count(text, F.lit("[#*$%&|<>]")).cast("long"))
             .withColumn("chars_left", _chars(F.col("left")))
-            .withColumn("base_failed", base_failed).withColumn("kept", ~F.col("base_failed") & ~depleted))
+            .withColumn("base_failed", base_failed).withColumn("kept", ~F.col("base_failed") & ~depleted)
+            .withColumn("clean_text", F.when(F.col("kept"), F.array_join("left", "\n"))))
 
 
 def _chars(lines: Column) -> Column:
@@ -95,26 +96,34 @@ def _chars(lines: Column) -> Column:
 
 def quality_verdicts(docs: DataFrame, *, min_words: int = 20, max_repeated_percent: int = 30, max_documents: int = 10,
                      min_chars_left: int = 50) -> DataFrame:
-    """Whether each document is kept, with the figures that decide it.
+    """Whether each document is kept, with the figures that decide it and the text to keep.
 
     ``base_failed`` holds for texts of fewer than ``min_words`` words, or with
     more than ``max_repeated_percent`` of them in repeated eight-word windows.
 
-    Others are judged by what their host (``source``) repeats.  Lines are compared
+    Others lose what their host (``source``) repeats.  Lines are compared
     trimmed and in lower case.  A line is boilerplate when more than
     ``max_documents`` different documents of the host have it; see
-    ``boilerplate`` for copies.  A document is depleted,
-    and rejected, when without such lines less than half of its lines' text and fewer than
+    ``boilerplate`` for copies.  ``clean_text`` is the text of a kept document
+    without such lines, the others in their order.  A document is depleted,
+    and rejected, when less than half of its lines' text and fewer than
     ``min_chars_left`` characters remain.
 
     NULL and empty texts fail.  Documents without a source share one host.
     Repeated rows get the same verdict.  Other columns are not used.
     """
     return (_judged(docs.select("doc_id", "source", "text"), min_words, max_repeated_percent, max_documents, min_chars_left)
-            .select("doc.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"))
+            .select("doc.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "clean_text"))
 
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that ``quality_verdicts`` keeps, all columns unchanged."""
+    """The rows of ``docs`` that ``quality_verdicts`` keeps, their ``text`` without boilerplate and the other columns unchanged.
+
+    A column ``n_chars`` follows the shortened text.
+    """
     kept = _judged(docs, min_words=20, max_repeated_percent=30, max_documents=10, min_chars_left=50).where("kept")
-    return kept.select("doc.*")
+    clean = {"text": F.col("clean_text")}
+    if "n_chars" in docs.columns:
+        length = F.length("clean_text").cast(docs.schema["n_chars"].dataType)
+        clean["n_chars"] = F.when(F.col("gone").isNull(), F.col("doc")["n_chars"]).otherwise(length)
+    return kept.select(*[clean.get(c, F.col("doc")[c]).alias(c) for c in docs.columns])

@@ -35,8 +35,8 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quality_rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Which documents pass the repetition rules and aren't mostly boilerplate of their source."""
-    return quality_rules.quality_verdicts(load(spark, tables_dir, "documents")).drop("host", "text_key")
+    """Which documents pass the repetition rules and aren't mostly boilerplate of their source, and their texts without it."""
+    return quality_rules.quality_verdicts(load(spark, tables_dir, "documents"))
 
 
 #: Rules for urls, most general first.
