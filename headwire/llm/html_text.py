@@ -36,6 +36,23 @@ CONTAINERS = set("html body main article section div table tbody tr td center".s
 ASIDES = set("head nav header footer aside form menu dialog button script style template noscript select".split())
 #: Other elements that begin and end a block of text.
 BLOCKS = set("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd pre blockquote figure figcaption address hr th thead tfoot caption fieldset details summary".split())
+#: Elements without content, and so without an end.
+VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+_ROWS = set("thead tbody tfoot tr td th caption".split())
+_CELLS = set("table td th caption".split())
+_IN_HEAD = set("html head title base link meta script style template noscript".split())
+_TRACKED = CONTAINERS | ASIDES | BLOCKS
+#: Elements whose start ends an open paragraph.
+_END_P = _TRACKED - _ROWS - _IN_HEAD - set("body button select".split())
+_PLAIN_BLOCKS = BLOCKS - VOID
+_ITEM_BOUNDS = _TRACKED - set("address div p".split())
+#: Open elements that a start tag ends, as their own end tags may be left out, and those that it doesn't look beyond.
+_ENDED_BY = {
+    "li": ({"li"}, _ITEM_BOUNDS), "dt": ({"dt", "dd"}, _ITEM_BOUNDS), "dd": ({"dt", "dd"}, _ITEM_BOUNDS),
+    "td": ({"td", "th", "caption"}, {"table", "tr"}), "th": ({"td", "th", "caption"}, {"table", "tr"}), "tr": ({"tr", "caption"}, {"table"}),
+    **dict.fromkeys(("thead", "tbody", "tfoot"), ({"thead", "tbody", "tfoot", "tr", "caption"}, {"table"})),
+}
 #: Words in a class, id or role that mark such elements too.
 ASIDE_WORDS = set("""ad ads advert advertisement adverts advertising banner breadcrumb breadcrumbs comment comments consent cookie
     cookies disqus footer header masthead menu modal nav navbar navigation newsletter notice notices notification pager pagination
@@ -56,21 +73,54 @@ def _is_aside(tag: str, names: list[str], attributes: str) -> bool:
     return any(m & ASIDE_WORDS and not m & FRAME_WORDS for m in marks)
 
 
+def _end(stack: list[tuple[str, str | None]], tags: set[str], bounds: set[str]) -> bool:
+    """End the innermost open element of ``tags``, with all inside it, unless one of ``bounds`` lies between."""
+    for i in range(len(stack) - 1, -1, -1):
+        if stack[i][0] in tags:
+            del stack[i:]
+            return True
+        if stack[i][0] in bounds:
+            break
+    return False
+
+
+def _end_tag(stack: list[tuple[str, str | None]], tag: str) -> None:
+    bounds = {"table"} if tag in _ROWS else _CELLS | {"ul", "ol"} if tag == "li" else _CELLS
+    _end(stack, _HEADINGS if tag in _HEADINGS else {tag}, bounds)
+
+
+def _implied_ends(stack: list[tuple[str, str | None]], tag: str) -> None:
+    """End the elements that a start of ``tag`` ends."""
+    if tag not in _IN_HEAD:
+        _end(stack, {"head"}, _TRACKED)
+    if tag in _ENDED_BY:
+        while _end(stack, *_ENDED_BY[tag]):
+            pass
+    if tag in _END_P:
+        _end(stack, {"p"}, _CELLS | {"button"})
+
+
 def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
     """Each block of text outside asides, in page order, with the path of the containers around it."""
-    stack: list[tuple[str, str | None]] = []  # tag and its name in the path; None for an aside
+    stack: list[tuple[str, str | None]] = []  # tag and its name in the path: None for an aside, empty for what is no container
     parts: list[str] = []
     at = 0
 
+    def add(text):
+        if stack and stack[-1][0] == "head" and text.strip():
+            stack.pop()
+        if not any(name is None for _, name in stack):
+            parts.append(html.unescape(text))
+
     def block():
         text = " ".join("".join(parts).split())
         parts.clear()
         if text:
-            yield tuple(name for _, name in stack), text
+            yield tuple(name for _, name in stack if name), text
 
     for token in _TOKEN.finditer(page):
-        if at < token.start() and not any(name is None for _, name in stack):
-            parts.append(html.unescape(page[at:token.start()]))
+        if at < token.start():
+            add(page[at:token.start()])
         at = token.end()
         closing, tag, attributes = token[2], (token[3] or "").lower(), token[4] or ""
         if tag == "br":
@@ -78,21 +128,21 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
         if not tag:
             continue
         names = _names(attributes) if "=" in attributes else []
-        aside = not closing and tag not in ("html", "body", "br", "hr", "img", "input", "meta", "link") and _is_aside(tag, names, attributes)
-        if tag in CONTAINERS or tag in ASIDES or tag in BLOCKS or aside:
+        aside = not closing and tag not in VOID and tag not in ("html", "body") and _is_aside(tag, names, attributes)
+        if tag in _TRACKED or aside:
             yield from block()
         if closing:
-            open_at = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
-            if open_at is not None:
-                del stack[open_at:]
-        elif aside and not attributes.endswith("/"):
-            stack.append((tag, None))
+            _end_tag(stack, tag)
+            continue
+        _implied_ends(stack, tag)
+        if aside:
+            if not attributes.endswith("/"):
+                stack.append((tag, None))
         elif tag in CONTAINERS:
             stack.append((tag, ".".join([tag, *sorted({re.sub(r"\d+", "0", n) for n in names})])))
-        elif any(t == tag for t, name in stack if name is None):
-            stack.append((tag, ""))  # so that its end doesn't close the aside of the same tag
-    if not any(name is None for _, name in stack):
-        parts.append(html.unescape(page[at:]))
+        elif tag in _PLAIN_BLOCKS or any(t == tag for t, name in stack if name is None):
+            stack.append((tag, ""))  # so that its end doesn't close an aside around it
+    add(page[at:])
     yield from block()
 
 
