@@ -3,9 +3,11 @@
 Every page names its containers by a path of tags and classes and says how
 much text stands in each.  Summed over a host, these sums elect the path of
 the article: the deepest one that still holds most of the text.  All pages
-are then read again at the elected path.
+are then read again.  Text outside the elected path, such as a title above it
+or a page of another layout, is left out only where the host repeats it.
 """
 
+import hashlib
 import html
 import re
 from collections import Counter
@@ -20,6 +22,8 @@ from headwire.llm.urls import host_of
 
 #: Share of the text that the elected container holds at least.
 MOST = 0.7
+#: A block belongs to the site when more than one in so many different pages of the host have it, and three at least.
+ONE_IN = 4
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -159,50 +163,71 @@ def container_sizes(found: list[tuple[tuple[str, ...], str]]) -> Counter:
     return sizes
 
 
-def main_text(page: str | None, elected: str | None) -> str:
-    """The blocks inside the elected path, or inside the page's own best container where it lacks that path."""
+def _key(text: str) -> int:
+    return int.from_bytes(hashlib.blake2b(text.encode(), digest_size=8).digest(), "big", signed=True)
+
+
+def main_text(page: str | None, elected: str | None, repeated: list[int] | None = None) -> str:
+    """The page's blocks without those that the host repeats outside the elected path.
+
+    Where the page lacks that path, its own best container takes its place.
+    """
     found = list(blocks(page or ""))
     sizes = container_sizes(found)
     if elected not in sizes:
         elected = max((p for p in sizes if sizes[p] >= MOST * sizes[""]), key=lambda p: (p.count("/") + bool(p), p), default="")
-    return "\n".join(text for path, text in found if elected in _within(path))
+    of_site = set(repeated or ())
+    return "\n".join(text for path, text in found if elected in _within(path) or _key(text) not in of_site)
 
 
 def _vote(batches):
+    """Text sizes of container paths, and the keys of each page's blocks."""
     for batch in batches:
         votes: Counter = Counter()
         for host, page in zip(batch.column("host").to_pylist(), batch.column("html")):
-            for place, size in container_sizes(list(blocks(page.as_py() or ""))).items():
-                votes[host, place] += size
-        hosts, places = zip(*votes) if votes else ((), ())
-        yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(places, pa.string()), pa.array(votes.values(), pa.int64())],
-                                         names=["host", "place", "chars"])
+            found = list(blocks(page.as_py() or ""))
+            for place, size in container_sizes(found).items():
+                votes[host, place, None, None] += size
+            whole = _key("\n".join(text for _, text in found))
+            for _, text in found:
+                votes[host, None, whole, _key(text)] = len(text)
+        hosts, places, wholes, keys = zip(*votes) if votes else ((), (), (), ())
+        yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(places, pa.string()), pa.array(wholes, pa.int64()),
+                                          pa.array(keys, pa.int64()), pa.array(votes.values(), pa.int64())],
+                                         names=["host", "place", "page", "block", "chars"])
 
 
 def _extract(batches):
     for batch in batches:
         for at in range(0, len(batch), 200):
             part = batch.slice(at, 200)
-            texts = [main_text(page.as_py(), place.as_py()) for page, place in zip(part.column("html"), part.column("place"))]
+            texts = [main_text(page.as_py(), place.as_py(), repeated.as_py())
+                     for page, place, repeated in zip(part.column("html"), part.column("place"), part.column("repeated"))]
             yield pa.RecordBatch.from_arrays([part.column("page_id"), part.column("url"), pa.array(texts, pa.string())], names=["page_id", "url", "text"])
 
 
 def article_paths(pages: DataFrame) -> DataFrame:
-    """The elected container path of each host: ``host, place``."""
-    votes = (pages.select(host_of(F.col("url")).alias("host"), "html").mapInArrow(_vote, "host string, place string, chars long")
-             .groupBy("host", "place").agg(F.sum("chars").alias("chars")))
-    votes = written(votes, "container-votes")
-    totals = votes.groupBy("host").agg(F.max("chars").alias("total"))
+    """The elected container path of each host, and the keys of the blocks that it repeats: ``host, place, repeated``."""
+    votes = written(pages.select(host_of(F.col("url")).alias("host"), "html")
+                    .mapInArrow(_vote, "host string, place string, page long, block long, chars long"), "container-votes")
+    sizes = votes.where("place is not null").groupBy("host", "place").agg(F.sum("chars").alias("chars"))
+    totals = votes.where("place = ''").groupBy("host").agg(F.sum("chars").alias("total"))
     depth = F.size(F.split("place", "/")) - (F.col("place") == "").cast("int")
-    return (votes.join(totals, "host").where(F.col("chars") >= F.col("total") * MOST)
-            .groupBy("host").agg(F.max(F.struct(depth, "chars", "place"))["place"].alias("place")))
+    places = (sizes.join(totals, "host").where(F.col("chars") >= F.col("total") * MOST)
+              .groupBy("host").agg(F.max(F.struct(depth, "chars", "place"))["place"].alias("place")))
+    seen = votes.where("block is not null").select("host", "page", "block").distinct()  # equal pages count once
+    different = seen.select("host", "page").distinct().groupBy("host").agg(F.count("*").alias("pages"))
+    repeated = (seen.groupBy("host", "block").agg(F.count("*").alias("n")).where("n >= 3").join(different, "host")
+                .where(F.col("n") * ONE_IN > F.col("pages")).groupBy("host").agg(F.collect_list("block").alias("repeated")))
+    return places.join(repeated, "host", "left").select("host", "place", "repeated")
 
 
 def page_texts(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and the article ``text`` of every page: its blocks, one per line.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts and
-    reader comments are left out; character references are decoded and white
+    reader comments are left out, and so is what a host repeats around its articles;
+    nothing else is.  Character references are decoded and white
     space inside a block becomes one space.  Pages without a host in their url
     vote together.  A NULL or empty page has an empty text.  Repeated rows
     stay repeated, other columns are not used, and an empty table gives an
@@ -210,5 +235,5 @@ def page_texts(pages: DataFrame) -> DataFrame:
     """
     paths = written(article_paths(pages), "article-paths")
     read = pages.select("page_id", "url", "html", host_of(F.col("url")).alias("host"))
-    placed = read.join(paths, "host", "left").select("page_id", "url", "html", "place")
+    placed = read.join(paths, "host", "left").select("page_id", "url", "html", "place", "repeated")
     return placed.mapInArrow(_extract, "page_id long, url string, text string")

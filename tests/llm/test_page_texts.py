@@ -17,3 +17,11 @@ from headwire.llm import html_text
 ])
 def test_elements_without_end_tags_end_where_the_next_begins(page):
     assert [text for _, text in html_text.blocks(page)] == ["One", "Two"]
+
+
+def test_only_what_the_host_repeats_is_cut_around_the_elected_place(spark):
+    page = "<body><div>Our site</div><article><h1>Title {0}</h1><p>Lead {0}</p><div class=content>{1}</div></article>"
+    other = "<body><div>Our site</div><div class=story>Another layout</div><article><div class=content>End</div></article>"
+    rows = [(i, "http://h.example/1", page.format(i, f"text {i} " * 40)) for i in range(12)] + [(50, "http://h.example/2", other)]
+    got = {r.page_id: r.text for r in html_text.page_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"Title {i}\nLead {i}\n" + (f"text {i} " * 40).strip() for i in range(12)} | {50: "Another layout\nEnd"}
