@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from headwire.llm.text import let
 
-#: Turn numbers that go into one text; longer dialogues give several.
-PART = 256
+#: Turns whose places are added up together, so that the work grows in proportion to a dialogue's length.
+SLICE = 256
 
 
 def _rendered(turns, speaker):
@@ -33,29 +33,33 @@ def _trained(said):
         span = F.array(F.struct(begin.alias("start"), end.alias("end")))
         return F.struct(end.alias("at"), F.when(t["own"], F.concat(state["spans"], span)).otherwise(state["spans"]).alias("spans"))
 
-    return F.aggregate(said, start, add, lambda state: state["spans"])
+    def joined(slices):
+        begins = F.aggregate(slices, F.array(F.lit(0)), lambda a, x: F.concat(a, F.array(F.element_at(a, -1) + x["at"])))
+        return let(begins, lambda at: F.flatten(F.transform(slices, lambda x, i: F.transform(x["spans"], lambda s: F.struct(
+            (s["start"] + F.get(at, i)).alias("start"), (s["end"] + F.get(at, i)).alias("end"))))))
+
+    firsts = F.sequence(F.lit(1), F.size(said), F.lit(SLICE))
+    return let(F.transform(firsts, lambda i: F.aggregate(F.slice(said, i, SLICE), start, add)), joined)
 
 
 def perspectives(turns: DataFrame) -> DataFrame:
-    """One text for each dialogue and participant: ``conv_id, part, speaker, n_turns, text, trained``.
+    """One text for each dialogue and participant: ``conv_id, speaker, n_turns, text, trained``.
 
     In a participant's text their own turns are the assistant's, the others
     speak as users under their names, and system turns stay.  ``trained``
     lists the character spans of the participant's contents, with the mark
     that ends them; only these are to be learned.
 
-    A dialogue is cut at every 256th turn number, so its length doesn't
-    matter; a part has texts for those who speak in it.  Turns of equal
+    Each text holds the whole dialogue, however long.  Turns of equal
     number are ordered by role and text, and repeated rows count once.  A turn
     without number comes first, one without role is said by ``unknown``, and a
     NULL text is empty.  Marks inside contents are broken up by a space.
     Dialogues of system turns only give no text, nor does an empty table.
     """
     turn = F.struct("turn", F.coalesce("role", F.lit("unknown")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    parts = (turns.select("conv_id", F.coalesce(F.floor(F.col("turn") / PART), F.lit(0)).alias("part"), turn.alias("said"))
-             .groupBy("conv_id", "part").agg(F.sort_array(F.collect_set("said")).alias("turns")))
+    dialogues = turns.select("conv_id", turn.alias("said")).groupBy("conv_id").agg(F.sort_array(F.collect_set("said")).alias("turns"))
     speakers = F.array_sort(F.array_distinct(F.filter(F.col("turns")["role"], lambda r: r != "system")))
-    sides = parts.select("conv_id", "part", "turns", F.explode(speakers).alias("speaker"))
+    sides = dialogues.select("conv_id", "turns", F.explode(speakers).alias("speaker"))
     text = let(_rendered(F.col("turns"), F.col("speaker")), lambda said: F.struct(
         F.array_join(F.transform(said, lambda t: F.concat(t["head"], t["body"])), "").alias("text"), _trained(said).alias("trained")))
-    return sides.select("conv_id", "part", "speaker", F.size("turns").alias("n_turns"), F.inline(F.array(text)))
+    return sides.select("conv_id", "speaker", F.size("turns").alias("n_turns"), F.inline(F.array(text)))
