@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headwire.llm import chat, decontamination, html_text, language_model, license_scan, mixing, near_duplicates, quality_classifier, quality_rules, urls
+from headwire.llm import (chat, decontamination, filter_audit, html_text, infilling, language_id, language_model, license_scan, mixing,
+                          near_duplicates, quality_classifier, quality_rules, urls)
 from headwire.llm.text import bucket
 from headwire.sources.tables import load
 
@@ -68,3 +69,23 @@ def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.coalesce(bucket(F.col("doc_id"), 7) == 2, F.lit(False))
     scores = language_model.text_scores(load(spark, tables_dir, "documents"), ~held_out)
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def infilling_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each document is rearranged for fill-in-middle training, with digests of the result and of the text restored from it."""
+    texts = infilling.fill_in_middle(load(spark, tables_dir, "documents"))
+    return texts.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2(infilling.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five quality filters remove per language at each step of every order, to see which ones do the same work."""
+    return filter_audit.interactions(filter_audit.failure_counts(load(spark, tables_dir, "documents"), load(spark, tables_dir, "labels")))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of each document, learned from three quarters of them."""
+    docs = load(spark, tables_dir, "documents")
+    held_out = F.coalesce(bucket(F.col("doc_id"), 4) == 2, F.lit(False))
+    found = language_id.languages(docs, language_id.fit(docs, ~held_out))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
