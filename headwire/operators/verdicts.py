@@ -10,6 +10,8 @@ requests of an id, so a hot id cannot pile up in one task:
    which is unique, so that join cannot skew either.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,22 +21,31 @@ from headwire.sources.tables import materialize
 from headwire.streaming.first_seen import with_new_keys
 
 
-def accepted_seqs(events: DataFrame, seen_ids: DataFrame) -> DataFrame:
-    """``request_seq`` of the first valid request per canonical id not already seen."""
-    firsts = events.groupBy("id").agg(F.min("request_seq").alias("request_seq"))
+def unseen(seen_ids: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that keeps the rows whose canonical id isn't in ``seen_ids``."""
     seen = seen_ids.select(canonical_uuid(F.col("id")).alias("id")).filter(F.col("id").isNotNull())
-    return firsts.join(seen, "id", "left_anti").select("request_seq", F.lit(True).alias("_accepted"))
+    return lambda rows: rows.join(seen, "id", "left_anti")
+
+
+def accepted_seqs(events: DataFrame, keep_new: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``request_seq`` of the first valid request per canonical id that ``keep_new`` keeps."""
+    firsts = events.groupBy("id").agg(F.min("request_seq").alias("request_seq"))
+    return keep_new(firsts).select("request_seq", F.lit(True).alias("_accepted"))
 
 
-def label_requests(checked: DataFrame, seen_ids: DataFrame, columns: tuple = ()) -> DataFrame:
+def label_requests(checked: DataFrame, seen_ids: DataFrame | Callable[[DataFrame], DataFrame], columns: tuple = ()) -> DataFrame:
     """``request_seq``, ``id`` (canonical, NULL when rejected), ``verdict`` and ``columns`` of checked requests.
 
+    ``seen_ids`` holds the ids accepted before, or is a function that keeps
+    the rows (``id, request_seq``, one per id) whose id is new.
+
     The parsed requests feed both the per-id minimum and the join back, so
     the columns that are needed are checkpointed once instead of parsed twice.
     """
     wanted = dict.fromkeys(["request_seq", "id", "valid", *columns])
     events = materialize(with_event_columns(checked).select(*wanted))
-    accepted = accepted_seqs(events.filter(F.col("valid")).select("id", "request_seq"), seen_ids)
+    keep_new = unseen(seen_ids) if isinstance(seen_ids, DataFrame) else seen_ids
+    accepted = accepted_seqs(events.filter(F.col("valid")).select("id", "request_seq"), keep_new)
     return _with_verdict(events, accepted)
 
 

@@ -109,7 +109,7 @@ def run_ingest(spark: SparkSession, tables_dir: str) -> str:
 def _fresh_state(spark: SparkSession, tables_dir: str, label: str) -> tuple[str, str]:
     """A new state folder for the gateway, and in it a copy of the seen-id table."""
     state = fresh_dir(spark, label)
-    seen(spark, tables_dir).write.parquet(f"{state}/seen_ids")
+    jobs.start_seen_ids(seen(spark, tables_dir), f"{state}/seen_ids")
     return state, f"{state}/seen_ids"
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from headwire.functions import canonical_uuid
 from headwire.operators.contract import check_requests
 from headwire.operators.events import DECODED_COLUMNS, decode_topic, encode_events
 from headwire.operators.quality import filter_invalid, silver_rows
@@ -22,6 +23,7 @@ from headwire.operators.sentiment import classify, load_classifier
 from headwire.operators.verdicts import claim_stream, label_claimed_batch, label_requests, metrics_of
 from headwire.sources import lake
 from headwire.sources.archive import archive_lines
+from headwire.sources.id_store import BUCKETS, IdStore
 from headwire.sources.tables import fresh_dir
 from headwire.streaming.first_seen import first_rows, with_new_keys
 from headwire.streaming.operators import event_watermark, running_counts
@@ -64,21 +66,21 @@ def write_ingest_outputs(labelled: DataFrame, batch_id: int, state_dir: str, see
         F.col("received_at").alias("timestamp"),
         F.lit(0).alias("timestampType"))
     messages.write.mode("overwrite").parquet(folder("topic"))
-    if not accepted.isEmpty():  # an empty file would wake a stream that watches the table
-        (accepted.select("id", F.col("received_at").alias("accepted_at"))
-         .write.mode("overwrite").parquet(f"{seen_path}/{_seen_folder(run)}-{batch_id}"))
+    IdStore(spark, seen_path).put(accepted.select("id", F.col("received_at").alias("accepted_at")), f"{run}-{batch_id}")
 
 
-def _seen_folder(run: str) -> str:
-    return f"accepted-by-{run}"
+def start_seen_ids(ids: DataFrame, seen_path: str, *, buckets: int = BUCKETS) -> None:
+    """Start a seen-id table with ids accepted before (``id, accepted_at``), in canonical form.
+
+    Every run reads the table in ``buckets`` tasks.
+    """
+    known = ids.select(canonical_uuid(F.col("id")).alias("id"), "accepted_at").where("id is not null")
+    IdStore(ids.sparkSession, seen_path, buckets=buckets).put(known, "earlier")
 
 
-def read_seen_ids(spark: SparkSession, seen_path: str, *, but_not_of: str | None = None) -> DataFrame:
-    """The seen-id table (``id, accepted_at``) with what every run added, or all runs but one."""
-    ids = spark.read.schema(SEEN_SCHEMA).option("recursiveFileLookup", "true").parquet(seen_path)
-    if but_not_of is None:
-        return ids
-    return ids.where(~F.col("_metadata.file_path").contains(f"/{_seen_folder(but_not_of)}-0/")).select("id", "accepted_at")
+def read_seen_ids(spark: SparkSession, seen_path: str) -> DataFrame:
+    """The seen-id table (``id, accepted_at``) with what every run added."""
+    return spark.read.schema(SEEN_SCHEMA).option("recursiveFileLookup", "true").parquet(seen_path)
 
 
 def ingest_job(requests: DataFrame, seen_path: str, state_dir: str, *, run: str) -> None:
@@ -87,10 +89,13 @@ def ingest_job(requests: DataFrame, seen_path: str, state_dir: str, *, run: str)
     Every run has a name.  Runs share the seen-id table and ``state_dir``:
     each adds its messages, verdicts and counters to those of earlier runs
     and treats their accepted ids as duplicates.  Repeating a run under its
-    name replaces what it wrote, so an interrupted run can be retried.
+    name replaces what it wrote, so an interrupted run can be retried.  The
+    seen-id table (see ``start_seen_ids``) is bucketed, so a run shuffles its
+    own ids only.
     """
-    seen_ids = read_seen_ids(requests.sparkSession, seen_path, but_not_of=run)
-    labelled = label_requests(check_requests(requests), seen_ids, (*EVENT_COLUMNS, "_errors"))
+    seen_ids = IdStore(requests.sparkSession, seen_path)
+    labelled = label_requests(check_requests(requests), lambda firsts: seen_ids.without_known(firsts, but_not_of=f"{run}-0"),
+                              (*EVENT_COLUMNS, "_errors"))
     write_ingest_outputs(labelled, 0, state_dir, seen_path, run)
 
 
@@ -221,6 +226,27 @@ def merge_into_silver(new_events: DataFrame, silver_path: str, quarantine_path:
     spark.read.parquet(staged_bad).select(*current_q.columns).write.mode("append").parquet(quarantine_path)
 
 
+def load_into_silver(new_events: DataFrame, silver_path: str, quarantine_path: str, known_ids: IdStore, *, run: str,
+                     order: list[str]) -> None:
+    """Add one run of newly landed events to silver: the first valid row, in ``order``, of each id that no run has brought.
+
+    Runs have names and bring different messages.  ``known_ids`` holds the
+    ids of all runs, so silver itself isn't read.  Each run has its own
+    folder under the dates it touches and under quarantine; repeating a run
+    replaces those, so an interrupted run can be retried.
+    """
+    spark = new_events.sparkSession
+    stored_id = F.coalesce(F.concat(F.lit("="), "event_id"), F.lit("null"))  # silver takes NULL as one id
+    candidates = silver_rows(new_events, order).withColumnRenamed("id", "event_id").withColumn("id", stored_id)
+    staged = f"{fresh_dir(spark, 'silver-load')}/new"
+    known_ids.without_known(candidates, but_not_of=run).write.parquet(staged)
+    inserts = spark.read.schema(candidates.schema).parquet(staged)
+    known_ids.put(inserts, run)
+    inserts = inserts.drop("id").withColumnRenamed("event_id", "id").withColumn("run", F.lit(run))
+    lake.replace_partitions(inserts, silver_path, ["event_date", "run"])
+    lake.replace_partitions(filter_invalid(new_events).withColumn("run", F.lit(run)), quarantine_path, ["run"])
+
+
 # ---------------------------------------------------------- live sentiment
 
 def run_live_sentiment(topic_stream: DataFrame, model_path: str, out_dir: str, checkpoint: str, *,

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from headwire.functions import utc_date, utc_hour
 from headwire.operators import history, quality, reports, sentiment
 from headwire.operators.events import decode_topic
-from headwire.plans.jobs import merge_into_silver
+from headwire.plans.jobs import load_into_silver, merge_into_silver
 from headwire.plans.jobs import silver_job as run_silver_job
 from headwire.sources import lake
+from headwire.sources.id_store import IdStore
 from headwire.sources.tables import fresh_dir, load
 
 SILVER_COLUMNS = ["id", "seq", "headline", "source", "timestamp", "event_date"]
@@ -306,19 +307,17 @@ def first_to_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_silver_by_day(spark: SparkSession, tables_dir: str) -> str:
     """Load silver from the topic in one run per UTC day of arrival; returns the silver path.
 
-    Each run inserts the day's events whose id silver doesn't hold yet and
+    Each run inserts the day's events whose id no earlier run has brought and
     quarantines its invalid rows; repeating a run changes nothing.
     """
     work = fresh_dir(spark, "silver-days")
     arrivals = decode_topic(load(spark, tables_dir, "topic_messages")).withColumn("run_date", utc_date(F.col("broker_time")))
     arrivals.hint("rebalance", "run_date").write.partitionBy("run_date").parquet(f"{work}/arrivals")
     arrivals = spark.read.schema(arrivals.schema).parquet(f"{work}/arrivals")
-    silver_schema = quality.with_event_date(arrivals.drop("run_date")).schema
-    quality.filter_invalid(arrivals.drop("run_date").limit(0)).write.parquet(f"{work}/quarantine")
-    lake.write_silver(quality.with_event_date(arrivals.drop("run_date").limit(0)), f"{work}/silver")
+    known_ids = IdStore(spark, f"{work}/silver-ids", columns="event_date date")
     for row in arrivals.select("run_date").distinct().orderBy("run_date").collect():  # one row per calendar day
-        merge_into_silver(arrivals.where(F.col("run_date") == row["run_date"]).drop("run_date"), f"{work}/silver",
-                          f"{work}/quarantine", ["broker_time", "partition", "offset"], schema=silver_schema)
+        load_into_silver(arrivals.where(F.col("run_date") == row["run_date"]).drop("run_date"), f"{work}/silver", f"{work}/quarantine",
+                         known_ids, run=str(row["run_date"]), order=["broker_time", "partition", "offset"])
     return f"{work}/silver"
 
 

@@ -29,6 +29,15 @@ def write_silver(silver: DataFrame, path: str, *, mode: str = "overwrite", fmt:
     silver.hint("rebalance", "event_date").write.format(fmt).mode(mode).partitionBy("event_date").save(path)
 
 
+def replace_partitions(rows: DataFrame, path: str, partition_by: list[str]) -> None:
+    """Write ``rows`` in place of the partitions that they belong to; all other files stay as they are.
+
+    Partitions without new rows stay too.
+    """
+    (rows.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partition_by).parquet(path))
+
+
 def write_quarantine(rows: DataFrame, path: str, *, mode: str = "overwrite", fmt: str = DEFAULT_FORMAT) -> None:
     """Write quarantined rows, undeduplicated and unpartitioned."""
     rows.write.format(fmt).mode(mode).save(path)

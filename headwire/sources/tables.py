@@ -37,19 +37,27 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{work_root(spark)}/headwire/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def _path(spark: SparkSession, path: str) -> tuple:
+    """A path as Hadoop knows it, and its file system."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def _is_file(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    p, fs = _path(spark, path)
     return fs.exists(p) and fs.getFileStatus(p).isFile()
 
 
+def folders_in(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly under ``path``; none if it doesn't exist."""
+    p, fs = _path(spark, path)
+    return sorted(f.getPath().getName() for f in fs.listStatus(p) if f.isDirectory()) if fs.exists(p) else []
+
+
 def publish_folder(spark: SparkSession, staged: str, final: str) -> None:
     """Rename a finished folder, so that readers of its parent see all of its files at once."""
-    jvm = spark.sparkContext._jvm
-    source = jvm.org.apache.hadoop.fs.Path(staged)
-    fs = source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.rename(source, jvm.org.apache.hadoop.fs.Path(final)):
+    source, fs = _path(spark, staged)
+    if not fs.rename(source, _path(spark, final)[0]):
         raise RuntimeError(f"could not rename {staged} to {final}")
 
 
