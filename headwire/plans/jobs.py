@@ -25,6 +25,7 @@ from headwire.sources import lake
 from headwire.sources.archive import archive_lines
 from headwire.sources.id_store import BUCKETS, IdStore
 from headwire.sources.tables import fresh_dir
+from headwire.streaming.batch_table import BatchTable
 from headwire.streaming.first_seen import first_rows, with_new_keys
 from headwire.streaming.operators import event_watermark, running_counts
 from headwire.streaming.runner import batch_folder, run_stream, update_writer
@@ -138,28 +139,32 @@ def ingest_outputs(spark: SparkSession, state_dir: str) -> dict:
 
 # ------------------------------------------------------------- archiver
 
-def write_archive_batch(firsts: DataFrame, batch_id: int, out_dir: str) -> None:
-    """Write one micro-batch of newly archived events: ``index`` (id and message coordinates)
-    and ``archive`` (one JSON line per event), each in its own replaceable ``batch_id`` folder."""
+def archive_tables(spark: SparkSession, out_dir: str) -> tuple[BatchTable, BatchTable]:
+    """The archiver's outputs: an index (id and message coordinates) and the archive (one JSON line per event)."""
+    return BatchTable(spark, f"{out_dir}/index"), BatchTable(spark, f"{out_dir}/archive", fmt="text")
+
+
+def write_archive_batch(firsts: DataFrame, batch_id: int, index: BatchTable, lines: BatchTable) -> None:
+    """Write one micro-batch of newly archived events to both tables."""
     spark = firsts.sparkSession
     tz = spark.conf.get("spark.sql.session.timeZone")
-    index_path = batch_folder(f"{out_dir}/index", batch_id)
-    firsts.write.mode("overwrite").parquet(index_path)
-    archive_lines(spark.read.parquet(index_path), tz).write.mode("overwrite") \
-        .text(batch_folder(f"{out_dir}/archive", batch_id))
+    index.write(firsts, batch_id)
+    lines.write(archive_lines(spark.read.schema(firsts.schema).parquet(batch_folder(index.path, batch_id)), tz), batch_id)
 
 
-def run_archive_stream(topic_stream: DataFrame, out_dir: str, checkpoint: str, *, interval: str | None = None) -> StreamingQuery:
-    """Archive the first message of each id, once; resumable.
+def run_archive_stream(topic_stream: DataFrame, out_dir: str | tuple[BatchTable, BatchTable], checkpoint: str, *,
+                       interval: str | None = None) -> StreamingQuery:
+    """Archive the first message of each id, once; resumable.  ``out_dir`` may also be the ``archive_tables`` in it.
 
     Payloads that are not JSON objects are skipped.  Which ids were archived
     is kept in the stream's state store, so it survives restarts and each
     batch only looks up its own ids.
     """
     decoded = decode_topic(topic_stream, object_flag=True).filter(F.col("is_object")).select(*DECODED_COLUMNS)
+    outputs = archive_tables(topic_stream.sparkSession, out_dir) if isinstance(out_dir, str) else out_dir
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        write_archive_batch(first_rows(batch, "id", ["broker_time", "partition", "offset"]), batch_id, out_dir)
+        write_archive_batch(first_rows(batch, "id", ["broker_time", "partition", "offset"]), batch_id, *outputs)
 
     writer = with_new_keys(decoded, "id").writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
     return run_stream(writer, interval=interval)
@@ -177,6 +182,12 @@ def run_bronze_stream(topic_stream: DataFrame, bronze_path: str, checkpoint: str
     return run_stream(lake.bronze_writer(decoded, checkpoint, fmt=fmt), bronze_path, interval=interval)
 
 
+def run_bronze_batches(topic_stream: DataFrame, bronze: BatchTable, checkpoint: str, *, interval: str | None = None) -> StreamingQuery:
+    """Land every topic message in a bronze table that can be packed while the stream runs; resumable."""
+    decoded = decode_topic(topic_stream).select(*BRONZE_COLUMNS)
+    return run_stream(decoded.writeStream.option("checkpointLocation", checkpoint).foreachBatch(bronze.write), interval=interval)
+
+
 # ---------------------------------------------------------------- silver
 
 def silver_job(bronze: DataFrame, silver_path: str, quarantine_path: str, *, order: list[str] | None = None,

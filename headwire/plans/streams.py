@@ -5,9 +5,10 @@ restart queries, replayed into a topic folder in broker-time waves with a
 restart of the stream after each wave.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from headwire.functions import utc_date
 from headwire.operators import sentiment
 from headwire.operators.events import decode_archive, decode_topic
 from headwire.plans import jobs
@@ -16,7 +17,8 @@ from headwire.sources.tables import fresh_dir, load, stream_table
 from headwire.sources.topic import publish, read_topic_stream
 from headwire.streaming.operators import (event_watermark, running_counts, stream_dedup as dedup_stream,
                                           stream_dedup_horizon as dedup_horizon, windowed_counts as window_counts)
-from headwire.streaming.runner import finish, latest_per_key, run_stream, update_writer
+from headwire.streaming.batch_table import BatchTable
+from headwire.streaming.runner import finish, latest_per_key, run_stream, take_snapshot, update_writer
 
 TOPIC = "topic_messages"
 LABELLED = "labelled_headlines"
@@ -67,13 +69,16 @@ def _archive_result(spark: SparkSession, out: str) -> DataFrame:
     Each id is archived once, so the lines and the id index match one to
     one (NULL ids compare equal).
     """
-    lines = spark.read.text(f"{out}/archive").select(F.lit(0).cast("long").alias("line_no"),
-                                                    F.col("value").alias("line"))
-    events = decode_archive(lines).drop("line_no")
-    index = spark.read.parquet(f"{out}/index").select(F.col("id").alias("_id"), "partition", "offset")
+    index, lines = (written.read() for written in jobs.archive_tables(spark, out))
+    events = _archived_events(lines)
+    index = index.select(F.col("id").alias("_id"), "partition", "offset")
     return events.join(index, events["id"].eqNullSafe(index["_id"])).select(*ARCHIVE_COLUMNS)
 
 
+def _archived_events(lines: DataFrame) -> DataFrame:
+    return decode_archive(lines.select(F.lit(0).cast("long").alias("line_no"), F.col("value").alias("line"))).drop("line_no")
+
+
 def archive_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive the topic as JSON lines, first message per id; returns the archive read back."""
     work = fresh_dir(spark, "archive")
@@ -118,6 +123,39 @@ def sentiment_counts_resume(spark: SparkSession, tables_dir: str, waves: int = 3
     return latest_per_key(spark, f"{work}/out", ["source", "sentiment"])
 
 
+def sentiment_counts_as_of(spark: SparkSession, tables_dir: str, waves: int = 4) -> DataFrame:
+    """Label counts per outlet as they stood at the end of each day, from a stream that is restarted after each wave.
+
+    The stream counts per day of arrival, so its batches don't matter.  Its
+    changes are merged into a snapshot after every wave but the last.
+    """
+    work = fresh_dir(spark, "sentiment-as-of")
+    keys, finished = ["day", "source", "sentiment"], []
+
+    def count_wave(folder: str) -> None:
+        if finished:
+            take_snapshot(spark, f"{work}/out", keys)
+        labelled = _labelled_stream(read_topic_stream(spark, folder)).withColumn("day", utc_date(F.col("broker_time")))
+        run_stream(update_writer(running_counts(labelled, keys), f"{work}/out", f"{work}/checkpoint"))
+        finished.append(folder)
+
+    _replayed_topic(spark, tables_dir, waves, count_wave)
+    return totals_by_day(latest_per_key(spark, f"{work}/out", keys), ["source", "sentiment"])
+
+
+def totals_by_day(daily: DataFrame, keys: list[str]) -> DataFrame:
+    """Running totals of ``count`` per ``keys`` on every ``day`` that occurs, from a group's first day on: ``as_of, keys..., count``."""
+    days = [r["day"] for r in daily.select("day").distinct().orderBy("day").collect()]  # one row per calendar day
+    calendar = F.array(*[F.lit(day) for day in days]).cast("array<date>")
+    later = F.filter(calendar, lambda day: day > F.col("day"))
+    # A day without a change of its own adds nothing, but is reported too.
+    next_day = F.lead("day").over(Window.partitionBy(*keys).orderBy("day"))
+    until = F.filter(later, lambda day: F.col("next_day").isNull() | (day < F.col("next_day")))
+    total = F.sum("count").over(Window.partitionBy(*keys).orderBy("day"))
+    return (daily.withColumn("next_day", next_day).withColumn("total", total)
+            .select(F.explode(F.concat(F.array("day"), until)).alias("as_of"), *keys, F.col("total").alias("count")))
+
+
 # ---------------------------------------------------------- window counts
 
 def _run_windows(spark: SparkSession, stream: DataFrame, out: str, checkpoint: str, *, slide: str | None = None,
@@ -253,3 +291,48 @@ def feed_summary(bronze: DataFrame, archived: DataFrame, label_counts: DataFrame
               .unionByName(label_counts.withColumnRenamed("sentiment", "kind")))
     return counts.groupBy("source").agg(*[
         F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("count"))), F.lit(0)).alias(kind) for kind in kinds])
+
+
+def feed_compaction_job(spark: SparkSession, tables_dir: str, portions: int = 50) -> DataFrame:
+    """Pack the bronze table and the archive while their jobs keep adding small files.
+
+    The topic arrives in ``portions``, and both jobs write after each.  One
+    row per table: its rows, distinct ids and headline characters, how many
+    files its job wrote and how many a reader opens now.
+    """
+    work = fresh_dir(spark, "compaction")
+    folder, messages = f"{work}/topic", load(spark, tables_dir, TOPIC)
+    publish(messages.limit(0), folder)
+    bronze, (index, archive) = BatchTable(spark, f"{work}/bronze"), jobs.archive_tables(spark, f"{work}/archive")
+    running = [
+        jobs.run_bronze_batches(read_topic_stream(spark, folder), bronze, f"{work}/bronze-progress", interval="0 seconds"),
+        jobs.run_archive_stream(read_topic_stream(spark, folder), (index, archive), f"{work}/archive-progress", interval="0 seconds"),
+    ]
+
+    def pack() -> None:
+        for table in (bronze, index, archive):
+            table.pack()
+
+    def after_portion(i: int) -> None:
+        if i % 16 == 15:
+            pack()  # the jobs are busy with this portion
+        for query in running:
+            query.processAllAvailable()
+
+    try:
+        replay(messages, F.col("timestamp"), folder, portions, after_portion)
+        for query in running:
+            finish(query)
+    finally:
+        for query in running:
+            query.stop()
+    pack()
+    return table_sizes(bronze.read(), bronze, "bronze").unionByName(table_sizes(_archived_events(archive.read()), archive, "archive"))
+
+
+def table_sizes(events: DataFrame, table: BatchTable, name: str) -> DataFrame:
+    """One row on the ``events`` in a table and on its files."""
+    return events.agg(F.count("*").alias("rows"), F.count_distinct("id").alias("ids"),
+                      F.coalesce(F.sum(F.length("headline")), F.lit(0)).alias("headline_chars")).select(
+        F.lit(name).alias("table_name"), "rows", "ids", "headline_chars",
+        F.lit(table.files_written).cast("long").alias("files_before"), F.lit(table.files()).cast("long").alias("files_after"))

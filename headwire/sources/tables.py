@@ -54,6 +54,25 @@ def folders_in(spark: SparkSession, path: str) -> list[str]:
     return sorted(f.getPath().getName() for f in fs.listStatus(p) if f.isDirectory()) if fs.exists(p) else []
 
 
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether a Spark job has finished writing ``folder``."""
+    p, fs = _path(spark, f"{folder}/_SUCCESS")
+    return fs.exists(p)
+
+
+def data_files(spark: SparkSession, folder: str) -> tuple[int, int]:
+    """Number and total bytes of the data files directly in ``folder``."""
+    p, fs = _path(spark, folder)
+    sizes = [f.getLen() for f in fs.listStatus(p) if f.isFile() and not f.getPath().getName().startswith(("_", "."))]
+    return len(sizes), sum(sizes)
+
+
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller has made."""
+    p, fs = _path(spark, folder)
+    fs.delete(p, True)
+
+
 def publish_folder(spark: SparkSession, staged: str, final: str) -> None:
     """Rename a finished folder, so that readers of its parent see all of its files at once."""
     source, fs = _path(spark, staged)

@@ -6,12 +6,11 @@ replayed batch therefore replaces its earlier output instead of adding to
 it, and the current value of a group is its row from the latest batch.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from headwire.streaming.batch_table import BatchTable, latest_rows
+
 
 def run_stream(writer: DataStreamWriter, path: str | None = None, *, interval: str | None = None) -> StreamingQuery:
     """Start a stream.  Without ``interval``, process all input present now and wait for the end.
@@ -45,22 +44,23 @@ def batch_folder(path: str, batch_id: int) -> str:
     return f"{path.rstrip('/')}/batch_id={batch_id}"
 
 
-def keep_batches(path: str, fmt: str = "parquet") -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that writes each micro-batch to its own replaceable folder."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.format(fmt).mode("overwrite").save(batch_folder(path, batch_id))
-    return write
-
-
 def update_writer(aggregated: DataFrame, path: str, checkpoint: str) -> DataStreamWriter:
-    """Writer for an aggregate in update mode: the changed groups of each batch go to ``path``."""
+    """Writer for an aggregate in update mode: the changed groups of each batch go to the ``BatchTable`` at ``path``."""
     return (aggregated.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-            .foreachBatch(keep_batches(path)))
+            .foreachBatch(BatchTable(aggregated.sparkSession, path).write))
+
 
+def latest_per_key(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+    """Current value of each group: its row in the latest batch that changed it.
 
-def latest_per_key(spark: SparkSession, path: str, keys: list[str], fmt: str = "parquet") -> DataFrame:
-    """Current value of each group from kept update batches: its row in the latest batch."""
-    kept = spark.read.format(fmt).load(path)
-    values = [c for c in kept.columns if c not in keys and c != "batch_id"]
-    latest = F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")
-    return kept.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+    Reads the last snapshot, if ``take_snapshot`` made one, and the batches after it.
+    """
+    return latest_rows(keys)(BatchTable(spark, path).read())
+
+
+def take_snapshot(spark: SparkSession, path: str, keys: list[str]) -> None:
+    """Merge the changes kept by ``update_writer`` into one row per group; the stream may be running.
+
+    A snapshot that was cut off is never read, and the changes stay until then.
+    """
+    BatchTable(spark, path).pack(latest_rows(keys))

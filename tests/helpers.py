@@ -37,3 +37,19 @@ def table(folder: str, name: str) -> list[dict]:
 
 def diff(a: collections.Counter, b: collections.Counter, n: int = 5) -> str:
     return f"only spark: {list((a - b).items())[:n]}\nonly model: {list((b - a).items())[:n]}"
+
+
+def decoded_topic(folder: str) -> list[dict]:
+    """Topic messages in arrival order as the Python model reads them; times in epoch microseconds."""
+    from tests import model
+    out = []
+    for r in table(folder, "topic_messages"):
+        text = r["value"].decode("utf-8", "replace")
+        i, headline, source, time = model.decode(text)
+        out.append(dict(partition=r["partition"], offset=r["offset"], arrived=micros(r["timestamp"]), id=i, headline=headline, source=source,
+                        time=micros(time), is_object=model.load_object(text)[0] is not None))
+    return sorted(out, key=lambda m: (m["arrived"], m["partition"], m["offset"]))
+
+
+def day_of(micros_: int) -> str:
+    return (EPOCH + dt.timedelta(microseconds=micros_)).date().isoformat()
