@@ -12,9 +12,10 @@ from headwire.functions import utc_date
 from headwire.operators import sentiment
 from headwire.operators.events import decode_archive, decode_topic
 from headwire.plans import jobs
-from headwire.sources.replay import replay
+from headwire.sources.replay import replay, replay_days
 from headwire.sources.tables import fresh_dir, load, stream_table
 from headwire.sources.topic import publish, read_topic_stream
+from headwire.streaming.bulletin import read_bulletin, run_hourly_bulletin
 from headwire.streaming.operators import (event_watermark, running_counts, stream_dedup as dedup_stream,
                                           stream_dedup_horizon as dedup_horizon, windowed_counts as window_counts)
 from headwire.streaming.batch_table import BatchTable
@@ -201,6 +202,21 @@ def windowed_counts_multi_batch(spark: SparkSession, tables_dir: str, waves: int
     return latest_per_key(spark, f"{work}/out", ["window_start", "window_end"])
 
 
+def hourly_bulletin_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each outlet's hourly counts as published when the hour closed, and the events that came too late for them.
+
+    The topic arrives day by day, and the stream is restarted after each day.
+    """
+    work = fresh_dir(spark, "bulletin")
+    folder, keys = f"{work}/topic", ["source"]
+
+    def restart(_day: int) -> None:
+        run_hourly_bulletin(decode_topic(read_topic_stream(spark, folder)), f"{work}/out", f"{work}/checkpoint", keys=keys)
+
+    replay_days(load(spark, tables_dir, TOPIC), utc_date(F.col("timestamp")), folder, restart)
+    return read_bulletin(spark, f"{work}/out", keys)
+
+
 # ----------------------------------------------------------------- dedup
 
 def _run_dedup(stream: DataFrame, out: str, checkpoint: str) -> None:
