@@ -143,7 +143,8 @@ def near_duplicate_groups(docs: DataFrame, *, percent: int = 85) -> DataFrame:
     lookups = _lookups(grouped, "id", "root")
     open_keys = (lookups.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"))
                  .where("low < high").select("key"))
-    members = written(_lookups(grouped, "id", "root", "n_shingles", *_PARITIES).join(open_keys, "key"), "open-lookups")
+    members = _lookups(grouped, "id", "root").join(open_keys, "key")
+    members = written(members.join(nodes.select("id", "n_shingles", *_PARITIES), "id"), "open-lookups")
     rest = (members.alias("x").join(members.alias("y"), (F.col("x.key") == F.col("y.key")) & (F.col("x.root") < F.col("y.root"))
                                     & _may_link("x", "y", percent))
             .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct())
