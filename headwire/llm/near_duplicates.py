@@ -99,6 +99,31 @@ def _lookups(nodes: DataFrame, *columns: str) -> DataFrame:
             .select(*columns, F.xxhash64("chunk", "left_out", "rest").alias("key")))
 
 
+def _with_roots(nodes: DataFrame, roots: DataFrame) -> DataFrame:
+    """``nodes`` with the ``root`` of their group so far."""
+    return nodes.join(roots, nodes["id"] == roots["node"], "left").withColumn("root", F.coalesce("root", "id")).drop("node")
+
+
+def _open_keys(lookups: DataFrame) -> DataFrame:
+    """The keys of lookups whose nodes are in different groups."""
+    return lookups.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("key")
+
+
+def _hubs(members: DataFrame) -> DataFrame:
+    """The node of each lookup that meets most others over all its lookups: the original, where there are many copies."""
+    sizes = members.groupBy("key").agg(F.count("*").alias("size"))
+    central = members.select("key", "id").join(sizes, "key").groupBy("id").agg(F.sum("size").alias("meets"))
+    best = members.select("key", "id").join(central, "id").groupBy("key").agg(F.max(F.struct("meets", "id"))["id"].alias("id"))
+    return best.join(members, ["key", "id"])
+
+
+def _rival_pairs(members: DataFrame, others: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a, b`` of one lookup that are in different groups and may be linked."""
+    rivals = F.col("x.root") < F.col("y.root") if others is members else F.col("x.root") != F.col("y.root")
+    return (members.alias("x").join(others.alias("y"), (F.col("x.key") == F.col("y.key")) & rivals & _may_link("x", "y", percent))
+            .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct())
+
+
 def _confirmed(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a, b`` whose full shingle sets are similar enough."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().join(nodes.select("id", "text_key"), "id")
@@ -119,8 +144,10 @@ def near_duplicate_groups(docs: DataFrame, *, percent: int = 85) -> DataFrame:
 
     Equal sets are one node of the graph.  Nodes are first compared with the
     smallest node of every lookup they share, which joins most copies to
-    their original.  Only nodes of a lookup that are still in different
-    groups are then compared with each other.
+    their original.  Where a lookup still has nodes in different groups, they
+    are compared with the one that meets most others, which joins copies
+    that differ more from each other than from their original.  Only nodes
+    that are still apart after that are compared with each other.
 
     A text without words (NULL, empty, white space) is a group of its own.
     A document without doc_id is its own group's smallest only when no
@@ -139,17 +166,17 @@ def near_duplicate_groups(docs: DataFrame, *, percent: int = 85) -> DataFrame:
     links = written(_confirmed(written(pairs, "hub-pairs"), docs, nodes, percent), "links")
     roots = components(links)
 
-    grouped = nodes.join(roots, nodes.id == roots.node, "left").withColumn("root", F.coalesce("root", "id")).drop("node")
+    grouped = _with_roots(nodes, roots)
     lookups = _lookups(grouped, "id", "root")
-    open_keys = (lookups.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"))
-                 .where("low < high").select("key"))
-    members = _lookups(grouped, "id", "root").join(open_keys, "key")
+    members = lookups.join(_open_keys(lookups), "key").drop("root")
     members = written(members.join(nodes.select("id", "n_shingles", *_PARITIES), "id"), "open-lookups")
-    rest = (members.alias("x").join(members.alias("y"), (F.col("x.key") == F.col("y.key")) & (F.col("x.root") < F.col("y.root"))
-                                    & _may_link("x", "y", percent))
-            .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct())
-    more = _confirmed(written(rest, "open-pairs"), docs, nodes, percent)
-    roots = components(links.unionByName(more))
+
+    some = written(_with_roots(members, roots), "members")
+    more = _confirmed(written(_rival_pairs(some, _hubs(some), percent), "rival-pairs"), docs, nodes, percent)
+    links = written(links.unionByName(more), "more-links")
+    rest = _with_roots(members, components(links))
+    rest = written(rest.join(_open_keys(rest), "key"), "rest")
+    roots = components(links.unionByName(_confirmed(written(_rival_pairs(rest, rest, percent), "open-pairs"), docs, nodes, percent)))
 
     of_set = firsts.join(roots, firsts.id == roots.node, "left").select("set_key", F.coalesce("root", "id").alias("component_id"))
     features = features.select("id", "text_key", "n_shingles", "set_key", F.pmod(F.xxhash64("id", "text_key"), F.lit(SHARES)).alias("share"))
