@@ -43,11 +43,12 @@ def _host_and_text(docs: DataFrame) -> tuple[Column, Column]:
 
 
 def boilerplate(docs: DataFrame, max_documents: int) -> DataFrame:
-    """The lines of each text that more than ``max_documents`` different documents of its host have: ``host, text_key, gone``.
+    """The lines that more than ``max_documents`` different documents of a host have: ``host, gone``, one row per host.
 
     Documents are different when the lines that are rare on the host differ,
     so that a page copied a thousand times doesn't turn its own lines into
-    boilerplate, whichever of the host's notices stand around it.
+    boilerplate, whichever of the host's notices stand around it.  Documents
+    without rare lines are compared once more by all lines but those found so.
     """
     worded = F.filter(F.split("text", "\n"), lambda x: x.rlike(SPACED_WORD))
     texts = written(docs.select(*_host_and_text(docs), F.array_distinct(F.transform(worded, _line_key)).alias("lines")).distinct(), "line-keys")
@@ -57,17 +58,26 @@ def boilerplate(docs: DataFrame, max_documents: int) -> DataFrame:
     found = written(texts.select("host", "text_key", all_lines, F.explode("lines").alias("line")).join(frequent, ["host", "line"])
                     .groupBy("host", "text_key", "all_lines").agg(F.collect_list("line").alias("lines"), F.bit_xor("line").alias("shared")),
                     "texts-with-frequent-lines")
-    common = written(found.select("host", F.col("all_lines").bitwiseXOR(F.col("shared")).alias("rare_lines"), F.explode("lines").alias("line"))
-                     .distinct().groupBy("host", "line").count().where(F.col("count") > max_documents).drop("count"), "boilerplate-lines")
-    return (found.select("host", "text_key", F.explode("lines").alias("line")).join(common, ["host", "line"])
-            .groupBy("host", "text_key").agg(F.collect_list("line").alias("gone")))
+
+    def common(kind: Column) -> DataFrame:
+        """Lines in more than ``max_documents`` kinds of documents."""
+        return (found.select("host", kind.alias("kind"), F.explode("lines").alias("line")).distinct()
+                .groupBy("host", "line").count().where(F.col("count") > max_documents).drop("count"))
+
+    first = written(common(F.col("all_lines").bitwiseXOR(F.col("shared"))), "boilerplate-lines")
+    known = (found.select("host", "text_key", "all_lines", F.explode("lines").alias("line")).join(first.withColumn("known", F.col("line")), ["host", "line"], "left")
+             .groupBy("host", "text_key", "all_lines").agg(F.collect_list(F.when(F.col("known").isNull(), F.col("line"))).alias("lines"),
+                                                           F.coalesce(F.bit_xor("known"), F.lit(0)).alias("known")))
+    found = written(known, "texts-with-open-lines")
+    lines = first.unionByName(common(F.col("all_lines").bitwiseXOR(F.col("known"))))
+    return lines.groupBy("host").agg(F.collect_list("line").alias("gone"))
 
 
 def _judged(docs: DataFrame, min_words: int, max_repeated_percent: int, max_documents: int, min_chars_left: int) -> DataFrame:
     """Each row of ``docs`` as ``doc``, with its figures, its text without boilerplate and whether it is kept."""
-    gone = written(boilerplate(docs, max_documents), "boilerplate-of-texts")
-    host, text_key = _host_and_text(docs)
-    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), host, text_key).join(gone, ["host", "text_key"], "left")
+    gone = written(boilerplate(docs, max_documents), "boilerplate-of-hosts")
+    host, _ = _host_and_text(docs)
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), host).join(gone, "host", "left")
     text = F.coalesce(F.col("doc")["text"], F.lit(""))
 
     def of_words(w):
@@ -76,12 +86,13 @@ def _judged(docs: DataFrame, min_words: int, max_repeated_percent: int, max_docu
 
     def of_lines(lines):
         worded = F.filter(lines, lambda x: x.rlike(SPACED_WORD))
-        left = F.when(F.col("gone").isNull(), lines).otherwise(F.filter(lines, lambda x: ~F.array_contains("gone", _line_key(x))))
+        own = F.when(F.col("gone").isNotNull(), F.array_intersect(F.transform(worded, _line_key), "gone"))
+        left = let(own, lambda gone: F.when(F.size(gone) > 0, F.filter(lines, lambda x: ~F.array_contains(gone, _line_key(x)))).otherwise(lines))
         return F.struct(let(worded, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
                         _chars(lines).alias("chars"), left.alias("left"))
 
     base_failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") * 100 > F.col("n_words") * max_repeated_percent)
-    depleted = F.col("gone").isNotNull() & (F.col("chars_left") * 2 < F.col("chars")) & (F.col("chars_left") < min_chars_left)
+    depleted = (F.col("chars_left") * 2 < F.col("chars")) & (F.col("chars_left") < min_chars_left)
     return (rows.select("*", F.inline(F.transform(F.array(words(text, SPACED_WORD)), of_words)))
             .select("*", F.inline(F.transform(F.array(F.split(text, "\n")), of_lines)))
             .withColumn("n_symbols", F.regexp_count(text, F.lit("[#*$%&|<>]")).cast("long"))
@@ -125,5 +136,5 @@ def keep_good_documents(docs: DataFrame) -> DataFrame:
     clean = {"text": F.col("clean_text")}
     if "n_chars" in docs.columns:
         length = F.length("clean_text").cast(docs.schema["n_chars"].dataType)
-        clean["n_chars"] = F.when(F.col("gone").isNull(), F.col("doc")["n_chars"]).otherwise(length)
+        clean["n_chars"] = F.when(F.col("clean_text") == F.col("doc")["text"], F.col("doc")["n_chars"]).otherwise(length)
     return kept.select(*[clean.get(c, F.col("doc")[c]).alias(c) for c in docs.columns])
