@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from headwire.operators import reports
+from headwire.operators import reports, trends
 from headwire.operators.events import decode_archive
 from headwire.plans.jobs import report_job as run_report_job
 from headwire.sources.tables import fresh_dir, load
@@ -66,3 +66,10 @@ def keyword_counts_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
 def report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The batch report job: outlets, hours, repeated ids and top keywords in one frame."""
     return run_report_job(archive_events(spark, tables_dir), f"{fresh_dir(spark, 'report')}/scan")
+
+
+def trending_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each day's rising headline keywords against the week before, from keyword counts stored per day."""
+    stored = f"{fresh_dir(spark, 'daily-keywords')}/counts"
+    trends.store_daily_keywords(archive_events(spark, tables_dir), stored, run="archive")
+    return trends.trending_keywords(spark.read.parquet(stored))

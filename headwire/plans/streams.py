@@ -71,12 +71,12 @@ def _archive_result(spark: SparkSession, out: str) -> DataFrame:
     one (NULL ids compare equal).
     """
     index, lines = (written.read() for written in jobs.archive_tables(spark, out))
-    events = _archived_events(lines)
+    events = archived_events(lines)
     index = index.select(F.col("id").alias("_id"), "partition", "offset")
     return events.join(index, events["id"].eqNullSafe(index["_id"])).select(*ARCHIVE_COLUMNS)
 
 
-def _archived_events(lines: DataFrame) -> DataFrame:
+def archived_events(lines: DataFrame) -> DataFrame:
     return decode_archive(lines.select(F.lit(0).cast("long").alias("line_no"), F.col("value").alias("line"))).drop("line_no")
 
 
@@ -343,7 +343,7 @@ def feed_compaction_job(spark: SparkSession, tables_dir: str, portions: int = 50
         for query in running:
             query.stop()
     pack()
-    return table_sizes(bronze.read(), bronze, "bronze").unionByName(table_sizes(_archived_events(archive.read()), archive, "archive"))
+    return table_sizes(bronze.read(), bronze, "bronze").unionByName(table_sizes(archived_events(archive.read()), archive, "archive"))
 
 
 def table_sizes(events: DataFrame, table: BatchTable, name: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Each micro-batch has its own folder ``batch_id=<n>``, written again if the
 batch runs again.  Packing puts the rows of many such folders into one,
-``packed=<first>-<last>``, which appears by a rename when it is complete.
+``packed=<first>-<last>.<version>``, which appears by a rename when it is
+complete.
 Readers take the widest folders first and leave out what those contain, so
 they see each row once at any moment, whether or not a packing was cut off.
 """
@@ -39,14 +40,15 @@ class BatchTable:
         self.files_written += tables.data_files(self.spark, f"{self.path}/{name}")[0]
 
     def _folders(self) -> list[tuple[int, int, str]]:
-        """First batch, last batch and name of each folder."""
+        """First batch, last batch and name of each folder; of equal ranges, the newest first."""
         found = []
         for name in tables.folders_in(self.spark, self.path):
             kind, _, batches = name.partition("=")
             if kind in ("batch_id", "packed"):
                 first, _, last = batches.partition("-")
-                found.append((int(first), int(last or first), name))
-        return found
+                last, _, version = last.partition(".")
+                found.append((-int(version or -1), int(first), int(last or first), name))
+        return [part[1:] for part in sorted(found)]
 
     def parts(self) -> list[tuple[int, int, str]]:
         """The folders that hold all rows written by now, each once: first batch, last batch, name."""
@@ -70,7 +72,7 @@ class BatchTable:
     def _rows(self, parts: list, schema: T.StructType | None = None) -> DataFrame:
         reader = self.spark.read.format(self.fmt)
         rows = (reader.schema(schema) if schema else reader).load([f"{self.path}/{name}" for _, _, name in parts])
-        batch = F.regexp_extract(F.col("_metadata.file_path"), r"/(?:batch_id=|packed=\d+-)(\d+)/[^/]*$", 1).cast("long")
+        batch = F.regexp_extract(F.col("_metadata.file_path"), r"/(?:batch_id=|packed=\d+-)(\d+)[^/]*/[^/]*$", 1).cast("long")
         return rows.select("*", batch.alias("batch_id"))
 
     def files(self) -> int:
@@ -92,11 +94,20 @@ class BatchTable:
                 break
             chosen.insert(0, part)
             size += part_size
-        if len(chosen) < 2:
-            return
+        if len(chosen) > 1:
+            self._replace(chosen, size, merge)
+
+    def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace all rows written by now with what ``change`` makes of them, in one step."""
+        parts = self.parts()
+        self._replace(parts, sum(tables.data_files(self.spark, f"{self.path}/{name}")[1] for _, _, name in parts), change)
+
+    def _replace(self, chosen: list, size: int, merge: Callable[[DataFrame], DataFrame] | None) -> None:
         rows = self._rows(chosen)
         rows = merge(rows) if merge else rows
-        staged, name = f"{self.path}/_packing-{uuid.uuid4().hex[:12]}", f"packed={chosen[0][0]}-{chosen[-1][1]}"
+        range_ = f"packed={chosen[0][0]}-{chosen[-1][1]}."
+        version = 1 + max((int(name.removeprefix(range_)) for _, _, name in self._folders() if name.startswith(range_)), default=-1)
+        staged, name = f"{self.path}/_packing-{uuid.uuid4().hex[:12]}", f"{range_}{version}"
         rows.drop("batch_id").coalesce(max(1, math.ceil(size / self.file_bytes))).write.format(self.fmt).save(staged)
         tables.publish_folder(self.spark, staged, f"{self.path}/{name}")
         self._made.append(name)

@@ -41,7 +41,7 @@ def test_packing_keeps_every_row_once_at_any_moment(spark, tmp_path):
     assert [r.n for r in written.read().groupBy("batch_id").agg(F.count("*").alias("n")).orderBy("batch_id").collect()] == [50, 10]
     written.pack()
     assert written.files() == 1 and ids(written) == list(range(60))
-    assert not (tmp_path / "batch_id=0").exists() and (tmp_path / "packed=0-4").exists()
+    assert not (tmp_path / "batch_id=0").exists() and (tmp_path / "packed=0-4.0").exists()
     for i in (7, 8):
         BatchTable(spark, str(tmp_path)).write(batch(spark, i), i)
     later = BatchTable(spark, str(tmp_path))
