@@ -23,6 +23,8 @@ _TYPED_SCHEMA = T.ArrayType(T.StructType(
 # Reading whatever members there are.
 _ANY_SCHEMA = T.ArrayType(T.MapType(T.StringType(), T.VariantType()))
 
+_TEXT_SCHEMA = T.ArrayType(T.MapType(T.StringType(), T.StringType()))
+
 _PARSE_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -54,7 +56,10 @@ def member_types(text: Column) -> Column:
         return F.transform(F.array_distinct(F.map_keys(members)),
                            lambda name: F.struct(name.alias("member"), json_type(members[name]).alias("type")))
 
-    return F.get(F.transform(F.filter(F.array(_elements(text, _ANY_SCHEMA)), lambda e: F.size(e) == 2),
+    def one_object(elements: Column) -> Column:
+        return (F.size(elements) == 2) & F.map_contains_key(F.get(elements, F.lit(1)), "_end")
+
+    return F.get(F.transform(F.filter(F.array(_elements(text, _ANY_SCHEMA)), one_object),
                              lambda e: typed(F.get(e, F.lit(0)))), F.lit(0))
 
 
@@ -69,8 +74,26 @@ def member(parsed: Column, name: str) -> Column:
     return F.get(parsed, F.lit(0))[name]
 
 
-def event_from_members(parsed: Column) -> list[Column]:
-    """The four event columns from ``lenient_members``; all NULL unless an object.
+def repeats_member(text: Column) -> Column:
+    """Whether an object names one of its own members twice; names inside its members don't count."""
+    names = F.map_keys(F.get(_elements(text, _TEXT_SCHEMA), F.lit(0)))
+    return F.transform(F.array(names), lambda n: F.size(F.array_distinct(n)) < F.size(n))[0]
+
+
+def as_written(text: Column, name: str, value: Column) -> Column:
+    """``value``, read from the member ``name`` of the payload ``text``, with a number's digits as they stand there.
+
+    Spark's readers rewrite fractions and exponents (7.50 becomes 7.5), so
+    these are looked up in the payload: the number after the name that is
+    equal to the value.
+    """
+    found = F.regexp_extract_all(text, F.lit(rf'(?<!\\)"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    same = F.filter(found, lambda number: number.try_cast("double") == value.try_cast("double"))
+    return F.when(value.rlike(r"^-?[0-9]+(\.|[eE]|[0-9]{15})"), F.coalesce(F.get(same, F.lit(0)), value)).otherwise(value)
+
+
+def event_from_members(parsed: Column, text: Column) -> list[Column]:
+    """The four event columns from ``lenient_members`` of ``text``; all NULL unless an object.
 
     Missing and JSON-null members are NULL; the time member follows
     ``parse_event_time`` and a bad time leaves the other columns alone.
@@ -78,7 +101,7 @@ def event_from_members(parsed: Column) -> list[Column]:
     ok = is_object(parsed)
     time = member(parsed, "timestamp")
     return [
-        *[F.when(ok, member(parsed, name)).alias(name) for name in ("id", "headline", "source")],
+        *[F.when(ok, as_written(text, name, member(parsed, name))).alias(name) for name in ("id", "headline", "source")],
         F.when(ok, parse_event_time(variant_text(time), numbers=json_type(time) == "NUMBER")).alias("timestamp"),
     ]
 

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 86_400_000_000
 
+# The years 1 to 9999, in microseconds since 1970.
+FIRST_MICROS, LAST_MICROS = -62_135_596_800_000_000, 253_402_300_799_999_999
+
 # Epoch values at or above this magnitude are read as milliseconds.
 EPOCH_MILLIS_FROM = 2e10
 
@@ -37,11 +40,12 @@ def epoch_instant(number_text: Column) -> Column:
     """Instant for an epoch number given as text.
 
     Magnitudes below 2e10 are seconds, larger ones milliseconds; fractions
-    are kept to the microsecond.
+    are kept to the microsecond.  NULL outside the years 1 to 9999.
     """
     n = number_text.try_cast("decimal(30,9)")
     micros = F.when(F.abs(n) < F.lit(EPOCH_MILLIS_FROM), n * F.lit(1_000_000)).otherwise(n * F.lit(1_000))
-    return F.timestamp_micros(micros.try_cast("bigint"))
+    micros = micros.try_cast("bigint")
+    return F.when(micros.between(FIRST_MICROS, LAST_MICROS), F.timestamp_micros(micros))
 
 
 def parse_event_time(text: Column, *, numbers: Column | None = None) -> Column:

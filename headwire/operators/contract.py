@@ -7,7 +7,7 @@ name and:
 * ``headline`` is a JSON string with at least one non-white-space character;
 * ``source`` is a JSON string (empty allowed);
 * ``timestamp`` is a JSON number, a string holding only a decimal number, or
-  an ISO-8601 date-time string naming a real instant.
+  an ISO-8601 date-time string, and names an instant in the years 1 to 9999.
 
 Extra members are allowed and text is never trimmed or case-folded first.
 Rejections carry one stable code per failing field, first rule that applies:
@@ -18,9 +18,8 @@ that is not one object (or repeats a member) gets ``body: malformed`` alone.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from headwire.functions import (canonical_uuid, is_blank, is_object, is_uuid, json_type, member, parse_event_time,
-                                typed_members, variant_text)
-from headwire.functions.times import DECIMAL_NUMBER, ISO_DATETIME, iso_instant
+from headwire.functions import (as_written, canonical_uuid, is_blank, is_object, is_uuid, json_type, member, parse_event_time,
+                                repeats_member, typed_members, variant_text)
 from headwire.operators.fence import fence
 
 MEMBERS = ("id", "headline", "source", "timestamp")
@@ -38,7 +37,7 @@ def inspect_requests(requests: DataFrame, body: str = "body") -> DataFrame:
     obj = is_object(F.col("_m"))
     cols = [F.col(c) for c in requests.columns]
     cols += [obj.alias("_object"),
-             (obj & F.try_parse_json(b).isNotNull()).alias("_unique")]
+             (obj & ~repeats_member(b)).alias("_unique")]
     for m in MEMBERS:
         value = member(F.col("_m"), m)
         cols += [F.when(obj, json_type(value)).alias(f"{m}_type"),
@@ -55,8 +54,7 @@ def _field_codes() -> dict:
         return F.col(f"{m}_text")
 
     missing = {m: t(m).isNull() | (t(m) == "NULL") for m in MEMBERS}
-    ts_ok = (t("timestamp") == "NUMBER") | x("timestamp").rlike(DECIMAL_NUMBER) | (
-        x("timestamp").rlike(ISO_DATETIME) & iso_instant(x("timestamp")).isNotNull())
+    ts_ok = parse_event_time(x("timestamp"), numbers=t("timestamp") == "NUMBER").isNotNull()
     return {
         "id": F.when(missing["id"], "missing").when(t("id") != "STRING", "wrong_type")
                .when(~is_uuid(x("id")), "bad_uuid"),
@@ -115,7 +113,8 @@ def parse_event_times(requests: DataFrame) -> DataFrame:
     """Parsed instant for each body whose ``timestamp`` member is a JSON string or number."""
     ins = inspect_requests(requests).filter(F.col("timestamp_type").isin("STRING", "NUMBER"))
     raw = F.col("timestamp_text")
-    return ins.select("request_seq", raw.alias("raw_time"),
+    written = F.when(F.col("timestamp_type") == "NUMBER", as_written(F.col("body"), "timestamp", raw)).otherwise(raw)
+    return ins.select("request_seq", written.alias("raw_time"),
                       parse_event_time(raw, numbers=F.col("timestamp_type") == "NUMBER").alias("event_time"))
 
 

@@ -19,9 +19,9 @@ def decode_topic(messages: DataFrame, *, object_flag: bool = False) -> DataFrame
     """
     parsed = fence(messages.select(
         F.col("partition"), F.col("offset"), F.col("timestamp").alias("broker_time"),
-        lenient_members(F.col("value").cast("string")).alias("_m")))
+        F.col("value").cast("string").alias("_text"), lenient_members(F.col("value").cast("string")).alias("_m")))
     extra = [is_object(F.col("_m")).alias("is_object")] if object_flag else []
-    return parsed.select("partition", "offset", "broker_time", *event_from_members(F.col("_m")), *extra)
+    return parsed.select("partition", "offset", "broker_time", *event_from_members(F.col("_m"), F.col("_text")), *extra)
 
 
 def decode_archive(lines: DataFrame) -> DataFrame:
@@ -31,8 +31,8 @@ def decode_archive(lines: DataFrame) -> DataFrame:
     NULLs; nothing is inferred.
     """
     parsed = fence(lines.filter(~is_blank(F.col("line")))
-                   .select(F.col("line_no"), lenient_members(F.col("line")).alias("_m")))
-    return parsed.select("line_no", *event_from_members(F.col("_m")))
+                   .select("line_no", "line", lenient_members(F.col("line")).alias("_m")))
+    return parsed.select("line_no", *event_from_members(F.col("_m"), F.col("line")))
 
 
 def encode_events(events: DataFrame) -> DataFrame:

@@ -136,7 +136,7 @@ def errors(body):
             out.append((m, "bad_uuid"))
         if m == "headline" and is_blank(v):
             out.append((m, "blank"))
-        if m == "timestamp" and t[m] == "STRING" and not DECIMAL.fullmatch(v) and parse_time(v) is None:
+        if m == "timestamp" and (parse_time(v) if t[m] == "STRING" else epoch_time(Decimal(str(v)))) is None:
             out.append((m, "bad_time"))
     return out
 
