@@ -16,7 +16,8 @@ def _rendered(turns, speaker):
     """Each turn's opening, its content with the closing mark, and whether the speaker says it."""
     def turn(t):
         own, system = t["role"] == speaker, t["role"] == "system"
-        head = F.when(own, "assistant").when(system, "system").otherwise(F.concat(F.lit("user name="), t["role"]))
+        name = F.regexp_replace(F.replace(t["role"], F.lit("<|"), F.lit("< |")), r"[\r\n]+", " ")
+        head = F.when(own, "assistant").when(system, "system").otherwise(F.concat(F.lit("user name="), name))
         return F.struct(F.concat(F.lit("<|im_start|>"), head, F.lit("\n")).alias("head"),
                         F.concat(F.replace(t["text"], F.lit("<|"), F.lit("< |")), F.lit("<|im_end|>\n")).alias("body"), own.alias("own"))
 
@@ -53,7 +54,9 @@ def perspectives(turns: DataFrame) -> DataFrame:
     Each text holds the whole dialogue, however long.  Turns of equal
     number are ordered by role and text, and repeated rows count once.  A turn
     without number comes first, one without role is said by ``unknown``, and a
-    NULL text is empty.  Marks inside contents are broken up by a space.
+    NULL text is empty.  Turns without ``conv_id`` are one dialogue.  Marks
+    inside contents and names are broken up by a space, and so are lines
+    inside names, so that neither can pose as a turn.
     Dialogues of system turns only give no text, nor does an empty table.
     """
     turn = F.struct("turn", F.coalesce("role", F.lit("unknown")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))

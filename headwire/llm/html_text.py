@@ -12,6 +12,7 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,19 +26,35 @@ MOST = 0.7
 #: A block belongs to the site when more than one in so many different pages of the host have it, and three at least.
 ONE_IN = 4
 
-_TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|template|svg|math|iframe|object|textarea|title|select|noscript)\b[^>]*>.*?</\1\s*>"
-    r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']+|\"[^\"]*\"|'[^']*')*+)>"
-    r"|<[a-z/!?][^>]*>", re.I | re.S)
+#: How deep elements are nested at most; deeper ones count as text of those around them.
+DEEPEST = 512
+
+_WITHOUT_TEXT = "script style template svg math iframe object textarea title select noscript".split()
+
+
+@lru_cache(maxsize=64)
+def _token(without_text: tuple[str, ...]) -> re.Pattern:
+    """Matches comments, whole elements ``without_text``, and tags."""
+    return re.compile(
+        r"<!--.*?(?:-->|\Z)"
+        rf"|<({'|'.join(without_text) or '(?!)'})\b[^>]*>.*?</\1\s*>"
+        r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']+|\"[^\"]*\"|'[^']*')*+)>"
+        r"|<[a-z/!?][^>]*>", re.I | re.S)
+
+
+def _tokens(page: str) -> Iterator[re.Match]:
+    lower = page.lower()  # elements that never end aren't searched for their end
+    return _token(tuple(tag for tag in _WITHOUT_TEXT if f"</{tag}" in lower)).finditer(page)
+
+
 _NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _QUOTED = re.compile(r"\"[^\"]*\"|'[^']*'")
 _HIDDEN = re.compile(r"(?<![\w-])hidden(?![\w-])", re.I)
 
 #: Elements that can hold an article or a part of it.
-CONTAINERS = set("html body main article section div table tbody tr td center".split())
+CONTAINERS = set("html body main article section div table tbody tr td center form".split())
 #: Elements whose text is never part of an article.
-ASIDES = set("head nav header footer aside form menu dialog button script style template noscript select".split())
+ASIDES = set("head nav header footer aside menu dialog button script style template noscript select".split())
 #: Other elements that begin and end a block of text.
 BLOCKS = set("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd pre blockquote figure figcaption address hr th thead tfoot caption fieldset details summary".split())
 #: Elements without content, and so without an end.
@@ -122,7 +139,7 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
         if text:
             yield tuple(name for _, name in stack if name), text
 
-    for token in _TOKEN.finditer(page):
+    for token in _tokens(page):
         if at < token.start():
             add(page[at:token.start()])
         at = token.end()
@@ -142,25 +159,59 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
         if aside:
             if not attributes.endswith("/"):
                 stack.append((tag, None))
+        elif len(stack) >= DEEPEST:
+            continue
         elif tag in CONTAINERS:
-            stack.append((tag, ".".join([tag, *sorted({re.sub(r"\d+", "0", n) for n in names})])))
+            stack.append((tag, ".".join([tag, *sorted({re.sub(r"\d+", "0", n).replace("/", ":") for n in names})])))
         elif tag in _PLAIN_BLOCKS or any(t == tag for t, name in stack if name is None):
             stack.append((tag, ""))  # so that its end doesn't close an aside around it
     add(page[at:])
     yield from block()
 
 
-def _within(path: tuple[str, ...]) -> Iterator[str]:
-    return ("/".join(path[:n]) for n in range(len(path) + 1))
+def _sizes(found: list[tuple[tuple[str, ...], str]]) -> Counter:
+    """Characters of text inside each container, by its path."""
+    sizes: Counter = Counter({(): 0})
+    for path, text in found:
+        sizes[path] += len(text)
+    levels = [set() for _ in range(max(map(len, sizes)) + 1)]
+    for path in sizes:
+        levels[len(path)].add(path)
+    for depth in range(len(levels) - 1, 0, -1):
+        for path in levels[depth]:
+            sizes[path[:-1]] += sizes[path]
+            levels[depth - 1].add(path[:-1])
+    return sizes
 
 
-def container_sizes(found: list[tuple[tuple[str, ...], str]]) -> Counter:
-    """Characters of text inside each container path; the empty path stands for the page."""
+def page_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
+    """The ``blocks`` of a page without those in forms, unless a form is the frame of the page.
+
+    Such a form holds most of the text, in containers of its own.
+    """
+    found = list(blocks(page))
+    if "<form" not in page.lower():
+        return found
     sizes: Counter = Counter()
     for path, text in found:
-        for place in _within(path):
-            sizes[place] += len(text)
-    return sizes
+        sizes[path] += len(text)
+    forms = {path: [path[:i] for i, name in enumerate(path, 1) if name.partition(".")[0] == "form"] for path in sizes}
+    framed: Counter = Counter()
+    for path, around in forms.items():
+        for form in around:
+            framed[form] += sizes[path] if form != path else 0
+    most = MOST * sizes.total()
+    kept = {path for path, around in forms.items() if all(framed[form] >= most for form in around)}
+    return [(path, text) for path, text in found if path in kept]
+
+
+def container_sizes(found: list[tuple[tuple[str, ...], str]]) -> Counter:
+    """Characters of text inside each container path; the empty path stands for the page."""
+    return Counter({"/".join(path): size for path, size in _sizes(found).items()}) if found else Counter()
+
+
+def _is_within(path: tuple[str, ...], place: str) -> bool:
+    return not place or f"{'/'.join(path)}/".startswith(f"{place}/")
 
 
 def _key(text: str) -> int:
@@ -172,12 +223,12 @@ def main_text(page: str | None, elected: str | None, repeated: list[int] | None
 
     Where the page lacks that path, its own best container takes its place.
     """
-    found = list(blocks(page or ""))
+    found = page_blocks(page or "")
     sizes = container_sizes(found)
     if elected not in sizes:
         elected = max((p for p in sizes if sizes[p] >= MOST * sizes[""]), key=lambda p: (p.count("/") + bool(p), p), default="")
     of_site = set(repeated or ())
-    return "\n".join(text for path, text in found if elected in _within(path) or _key(text) not in of_site)
+    return "\n".join(text for path, text in found if _is_within(path, elected) or _key(text) not in of_site)
 
 
 def _vote(batches):
@@ -185,7 +236,7 @@ def _vote(batches):
     for batch in batches:
         votes: Counter = Counter()
         for host, page in zip(batch.column("host").to_pylist(), batch.column("html")):
-            found = list(blocks(page.as_py() or ""))
+            found = page_blocks(page.as_py() or "")
             for place, size in container_sizes(found).items():
                 votes[host, place, None, None] += size
             whole = _key("\n".join(text for _, text in found))

@@ -1,5 +1,7 @@
 """Article texts of web pages whose markup is incomplete or differs within a host."""
 
+import time
+
 import pytest
 
 from headwire.llm import html_text
@@ -25,3 +27,24 @@ def test_only_what_the_host_repeats_is_cut_around_the_elected_place(spark):
     rows = [(i, "http://h.example/1", page.format(i, f"text {i} " * 40)) for i in range(12)] + [(50, "http://h.example/2", other)]
     got = {r.page_id: r.text for r in html_text.page_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert got == {i: f"Title {i}\nLead {i}\n" + (f"text {i} " * 40).strip() for i in range(12)} | {50: "Another layout\nEnd"}
+
+
+def test_a_form_around_the_page_is_its_frame():
+    article = "<div class=content><p>" + "word " * 50 + "</p></div>"
+    login = "<form><label>Name</label><div>Log in</div></form>"
+    want = ("word " * 50).strip()
+    for page in (f"<body><form id=page>{article}</form>", f"<body><form id=page><div>{article}</div></form>", f"<body>{article}{login}"):
+        assert html_text.main_text(page, None) == want
+    assert html_text.main_text("<body><form>Subscribe to our letter</form>", None) == ""
+
+
+@pytest.mark.parametrize("tag", ["<div>", "<svg>", "<p><b>", "<form>", "<ul><li>"])
+def test_pages_of_unclosed_tags_take_seconds(tag):
+    started = time.perf_counter()
+    text = html_text.main_text("<body>" + f"{tag}word " * 20_000, None)
+    assert time.perf_counter() - started < 60
+    assert tag == "<form>" or text.count("word") == 20_000
+
+
+def test_an_empty_table_gives_an_empty_result(spark):
+    assert html_text.page_texts(spark.createDataFrame([], "page_id long, url string, html string")).collect() == []
