@@ -16,8 +16,7 @@ def _rendered(turns, speaker):
     """Each turn's opening, its content with the closing mark, and whether the speaker says it."""
     def turn(t):
         own, system = t["role"] == speaker, t["role"] == "system"
-        name = F.regexp_replace(F.replace(t["role"], F.lit("<|"), F.lit("< |")), r"[\r\n]+", " ")
-        head = F.when(own, "assistant").when(system, "system").otherwise(F.concat(F.lit("user name="), name))
+        head = F.when(own, "assistant").when(system, "system").otherwise(F.concat(F.lit("user name="), t["name"]))
         return F.struct(F.concat(F.lit("<|im_start|>"), head, F.lit("\n")).alias("head"),
                         F.concat(F.replace(t["text"], F.lit("<|"), F.lit("< |")), F.lit("<|im_end|>\n")).alias("body"), own.alias("own"))
 
@@ -59,7 +58,9 @@ def perspectives(turns: DataFrame) -> DataFrame:
     inside names, so that neither can pose as a turn.
     Dialogues of system turns only give no text, nor does an empty table.
     """
-    turn = F.struct("turn", F.coalesce("role", F.lit("unknown")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
+    role = F.coalesce("role", F.lit("unknown"))
+    name = F.regexp_replace(F.replace(role, F.lit("<|"), F.lit("< |")), r"[\r\n]+", " ")
+    turn = F.struct("turn", role.alias("role"), F.coalesce("text", F.lit("")).alias("text"), name.alias("name"))
     dialogues = turns.select("conv_id", turn.alias("said")).groupBy("conv_id").agg(F.sort_array(F.collect_set("said")).alias("turns"))
     speakers = F.array_sort(F.array_distinct(F.filter(F.col("turns")["role"], lambda r: r != "system")))
     sides = dialogues.select("conv_id", "turns", F.explode(speakers).alias("speaker"))
