@@ -1,11 +1,12 @@
-"""Queries over the rated headlines (``labelled_headlines``)."""
+"""Queries over headlines rated by people (``labelled_headlines`` and ``reader_ratings``)."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headwire.operators import sentiment
+from headwire.operators.sentiment_training import train_and_save, with_saved_model
 from headwire.plans.streams import LABELLED, train_split
-from headwire.sources.tables import load
+from headwire.sources.tables import fresh_dir, load
 
 
 def label_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -15,6 +16,16 @@ def label_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sentiment.classify(rated, model).select("item_id", "sentiment")
 
 
+def sentiment_training_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train the classifier on reader ratings, save it, load it again and label the raters' items with it.
+
+    The saved model's folder also holds its accuracy on ratings kept back from learning.
+    """
+    path = f"{fresh_dir(spark, 'sentiment-training')}/model"
+    train_and_save(load(spark, tables_dir, "reader_ratings"), path)
+    return with_saved_model(load(spark, tables_dir, LABELLED), path).select("item_id", "sentiment", "score")
+
+
 def sentiment_label_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Confusion counts of rater labels against the word-list scorer."""
     rated = load(spark, tables_dir, LABELLED)

@@ -5,7 +5,7 @@ import collections
 import pandas as pd
 from pyspark.sql import functions as F
 
-from headwire.operators import sentiment
+from headwire.operators import sentiment, sentiment_training
 from headwire.plans import sentiment as plans
 from tests import model
 from tests.helpers import table
@@ -27,6 +27,35 @@ def test_agreement_counts_sum_to_items(spark, sf001):
     assert got == dict(want)
 
 
+def test_trained_model_labels_the_raters_items(spark, sf001):
+    items = {r["item_id"]: r for r in table(sf001, "labelled_headlines")}
+    got = plans.sentiment_training_job(spark, sf001).collect()
+    assert sorted(r.item_id for r in got) == sorted(items)
+    agreed = sum(r.sentiment == items[r.item_id]["sentiment"] for r in got) / len(got)
+    assert agreed >= 0.85 and abs(sum(r.score for r in got) / len(got) - agreed) <= 0.1
+    assert all(1 / 3 <= r.score <= 1 for r in got)
+    labels = collections.defaultdict(set)
+    for r in got:
+        labels[items[r.item_id]["headline"]].add((r.sentiment, r.score))
+    assert all(len(seen) == 1 for seen in labels.values())
+
+
+def test_saved_model_comes_with_its_accuracy_on_kept_back_ratings(spark, tmp_path):
+    # Made-up ratings: every fifth reader says the opposite; one headline and one label are missing.
+    rows = [(f"company{i} {'gains' if i % 2 else 'falls'}", "positive" if (i % 2 == 1) != (i % 5 == 0) else "negative") for i in range(2000)]
+    ratings = spark.createDataFrame([*rows, (None, "neutral"), ("company falls", None)], "headline string, sentiment string")
+    sentiment_training.train_and_save(ratings, f"{tmp_path}/model")
+    kept = ratings.where(sentiment_training.is_kept_back(F.col("headline")) & F.col("sentiment").isNotNull()).collect()
+    right = sum((r.sentiment == "positive") == ("gains" in r.headline) for r in kept if r.headline)
+    judged = spark.read.parquet(f"{tmp_path}/model/judgement").first()
+    assert judged.ratings == len(kept) > 100 and abs(judged.accuracy - right / len(kept)) < 0.02
+    events = spark.createDataFrame([("zeta gains", 1), ("zeta falls", 2), ("", 3), (None, 4)], "headline string, score int")
+    got = {r.headline: r for r in sentiment_training.with_saved_model(events, f"{tmp_path}/model").collect()}
+    assert got["zeta gains"].sentiment == "positive" and got["zeta falls"].sentiment == "negative"
+    assert 0.7 < got["zeta gains"].score < 0.9  # one reader in five disagrees
+    assert got[None].sentiment == "neutral" and got[""].score >= 1 / 3
+
+
 def flaky_scorer():
     """A made-up scorer that raises on any text containing 'boom'."""
     def score(texts):
