@@ -88,19 +88,15 @@ def ingest_verdicts(requests: DataFrame, seen_ids: DataFrame) -> DataFrame:
     return label_requests(check_requests(requests), seen_ids)
 
 
-def _counts(verdict: str = "verdict") -> list:
-    v = F.col(verdict)
+def gateway_counts() -> list:
+    """The gateway's counters as aggregates over a ``verdict`` column."""
+    v = F.col("verdict")
     return [F.count(F.lit(1)).alias("total_requests"),
             F.count_if(v == "accepted").alias("accepted_events"),
             F.count_if(v == "rejected").alias("rejected_events"),
             F.count_if(v == "duplicate").alias("duplicate_events")]
 
 
-def metrics_of(verdicts: DataFrame) -> DataFrame:
-    """One row of gateway counters over a frame with a ``verdict`` column."""
-    return verdicts.agg(*_counts())
-
-
 def ingest_metrics(requests: DataFrame, seen_ids: DataFrame) -> DataFrame:
     """Counters over the whole request log; duplicates are surplus requests.
 
@@ -121,7 +117,7 @@ def ingest_metrics(requests: DataFrame, seen_ids: DataFrame) -> DataFrame:
 def ingest_metrics_by_hour(requests: DataFrame, seen_ids: DataFrame) -> DataFrame:
     """Counters per UTC hour of arrival (verdicts still depend on the whole log)."""
     labelled = label_requests(check_requests(requests), seen_ids, ("received_at",))
-    return labelled.groupBy(utc_hour_start(F.col("received_at")).alias("hour_start")).agg(*_counts())
+    return labelled.groupBy(utc_hour_start(F.col("received_at")).alias("hour_start")).agg(*gateway_counts())
 
 
 def source_rejection_rates(requests: DataFrame, seen_ids: DataFrame) -> DataFrame:
@@ -133,7 +129,7 @@ def source_rejection_rates(requests: DataFrame, seen_ids: DataFrame) -> DataFram
     """
     outlet = F.when(F.col("source_type") == "STRING", F.col("source_text"))
     labelled = label_requests(check_requests(requests).withColumn("outlet", outlet), seen_ids, ("outlet",))
-    counts = labelled.groupBy(F.col("outlet").alias("source")).agg(*_counts())
+    counts = labelled.groupBy(F.col("outlet").alias("source")).agg(*gateway_counts())
     return (counts.withColumn("rejected_share", F.col("rejected_events") / F.col("total_requests"))
             .withColumn("duplicate_share", F.col("duplicate_events") / F.col("total_requests")))
 

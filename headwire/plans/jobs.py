@@ -9,7 +9,7 @@ when it has read all input present, or, given an ``interval``, keeps looking
 for new input that often and returns its running query.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -20,7 +20,7 @@ from headwire.operators.events import DECODED_COLUMNS, decode_topic, encode_even
 from headwire.operators.quality import filter_invalid, silver_rows
 from headwire.operators.reports import preview, report_table
 from headwire.operators.sentiment import classify, load_classifier
-from headwire.operators.verdicts import claim_stream, label_claimed_batch, label_requests, metrics_of
+from headwire.operators.verdicts import claim_stream, gateway_counts, label_claimed_batch, label_requests
 from headwire.sources import lake
 from headwire.sources.archive import archive_lines
 from headwire.sources.id_store import BUCKETS, IdStore
@@ -31,6 +31,7 @@ from headwire.streaming.operators import event_watermark, running_counts
 from headwire.streaming.runner import batch_folder, run_stream, update_writer
 
 EVENT_COLUMNS = ["request_seq", "received_at", "id", "headline", "source", "timestamp"]
+COUNTERS = ("total_requests", "accepted_events", "rejected_events", "duplicate_events")
 SEEN_SCHEMA = T.StructType([T.StructField("id", T.StringType()), T.StructField("accepted_at", T.TimestampType())])
 
 
@@ -42,18 +43,21 @@ def write_ingest_outputs(labelled: DataFrame, batch_id: int, state_dir: str, see
 
     Outputs under ``state_dir``: ``verdicts``, ``rejections`` (field and code
     per failing field), ``topic`` (the published messages) and ``metrics``
-    (one row of this batch's counters; see ``gateway_counters``).  The
-    accepted ids go to the seen-id table.  Messages are keyless; the topic
-    partition is a hash of the id and the offset is the request sequence.
+    (one row of this batch's counters, observed while the verdicts are
+    written; see ``gateway_counters``).  The accepted ids go to the seen-id
+    table.  Messages are keyless; the topic partition is a hash of the id and
+    the offset is the request sequence.
     """
     spark = labelled.sparkSession
 
     def folder(output: str) -> str:
         return batch_folder(f"{state_dir}/{output}/run={run}", batch_id)
 
-    labelled.select(*EVENT_COLUMNS, "verdict", F.col("_errors").alias("errors")).write.mode("overwrite").parquet(folder("verdicts"))
+    counted = Observation()
+    (labelled.select(*EVENT_COLUMNS, "verdict", F.col("_errors").alias("errors")).observe(counted, *gateway_counts())
+     .write.mode("overwrite").parquet(folder("verdicts")))
+    write_counters(spark, counted.get, folder("metrics"))
     verdicts = spark.read.parquet(folder("verdicts"))
-    metrics_of(verdicts).write.mode("overwrite").parquet(folder("metrics"))
     (verdicts.filter(F.col("verdict") == "rejected")
      .select("request_seq", F.explode("errors").alias("e"))
      .select("request_seq", F.col("e.field").alias("field"), F.col("e.code").alias("code"))
@@ -70,6 +74,12 @@ def write_ingest_outputs(labelled: DataFrame, batch_id: int, state_dir: str, see
     IdStore(spark, seen_path).put(accepted.select("id", F.col("received_at").alias("accepted_at")), f"{run}-{batch_id}")
 
 
+def write_counters(spark: SparkSession, counters: dict, path: str) -> None:
+    """Write counters observed during another write as one row; a counter that saw no row is 0."""
+    row = [F.lit(counters.get(name, 0)).cast("long").alias(name) for name in COUNTERS]
+    spark.range(1, numPartitions=1).select(*row).write.mode("overwrite").parquet(path)
+
+
 def start_seen_ids(ids: DataFrame, seen_path: str, *, buckets: int = BUCKETS) -> None:
     """Start a seen-id table with ids accepted before (``id, accepted_at``), in canonical form.
 
@@ -103,8 +113,7 @@ def ingest_job(requests: DataFrame, seen_path: str, state_dir: str, *, run: str)
 def gateway_counters(spark: SparkSession, state_dir: str) -> DataFrame:
     """The gateway's counters over all runs: sums of the per-batch metrics rows."""
     metrics = spark.read.parquet(f"{state_dir}/metrics")
-    return metrics.agg(*[F.sum(c).cast("long").alias(c) for c in
-                         ("total_requests", "accepted_events", "rejected_events", "duplicate_events")])
+    return metrics.agg(*[F.sum(c).cast("long").alias(c) for c in COUNTERS])
 
 
 def run_ingest_stream(requests_stream: DataFrame, seen_path: str, state_dir: str, checkpoint: str, *, run: str,

@@ -189,3 +189,12 @@ def test_later_runs_keep_and_respect_earlier_ones(spark, folder):
     check()
     jobs.ingest_job(log.where(log.request_seq > cut), f"{state}/seen_ids", state, run="batch")  # a retry
     check()
+
+
+def test_batch_without_requests_counts_zero(spark, sf001, tmp_path):
+    from headwire.plans import jobs
+    jobs.start_seen_ids(spark.read.parquet(f"{sf001}/seen_ids.parquet"), f"{tmp_path}/seen")
+    none = spark.read.parquet(f"{sf001}/ingest_requests.parquet").where("request_seq < 0")
+    for requests in (none, none.limit(0)):
+        jobs.ingest_job(requests, f"{tmp_path}/seen", f"{tmp_path}/state", run="idle")
+        assert tuple(jobs.gateway_counters(spark, f"{tmp_path}/state").first()) == (0, 0, 0, 0)
