@@ -48,6 +48,15 @@ def _grams(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return distinct, place.reshape(2, -1), sizes
 
 
+def _packed(keys: np.ndarray) -> bytes:
+    """Sorted keys, byte by byte: first the lowest byte of each, at last the highest, which hardly change and compress well."""
+    return keys.view(np.uint8).reshape(-1, 8).tobytes("F")
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
+
+
 def _range_bounds(distinct: np.ndarray, ranges: int) -> np.ndarray:
     return np.searchsorted((distinct >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32), np.arange(ranges + 1))
 
@@ -58,20 +67,17 @@ def _block_counts(ranges: int):
         learned = np.repeat(table.column("learned").to_numpy(), sizes)
         counts = np.bincount(place[:, learned].ravel(), minlength=len(distinct)).astype(np.uint32)
         at = _range_bounds(distinct, ranges)
-        low = distinct.view(np.uint8).reshape(-1, 8)[:, :6]  # the range tells the rest
         some = [i for i in range(ranges) if at[i] < at[i + 1]]
         return pa.table({"range": pa.array(some, pa.int32()), "block": pa.array([table.column("block")[0].as_py()] * len(some), pa.int32()),
-                         "keys": pa.array([low[at[i]:at[i + 1]].tobytes() for i in some], pa.binary()),
+                         "keys": pa.array([_packed(distinct[at[i]:at[i + 1]]) for i in some], pa.binary()),
                          "counts": pa.array([counts[at[i]:at[i + 1]].tobytes() for i in some], pa.binary())})
     return run
 
 
 def _corpus_counts(table: pa.Table) -> pa.Table:
     """For each block the corpus counts of its keys; ``types`` and ``tokens`` of the range in its first row."""
-    parts = [np.frombuffer(k.as_py(), np.uint8).reshape(-1, 6) for k in table.column("keys")]
-    keys = np.zeros((sum(map(len, parts)), 8), np.uint8)
-    np.concatenate(parts, out=keys[:, :6])
-    distinct, place = np.unique(keys.view(np.uint64).ravel(), return_inverse=True)
+    parts = [_unpacked(k.as_py()) for k in table.column("keys")]
+    distinct, place = np.unique(np.concatenate(parts), return_inverse=True)
     counts = np.concatenate([np.frombuffer(c.as_py(), np.uint32) for c in table.column("counts")])
     totals = np.bincount(place, weights=counts, minlength=len(distinct)).astype(np.int64)
     of_words = totals[(distinct & _ONE) == _ONE]
@@ -164,7 +170,8 @@ def text_scores(docs: DataFrame, learned) -> DataFrame:
     Returns ``doc_id, n_tokens, n_known, train_tokens, base_score, score``:
     tokens are words (A-Z lower-cased) and one end per text, known ones occur
     in the learned texts, and ``base_score`` is that of single words with one
-    added to every count.
+    added to every count.  After a word never seen, the weights are those
+    after words seen once, and the share of pairs goes to single words.
 
     NULL and empty texts consist of their end.  Rows where ``learned`` is NULL
     are learned from.  Without any learned text every word has an even chance.
