@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from headwire.operators import history
 from headwire.plans import lakehouse, streams, topic
 from tests import model
 from tests.helpers import diff, micros, spark_rows, table
@@ -66,6 +67,25 @@ def test_story_coverage(spark, folder):
     assert got == want, diff(got, want)
 
 
+def test_often_resent_event_keeps_only_its_changes(spark):
+    # Made-up messages: one event resent every ten minutes, changed after five hours and changed back after eight.
+    rows = [("a", "late" if 30 <= i < 48 else "early", "X", i * 600, 0, i) for i in range(100)]
+    messages = spark.createDataFrame(rows, "id string, headline string, source string, at long, partition int, offset long").selectExpr(
+        "*", "timestamp_seconds(0) AS timestamp", "timestamp_seconds(at) AS broker_time")
+    got = history.event_revisions(messages).selectExpr("version", "headline", "unix_seconds(valid_from)", "unix_seconds(valid_to)").collect()
+    assert sorted(map(tuple, got)) == [(1, "early", 0, 18000), (2, "late", 18000, 28800), (3, "early", 28800, None)]
+
+
+@pytest.mark.parametrize("hours, spells", [(2, [(0, 7200), (14401, 28801)]), (0, [(t, t) for t in (0, 7200, 14401, 21601, 28801)])])
+def test_silence_of_just_the_limit_keeps_a_story_going(spark, hours, spells):
+    # Made-up reports of one story; neighbours are two hours apart, but for a second more after the first two.
+    times = [0, 7200, 14401, 21601, 28801]
+    events = spark.createDataFrame([("Rates  rise", s, t) for t in times for s in "BA"], "headline string, source string, at long").selectExpr(
+        "headline", "source", "timestamp_seconds(at) AS timestamp")
+    got = history.story_coverage(events, hours).selectExpr("unix_seconds(first_report)", "unix_seconds(last_report)", "first_source", "outlets").collect()
+    assert sorted(map(tuple, got)) == [(a, b, "A", 2) for a, b in spells]
+
+
 def test_payload_members(spark, folder):
     names = {str: "string", bool: "boolean", int: "number", float: "number", dict: "object", list: "array", type(None): "null"}
     seen = collections.defaultdict(list)
