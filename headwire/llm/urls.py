@@ -1,7 +1,8 @@
 """Allowing and blocking urls by rules, and by a model of host and path where no rule fits.
 
 The model is a logistic regression over hashed character n-grams, trained
-from a small table of labelled urls.
+from a small table of labelled urls.  The table is an argument; the one given
+here is a start.
 """
 
 from zlib import crc32
@@ -16,7 +17,7 @@ GRAMS = (3, 4, 5)
 
 _PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 
-#: Invented urls for training: unwanted kinds of site, then ordinary ones.
+#: Made-up urls for training: unwanted kinds of site, then ordinary ones.
 BLOCKED_EXAMPLES = """
 http://casino-royal.example.com/en/play          https://www.online-casino.example.net/bonus      http://casino-spins.example.org/slots
 https://poker-bets.example.com/en/1              http://free-bets.example.org/odds                https://www.sports-betting.example.net/es/tips
@@ -36,10 +37,10 @@ http://recipes.example.com/bread                 https://www.museum.example.net/
 https://blog.travel.example.com/es/lisboa        http://www.school.example.net/timetable          https://health.ministry.example.org/en/vaccines
 http://forum.cycling.example.com/threads/99      https://www.theatre.example.net/programme        http://m.football.example.org/de/ergebnisse
 https://encyclopedia.example.com/wiki/Tree       http://www.orchestra.example.net/concerts        https://news.science.example.org/en/4471.html
-http://blog.painting.example.com/en/302          https://www.thetimes.example.net/world/311       http://m.theother.example.org/en/78
-https://maps.example.com/fr/paris                http://www.books.example.net/reviews/10          https://there.example.org/en/1203
-http://thing.example.com/de/448                  https://www.station.example.net/es/92            http://blog.nation.example.org/en/6671
-https://m.thread.example.com/fr/23               http://other.example.net/en/912.html             https://www.then.example.org/en/5540
+http://blog.painting.example.com/en/watercolour  https://www.courier.example.net/world/311        http://council.example.org/en/planning
+https://maps.example.com/fr/paris                http://www.books.example.net/reviews/10          https://botany.example.org/species/1203
+http://railway.example.com/de/fahrplan           https://www.hospital.example.net/es/contacto     http://blog.astronomy.example.org/en/comets
+https://m.chess.example.com/fr/parties           http://archive.example.net/en/letters.html       https://www.farming.example.org/en/soil
 """.split()
 
 
@@ -76,42 +77,59 @@ def _split(url: str) -> tuple[str, str]:
     return host, slash + path
 
 
-def train(blocked: list[str], allowed: list[str], *, rounds: int = 300, rate: float = 0.5, shrink: float = 1e-3) -> np.ndarray:
+def train(urls: list[str], unwanted: list[bool], *, rounds: int = 300, rate: float = 0.5, shrink: float = 1e-3) -> np.ndarray:
     """Weights of the n-grams, and last the constant, by gradient descent."""
-    x = np.zeros((len(blocked) + len(allowed), FEATURES + 1))
-    for row, url in zip(x, blocked + allowed):
+    x = np.zeros((len(urls), FEATURES + 1))
+    for row, url in zip(x, urls):
         seen = _features(*_split(url))
         row[seen] = 1 / np.sqrt(len(seen) or 1)
         row[-1] = 1
-    y = np.repeat([1.0, 0.0], [len(blocked), len(allowed)])
+    y = np.array(unwanted, float)
     weights = np.zeros(FEATURES + 1)
     for _ in range(rounds):
-        weights -= rate * (x.T @ (1 / (1 + np.exp(-x @ weights)) - y) / len(y) * 10 + shrink * weights)
+        weights -= rate * (x.T @ (1 / (1 + np.exp(-x @ weights)) - y) / max(len(y), 1) * 10 + shrink * weights)
     return weights
 
 
+def held_out_accuracy(labelled: list[tuple[str, bool]], *, folds: int = 10) -> dict[bool, float]:
+    """The share of unwanted (True) and of ordinary urls (False) that a model of the other folds judges right."""
+    right = {True: [], False: []}
+    for fold in range(folds):
+        weights = train(*zip(*[row for i, row in enumerate(labelled) if i % folds != fold]))
+        for url, unwanted in labelled[fold::folds]:
+            right[unwanted].append((_chance(weights, *_split(url)) >= 0.5) == unwanted)
+    return {unwanted: float(np.mean(results)) for unwanted, results in right.items()}
+
+
 def _chance(weights: np.ndarray, host: str, path: str) -> float:
     seen = _features(host, path)
     return float(1 / (1 + np.exp(-(weights[seen].sum() / np.sqrt(len(seen) or 1) + weights[-1]))))
 
 
-def url_verdicts(pages: DataFrame, rules: dict[str, str], *, blocked: list[str] = BLOCKED_EXAMPLES, allowed: list[str] = ALLOWED_EXAMPLES) -> DataFrame:
+#: Labelled urls to learn from when there is no better table: the url, and whether it is unwanted.
+LABELLED_URLS = [(url, True) for url in BLOCKED_EXAMPLES] + [(url, False) for url in ALLOWED_EXAMPLES]
+
+
+def url_verdicts(pages: DataFrame, rules: dict[str, str], labelled: list[tuple[str, bool]] = LABELLED_URLS) -> DataFrame:
     """``page_id, host, path, rule, chance, verdict`` for every row.
 
     ``rules`` maps ``domain/path`` to ``allow`` or ``block``; the longest that
-    fits decides.  Other urls are blocked when the model's ``chance`` is one
-    half or more.  A NULL url, or one without ``://``, has an empty host and
-    path and is judged by the model like any other.
+    fits decides, and ``chance`` is NULL.  Other urls are blocked when the
+    ``chance`` that they are unwanted, by a model of the ``labelled`` urls, is
+    one half or more.  A NULL url, or one without ``://``, has an empty host
+    and path and is judged by the model like any other.  An empty table gives
+    an empty result; other columns aren't used.
     """
-    weights = train(blocked, allowed)
+    weights = train(*zip(*labelled))
 
     def chances(batches):
         for batch in batches:
-            values = [_chance(weights, h, p) for h, p in zip(batch.column("host").to_pylist(), batch.column("path").to_pylist())]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(values, pa.float64())], names=["page_id", "host", "path", "chance"])
+            columns = (batch.column(name).to_pylist() for name in ("host", "path", "rule"))
+            values = [None if rule is not None else _chance(weights, host, path) for host, path, rule in zip(*columns)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(values, pa.float64())], names=[*batch.schema.names, "chance"])
 
     judged = (pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
-              .mapInArrow(chances, "page_id long, host string, path string, chance double")
-              .withColumn("rule", rule_for(F.col("host"), F.col("path"), list(rules))))
+              .withColumn("rule", rule_for(F.col("host"), F.col("path"), list(rules)))
+              .mapInArrow(chances, "page_id long, host string, path string, rule string, chance double"))
     by_rule = F.coalesce(*[F.when(F.col("rule") == k, v) for k, v in rules.items()], F.when(F.col("chance") >= 0.5, "block").otherwise("allow"))
-    return judged.select("page_id", "host", "path", "rule", "chance", by_rule.alias("verdict"))
+    return judged.select("*", by_rule.alias("verdict"))
