@@ -1,12 +1,14 @@
 """Gateway contract, verdicts and counters, checked against the Python model."""
 
 import collections
+import datetime as dt
+import json
 
 import pytest
 
 from headwire.plans import gateway
 from tests import model
-from tests.helpers import diff, micros, spark_rows, table
+from tests.helpers import day_of, diff, micros, spark_rows, table
 
 
 @pytest.fixture(params=["sf0.01", "odd"])
@@ -198,3 +200,26 @@ def test_batch_without_requests_counts_zero(spark, sf001, tmp_path):
     for requests in (none, none.limit(0)):
         jobs.ingest_job(requests, f"{tmp_path}/seen", f"{tmp_path}/state", run="idle")
         assert tuple(jobs.gateway_counters(spark, f"{tmp_path}/state").first()) == (0, 0, 0, 0)
+
+
+def accepted_events(folder):
+    """The canonical event of every accepted request, by the Python model."""
+    reqs = {r["request_seq"]: r["body"] for r in table(folder, "ingest_requests")}
+    verdict = model.verdicts(list(reqs.items()), [r["id"] for r in table(folder, "seen_ids")])
+    return {seq: model.event_of(reqs[seq]) for seq, (_, v) in verdict.items() if v == "accepted"}
+
+
+def test_published_messages_are_plain_json(spark, folder):
+    want = accepted_events(folder)
+    got = gateway.topic_publish(spark, folder).collect()
+    assert want and sorted(r.request_seq for r in got) == sorted(want) and all(r.key is None for r in got)
+    for r in got:
+        i, headline, source, time = want[r.request_seq]
+        at = time.astimezone(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%S.%fZ")
+        assert json.loads(r.value.decode("utf-8")) == {"id": i, "headline": headline, "source": source, "timestamp": at}
+
+
+def test_every_accepted_request_reaches_silver(spark, folder):
+    want = collections.Counter((i, h, s, micros(t), day_of(micros(t))) for i, h, s, t in accepted_events(folder).values())
+    got = spark_rows(gateway.gateway_to_silver(spark, folder), ["id", "headline", "source", "timestamp", "event_date"])
+    assert got == want, diff(got, want)
