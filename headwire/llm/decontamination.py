@@ -17,7 +17,7 @@ from headwire.llm.store import written
 
 WINDOW = 13
 #: Characters of benchmark text that are searched for in one pass.
-BLOCK_CHARS = 8_000_000
+BLOCK_CHARS = 4_000_000
 
 _BYTES = np.arange(256)
 _INSIDE = (_BYTES >= 128) | ((_BYTES >= 48) & (_BYTES <= 57)) | ((_BYTES >= 97) & (_BYTES <= 122))
@@ -34,22 +34,28 @@ class Windows:
 
     def __init__(self, length: int):
         self.length, self.tail = length, min(2, length)
-        self.skip: dict[tuple, int] = {}
-        self.items: dict[tuple, set[str]] = {}
-
-    def add(self, window: tuple, item: str) -> None:
-        self.items.setdefault(window, set()).add(item)
+        self.skip: dict[bytes, int] = {}
+        self.items: dict[bytes, tuple[str] | set[str]] = {}
+
+    def add(self, window: list[bytes], items: tuple[str]) -> None:
+        """Add a window of one item; windows of that item alone share its ``items``."""
+        text = b" ".join(window)
+        known = self.items.setdefault(text, items)
+        if isinstance(known, set):
+            known.update(items)
+        elif known is not items:
+            self.items[text] = {*known, *items}
         for end in range(self.tail, self.length + 1):
-            block = window[end - self.tail:end]
+            block = b" ".join(window[end - self.tail:end])
             self.skip[block] = min(self.skip.get(block, self.length), self.length - end)
 
-    def find(self, words: list[bytes]) -> Iterator[tuple[int, set[str]]]:
+    def find(self, words: list[bytes]) -> Iterator[tuple[int, tuple[str] | set[str]]]:
         """Start and items of every window that occurs in ``words``."""
         end, tail, length, skip, most = self.length, self.tail, self.length, self.skip, self.length - self.tail + 1
         while end <= len(words):
-            ahead = skip.get(tuple(words[end - tail:end]), most)
+            ahead = skip.get(b" ".join(words[end - tail:end]), most)
             if not ahead:
-                if found := self.items.get(tuple(words[end - length:end])):
+                if found := self.items.get(b" ".join(words[end - length:end])):
                     yield end - length, found
                 ahead = 1
             end += ahead
@@ -60,9 +66,9 @@ def search_tables(items: list[tuple[str, str | None]]) -> list[Windows]:
     tables: dict[int, Windows] = {}
     for item, text in items:
         words = plain_words(text)
-        length = min(WINDOW, len(words))
+        length, names = min(WINDOW, len(words)), (item,)
         for at in range(len(words) - length + 1 if words else 0):
-            tables.setdefault(length, Windows(length)).add(tuple(words[at:at + length]), item)
+            tables.setdefault(length, Windows(length)).add(words[at:at + length], names)
     return list(tables.values())
 
 
@@ -82,7 +88,7 @@ def _searcher(items: list[tuple[str, str | None]]):
                     for table in tables:
                         for start, names in table.find(words):
                             hits.update(range(start, start + table.length))
-                            found |= names
+                            found.update(names)
                     rows.append((len(words), sorted(hits), sorted(found)))
                 n, hits, found = zip(*rows)
                 yield pa.RecordBatch.from_arrays(
