@@ -4,6 +4,7 @@ import json
 
 from pyspark.sql import functions as F
 
+from headwire.plans import lakehouse
 from headwire.sources.replay import replay
 
 DAY = 86_400
@@ -31,3 +32,17 @@ def test_waves_keep_order_and_have_several_files(spark, tmp_path):
     files = [0, *[n for _, n in seen]]
     assert all(after - before > 1 for before, after in zip(files, files[1:]))
     assert max(len([f for f in d.iterdir() if f.is_dir()]) for d in [tmp_path / "topic", *(tmp_path / "topic").iterdir()]) <= 32
+
+
+def test_each_daily_load_reads_its_day_in_several_tasks(spark, tmp_path, monkeypatch):
+    messages(spark).write.parquet(str(tmp_path / "topic_messages.parquet"))
+    tasks, load = [], lakehouse.load_into_silver
+
+    def counted(new_events, *args, **options):
+        tasks.append(new_events.rdd.getNumPartitions())
+        load(new_events, *args, **options)
+
+    monkeypatch.setattr(lakehouse, "load_into_silver", counted)
+    rows = lakehouse.daily_silver_runs(spark, str(tmp_path)).orderBy("run_date").collect()
+    assert [(r.rows_added, r.partition_rows) for r in rows] == [(200, 200), (200, 400)]
+    assert len(tasks) == 2 and min(tasks) > 1
